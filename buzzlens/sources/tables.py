@@ -49,14 +49,25 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile()
+
+
 def read_table_stream(spark: SparkSession, path: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of a folder of parquet files holding table ``name``.
+    """Streaming read of table ``name`` from a folder of parquet files.
 
     New files dropped into the folder become new micro-batches; the source
     offsets live in the query's checkpoint, so a restart resumes where it left.
+    A single parquet file is streamed through its folder, filtered to its name.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if _is_file(spark, path):
+        folder, _, file_name = path.rstrip("/").rpartition("/")
+        return reader.option("pathGlobFilter", file_name).parquet(folder or ".")
     return reader.parquet(path)
