@@ -44,9 +44,25 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables that grow with the data.  Their per-row work (tokenising, parsing
+# JSON) is the bulk of every job, so it must be spread over all cores.
+GROWING = {"messages", "payloads", "tally_posts", "cloud_posts", "labelled_texts"}
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Batch read of one table with its explicit schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    """Batch read of one table with its explicit schema.
+
+    A growing table stored in fewer splits than the session's parallelism
+    (one large row group cannot be split) is spread round-robin over all
+    cores before any per-row work; a large input already has enough splits
+    and is read as is, with no extra shuffle.
+    """
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    if name in GROWING:
+        parallelism = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < parallelism:
+            df = df.repartition(parallelism)
+    return df
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
