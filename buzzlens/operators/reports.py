@@ -94,13 +94,31 @@ def merge_snapshots(cloud_posts: DataFrame, cap: int | None = SNAPSHOT_CAP,
     return rank_words(sums, ["keyword"], k)
 
 
-def dashboard(watchlist: DataFrame, tally_posts: DataFrame, cloud_posts: DataFrame) -> DataFrame:
-    """Per distinct watchlist keyword (exact): count, ratio, point, top six words."""
-    totals = with_ratio(totals_for(watchlist, tally_posts))
-    top = (merge_snapshots(cloud_posts, SNAPSHOT_CAP, DASHBOARD_TOP_K)
-           .groupBy("keyword")
-           .agg(F.array_sort(F.collect_list(F.struct("rank", "word"))).alias("_top")))
-    return (totals.join(top, "keyword", "left")
+def merge_snapshot_maps(snapshots: DataFrame, cap: int | None = SNAPSHOT_CAP,
+                        k: int = CLOUD_TOP_K, order: tuple[str, ...] = ("batch_ts", "batch_id")) -> DataFrame:
+    """Per keyword: sum typed snapshot maps over its first ``cap`` snapshots in
+    ``order`` (empty ones count toward the cap) and keep the top ``k`` words."""
+    kept = snapshots
+    if cap is not None:
+        first = Window.partitionBy("keyword").orderBy(*order)
+        kept = snapshots.withColumn("_n", F.row_number().over(first)).where(F.col("_n") <= cap)
+    words = kept.select("keyword", F.explode("related_keywords").alias("word", "cnt"))
+    sums = words.groupBy("keyword", "word").agg(F.sum("cnt").alias("cnt"))
+    return rank_words(sums, ["keyword"], k)
+
+
+def assemble_dashboard(totals: DataFrame, top: DataFrame) -> DataFrame:
+    """Join per-keyword totals (keyword, P, N) with ranked top words (keyword,
+    word, rank): count, ratio, percent text and the words in rank order."""
+    words = (top.groupBy("keyword")
+             .agg(F.array_sort(F.collect_list(F.struct("rank", "word"))).alias("_top")))
+    return (with_ratio(totals).join(words, "keyword", "left")
             .select("keyword", "tweet_count", "positive_ratio", "point",
                     F.coalesce(F.transform("_top", lambda e: e["word"]),
                                F.array().cast("array<string>")).alias("top_words")))
+
+
+def dashboard(watchlist: DataFrame, tally_posts: DataFrame, cloud_posts: DataFrame) -> DataFrame:
+    """Per distinct watchlist keyword (exact): count, ratio, point, top six words."""
+    return assemble_dashboard(totals_for(watchlist, tally_posts),
+                              merge_snapshots(cloud_posts, SNAPSHOT_CAP, DASHBOARD_TOP_K))

@@ -13,7 +13,7 @@ shuffle, so each task sends at most k rows per group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from buzzlens.functions.text import normalize_word, word_tokens
@@ -76,32 +76,47 @@ def rank_words(counts: DataFrame, group_cols: list[str], k: int) -> DataFrame:
     return counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
-def batch_snapshots(words: DataFrame, group_cols: list[str] | None = None,
+def top_batch_words(words: DataFrame, group_cols: list[str] | None = None,
                     k: int = BATCH_TOP_K) -> DataFrame:
-    """Per keyword and batch: top k words, then drop '' and the keyword.
+    """Per keyword and batch: the top k words, '' and the keyword included.
 
     ``words`` holds keyword, batch_id, batch_ts and word (stop words already
-    blanked).  The keyword test is exact, so it removes only the lower-cased
-    keyword form the words share.
+    blanked).  Every batch with a message keeps at least one row here, since
+    any text yields at least one (possibly empty) word.
     """
     group_cols = group_cols or ["keyword", "batch_id", "batch_ts"]
-    ranked = rank_words(count_words(words, group_cols), group_cols, k)
-    return ranked.where((F.col("word") != "") & (F.col("word") != F.col("keyword")))
+    return rank_words(count_words(words, group_cols), group_cols, k)
+
+
+def _survives() -> Column:
+    """The cut words that stay: not '' and not the keyword (exact test)."""
+    return (F.col("word") != "") & (F.col("word") != F.col("keyword"))
+
+
+def surviving_words(top: DataFrame) -> DataFrame:
+    """Drop '' and the keyword from the cut top words."""
+    return top.where(_survives())
+
+
+def batch_snapshots(words: DataFrame, group_cols: list[str] | None = None,
+                    k: int = BATCH_TOP_K) -> DataFrame:
+    """Per keyword and batch: top k words, then drop '' and the keyword.
+
+    The keyword test is exact, so it removes only the lower-cased keyword
+    form the words share.
+    """
+    return surviving_words(top_batch_words(words, group_cols, k))
 
 
-def pack_snapshots(ranked: DataFrame, batches: DataFrame,
-                   group_cols: list[str] | None = None) -> DataFrame:
-    """Fold surviving words into one map per batch, keeping empty snapshots.
+def pack_top_words(top: DataFrame, group_cols: list[str] | None = None) -> DataFrame:
+    """Fold each batch's surviving words into one map, in rank order.
 
-    ``batches`` lists every (keyword, batch) that had messages; a batch whose
-    words were all removed gets an empty map.
+    ``top`` is the unfiltered cut (``top_batch_words``), so every batch that
+    had messages is present; a batch whose words were all removed gets an
+    empty map.  Each group holds at most k rows.
     """
     group_cols = group_cols or ["keyword", "batch_id", "batch_ts"]
-    ordered = F.array_sort(F.collect_list(F.struct("rank", "word", "cnt")))
-    packed = ranked.groupBy(*group_cols).agg(F.map_from_entries(
-        F.transform(ordered, lambda e: F.struct(e["word"].alias("k"), e["cnt"].alias("v")))
-    ).alias("related_keywords"))
-    return (batches.select(*group_cols).distinct()
-            .join(packed, group_cols, "left")
-            .withColumn("related_keywords",
-                        F.coalesce("related_keywords", F.create_map().cast("map<string,bigint>"))))
+    kept = F.collect_list(F.when(_survives(), F.struct("rank", "word", "cnt")))
+    return top.groupBy(*group_cols).agg(F.map_from_entries(
+        F.transform(F.array_sort(kept), lambda e: F.struct(e["word"].alias("k"), e["cnt"].alias("v")))
+    ).cast("map<string,bigint>").alias("related_keywords"))

@@ -3,10 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from buzzlens.operators import reports
+from buzzlens.operators import sentiment as nb
+from buzzlens.operators.batches import assign_batches
 from buzzlens.operators.posts import valid_tallies
-from buzzlens.plans.common import table
+from buzzlens.operators.words import blank_stop_words, top_batch_words, word_rows
+from buzzlens.plans.common import en_stop_words, keywords, matches, table
+from buzzlens.plans.related import write_snapshots
+from buzzlens.plans.sentiment import TALLY_COLUMNS, keyword_records, keyword_tallies, write_tallies
+from buzzlens.session import materialize, run_dir
 
 
 def keyword_tweet_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,3 +63,38 @@ def keyword_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.dashboard(table(spark, tables_dir, "watchlist"),
                              table(spark, tables_dir, "tally_posts"),
                              table(spark, tables_dir, "cloud_posts"))
+
+
+def dashboard_from_messages(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                            cap: int | None = reports.SNAPSHOT_CAP) -> DataFrame:
+    """The keyword dashboard computed straight from messages.
+
+    Matched messages are cut into event-time minute batches once and that
+    result is checkpointed; the sentiment tallies and the related-word
+    snapshots of every keyword and minute are both computed from it and
+    written as the tracker writes them (rerun batches replace their rows).
+    Per tracked keyword, totals and the positive ratio sum all its tallies,
+    and the top six words merge its first ``cap`` snapshots by batch time
+    (``None`` merges all).  Keywords without matches get zero counts.
+    """
+    out_dir = out_dir or run_dir(spark, "dashboard_from_messages")
+    group = ["keyword", "batch_id", "batch_ts"]
+    matched = materialize(assign_batches(matches(spark, tables_dir, ["message_id", "ts"]), "ts")
+                          .select(*group, "message_id", "text"))
+
+    classes, features, labels = nb.fit_model(table(spark, tables_dir, "labelled_texts"))
+    tallies = keyword_tallies(keyword_records(matched), classes, features, labels, group)
+    write_tallies(tallies.select(*TALLY_COLUMNS), f"{out_dir}/sentiment")
+
+    words = blank_stop_words(word_rows(matched.select(*group, "text")), en_stop_words(spark, tables_dir))
+    write_snapshots(materialize(top_batch_words(words)), f"{out_dir}/related")
+
+    sums = (spark.read.parquet(f"{out_dir}/sentiment").groupBy("keyword")
+            .agg(F.sum("pos_cnt").alias("P"), F.sum("neg_cnt").alias("N")))
+    totals = (keywords(spark, tables_dir).select("keyword").distinct()
+              .join(sums, "keyword", "left")
+              .select("keyword", F.coalesce("P", F.lit(0)).cast("long").alias("P"),
+                      F.coalesce("N", F.lit(0)).cast("long").alias("N")))
+    snapshots = spark.read.parquet(f"{out_dir}/related/snapshots")
+    top = reports.merge_snapshot_maps(snapshots, cap, reports.DASHBOARD_TOP_K)
+    return reports.assemble_dashboard(totals, top)

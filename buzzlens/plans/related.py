@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from buzzlens.functions.text import line_pieces, mention_terms as split_mentions
 from buzzlens.operators.approx import approx_distinct
-from buzzlens.operators.words import (batch_snapshots, count_words, pack_snapshots,
+from buzzlens.operators.words import (batch_snapshots, count_words, pack_top_words,
                                       rank_words, stop_word_set as parse_stop_words,
-                                      word_rows)
+                                      surviving_words, top_batch_words, word_rows)
 from buzzlens.plans.common import (batch_words, distinct_messages, related_words,
                                    table)
-from buzzlens.session import run_dir
+from buzzlens.session import materialize, run_dir
 from buzzlens.sources.sinks import replace_partitions
 
 SNAPSHOT_COLUMNS = ["keyword", "batch_id", "batch_ts", "word", "cnt", "rank"]
@@ -57,27 +57,27 @@ def snapshot_rows(spark: SparkSession, tables_dir: str, time_col: str) -> DataFr
     return batch_snapshots(batch_words(spark, tables_dir, time_col)).select(*SNAPSHOT_COLUMNS)
 
 
-def write_snapshots(ranked: DataFrame, batches: DataFrame, out_dir: str) -> None:
+def write_snapshots(top: DataFrame, out_dir: str) -> None:
     """Write word rows and one snapshot map per keyword and batch.
 
-    Snapshots are partitioned by batch hour and written by dynamic partition
-    overwrite, so rerunning a batch replaces its snapshot, and a batch whose
-    words were all removed still gets an (empty) snapshot.
+    ``top`` is the unfiltered per-batch cut (``top_batch_words``), computed
+    once and read by both writes.  Snapshots are partitioned by batch hour
+    and written by dynamic partition overwrite, so rerunning a batch
+    replaces its snapshot, and a batch whose words were all removed still
+    gets an (empty) snapshot.
     """
     hour = (F.col("batch_id") / 60).cast("long")
+    ranked = surviving_words(top).select(*SNAPSHOT_COLUMNS)
     replace_partitions(ranked.withColumn("batch_hour", hour), f"{out_dir}/words", ["batch_hour"])
-    packed = pack_snapshots(ranked, batches)
-    replace_partitions(packed.withColumn("batch_hour", hour), f"{out_dir}/snapshots", ["batch_hour"])
+    replace_partitions(pack_top_words(top).withColumn("batch_hour", hour), f"{out_dir}/snapshots", ["batch_hour"])
 
 
 def related_words_backfill(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Recompute per-minute related-word snapshots for the whole history,
     with batches cut by event time, and write them."""
     out_dir = out_dir or run_dir(spark, "related_words_backfill")
-    words = batch_words(spark, tables_dir, "ts")
-    ranked = batch_snapshots(words).select(*SNAPSHOT_COLUMNS)
-    batches = words.select("keyword", "batch_id", "batch_ts").distinct()
-    write_snapshots(ranked, batches, out_dir)
+    top = materialize(top_batch_words(batch_words(spark, tables_dir, "ts")))
+    write_snapshots(top, out_dir)
     return spark.read.parquet(f"{out_dir}/words").select(*SNAPSHOT_COLUMNS)
 
 

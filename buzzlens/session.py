@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every buzzlens job assumes.  Adaptive execution re-plans joins and
 # shuffle partition counts at run time from real sizes, and splits skewed
@@ -59,3 +59,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Used where one intermediate result feeds several outputs: it is computed
+    once, and a lost executor re-reads the written files instead of
+    recomputing the whole lineage.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

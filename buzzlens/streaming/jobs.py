@@ -12,15 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from buzzlens.functions.text import epoch_bucket
 from buzzlens.operators import sentiment as nb
 from buzzlens.operators.batches import assign_batches
 from buzzlens.operators.keywords import match_keywords, tracked_keywords
 from buzzlens.operators.payloads import classify_payloads, decode_messages, rejected_payloads
 from buzzlens.operators.posts import valid_tallies
-from buzzlens.operators.words import (batch_snapshots, blank_stop_words, pack_snapshots,
-                                      stop_word_set, word_rows)
+from buzzlens.operators.words import (blank_stop_words, stop_word_set, top_batch_words,
+                                      word_rows)
+from buzzlens.plans.related import write_snapshots
 from buzzlens.plans.sentiment import load_model, save_model
-from buzzlens.session import run_dir
+from buzzlens.session import materialize, run_dir
 from buzzlens.sources.sinks import read_if_exists, replace_partitions, replace_table
 from buzzlens.sources.tables import read_table, read_table_stream, table_path
 from buzzlens.streaming.runner import run_to_end, start
@@ -248,13 +250,7 @@ def related_words_job(spark: SparkSession, source: str, tables_dir: str, out_dir
 
     def recompute(rows: DataFrame) -> None:
         words = blank_stop_words(word_rows(rows.select("keyword", "batch_id", "batch_ts", "text")), stops)
-        ranked = batch_snapshots(words).select(*SNAPSHOT_COLUMNS).persist()
-        hour = (F.col("batch_id") / 60).cast("long")
-        replace_partitions(ranked.withColumn("batch_hour", hour), f"{out_dir}/words", ["batch_hour"])
-        batches = rows.select("keyword", "batch_id", "batch_ts").distinct()
-        replace_partitions(pack_snapshots(ranked, batches).withColumn("batch_hour", hour),
-                           f"{out_dir}/snapshots", ["batch_hour"])
-        ranked.unpersist()
+        write_snapshots(materialize(top_batch_words(words)), out_dir)
 
     return _staging_job(spark, source, out_dir, "related_words", tables_dir, time_col, recompute,
                         available_now=available_now, max_files_per_trigger=max_files_per_trigger)
@@ -271,24 +267,38 @@ def related_words_stream(spark: SparkSession, tables_dir: str, out_dir: str | No
     return words.select(*SNAPSHOT_COLUMNS)
 
 
+def saved_model(spark: SparkSession, tables_dir: str, model_path: str) -> tuple:
+    """The model saved at ``model_path``, fitted on labelled texts and saved
+    there first when the folder holds none (so a restarted job keeps the
+    model it started with).  Returns (classes, features, labels, tokenizer,
+    num_features)."""
+    if read_if_exists(spark, f"{model_path}/settings") is None:
+        classes, features, _ = nb.fit_model(read_table(spark, tables_dir, "labelled_texts"))
+        save_model(spark, classes, features, model_path, "mention")
+    return load_model(spark, model_path)
+
+
+def tally_records(records: DataFrame, model: tuple) -> DataFrame:
+    """Tallies of complete (keyword, batch) groups of records: each group's
+    IDF is refitted on its own records, then every record is scored."""
+    classes, features, labels, tokenizer, num_features = model
+    group = ["keyword", "batch_id", "batch_ts"]
+    scored = nb.score_records(records, group, "message_id", classes, features, labels,
+                              tokenizer, num_features)
+    return nb.tally(scored, group).select(*TALLY_COLUMNS)
+
+
 def sentiment_job(spark: SparkSession, source: str, tables_dir: str, out_dir: str, *,
                   time_col: str = "received_at", available_now: bool = True,
                   max_files_per_trigger: int | None = None):
     """Per keyword and minute: positive and negative message counts, each
     batch weighted with its own IDF and scored with the saved model."""
-    model_path = f"{out_dir}/model"
-    if read_if_exists(spark, f"{model_path}/settings") is None:
-        classes, features, _ = nb.fit_model(read_table(spark, tables_dir, "labelled_texts"))
-        save_model(spark, classes, features, model_path, "mention")
-    classes, features, labels, tokenizer, num_features = load_model(spark, model_path)
+    model = saved_model(spark, tables_dir, f"{out_dir}/model")
 
     def recompute(rows: DataFrame) -> None:
         records = (rows.groupBy("keyword", "batch_id", "batch_ts", "message_id")
                    .agg(F.first("text").alias("text"), F.count("*").alias("copies")))
-        group = ["keyword", "batch_id", "batch_ts"]
-        scored = nb.score_records(records, group, "message_id", classes, features, labels,
-                                  tokenizer, num_features)
-        tallies = nb.tally(scored, group).select(*TALLY_COLUMNS)
+        tallies = tally_records(records, model)
         replace_partitions(tallies.withColumn("batch_hour", (F.col("batch_id") / 60).cast("long")),
                            f"{out_dir}/sentiment", ["batch_hour"])
 
@@ -357,3 +367,68 @@ def event_time_keyword_volume(spark: SparkSession, tables_dir: str, out_dir: str
     pending = open_windows(spark, f"{out_dir}/_checkpoints/volume")
     return emitted.unionByName(pending.join(emitted, ["keyword", "minute_ts"], "left_anti"))
 
+
+
+# ----------------------------------------------------- event-time sentiment
+
+def _minute_records(df: DataFrame) -> DataFrame:
+    """Rows of (keyword, window, message_id, text, copies) as scoring records
+    of their event-time minute batch."""
+    return df.select("keyword", epoch_bucket(F.col("window.start"), 60).alias("batch_id"),
+                     F.col("window.start").alias("batch_ts"), "message_id", "text", "copies")
+
+
+def event_time_sentiment_job(spark: SparkSession, source: str, tables_dir: str, out_dir: str, *,
+                             delay_minutes: int = 10, available_now: bool = True,
+                             max_files_per_trigger: int | None = None):
+    """Per keyword and event-time minute: positive and negative counts, each
+    minute scored once it is closed by the watermark.
+
+    Matched rows wait in the state store, one row per (keyword, minute,
+    message) with its copy count, until the watermark (the largest event time
+    seen minus ``delay_minutes``) passes the end of their minute.  Spark then
+    emits every record of the closed minutes in one micro-batch, where each
+    (keyword, minute) group gets its own IDF and is scored; rows for a minute
+    already closed are dropped as too late.  The state is keyed by message
+    too, so a keyword holding most rows is spread over all state partitions.
+    Each epoch writes its own partition, so a replayed epoch overwrites it.
+    """
+    model = saved_model(spark, tables_dir, f"{out_dir}/model")
+    stream = read_table_stream(spark, source, "messages", max_files_per_trigger)
+    keywords = tracked_keywords(read_table(spark, tables_dir, "watchlist"))
+    records = (match_keywords(stream, keywords).select("keyword", "message_id", "ts", "text")
+               .withWatermark("ts", f"{delay_minutes} minutes")
+               .groupBy("keyword", F.window("ts", "1 minute"), "message_id")
+               .agg(F.first("text").alias("text"), F.count("*").alias("copies")))
+    to_tallies = _epoch_writer(f"{out_dir}/sentiment")
+
+    def each_batch(closed: DataFrame, epoch_id: int) -> None:
+        to_tallies(tally_records(_minute_records(closed), model), epoch_id)
+
+    return start(records, f"{out_dir}/_checkpoints/sentiment", "event_time_sentiment",
+                 foreach_batch=each_batch, output_mode="append", available_now=available_now)
+
+
+def pending_minute_records(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Records of the minutes the watermark has not closed yet, read from the
+    query's state store."""
+    state = spark.read.format("statestore").load(checkpoint)
+    return _minute_records(state.select(
+        "key.keyword", "key.window", "key.message_id",
+        F.col("value.first").alias("text"), F.col("value.count").alias("copies")))
+
+
+def sentiment_stream_event_time(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Sentiment tallies per keyword and event-time minute from the stream.
+
+    Once the input is consumed, the minutes still open in the state are
+    scored too: with no more input to come, they can no longer change.
+    """
+    out_dir = out_dir or run_dir(spark, "sentiment_stream_event_time")
+    run_to_end(event_time_sentiment_job(spark, table_path(tables_dir, "messages"), tables_dir, out_dir))
+    model = saved_model(spark, tables_dir, f"{out_dir}/model")
+    emitted = read_if_exists(spark, f"{out_dir}/sentiment")
+    pending = tally_records(pending_minute_records(spark, f"{out_dir}/_checkpoints/sentiment"), model)
+    if emitted is None:
+        return pending
+    return emitted.select(*TALLY_COLUMNS).unionByName(pending)
