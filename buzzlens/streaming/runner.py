@@ -12,15 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+# Live jobs cut the stream into one micro-batch per minute of arrival time.
+LIVE_INTERVAL = "60 seconds"
+
 
 def start(stream: DataFrame, checkpoint: str, name: str, *, foreach_batch=None,
           output_mode: str = "append", sink_path: str | None = None,
-          available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+          available_now: bool = True, processing_time: str = LIVE_INTERVAL) -> StreamingQuery:
     """Start a streaming query.
 
     ``available_now`` processes everything present and stops (backfills,
     catch-up runs, tests); otherwise the query runs on a ``processing_time``
-    trigger until stopped.
+    trigger (one micro-batch per minute by default) until stopped.
     """
     writer = stream.writeStream.queryName(name).option("checkpointLocation", checkpoint).outputMode(output_mode)
     if foreach_batch is not None:
@@ -29,7 +32,7 @@ def start(stream: DataFrame, checkpoint: str, name: str, *, foreach_batch=None,
         writer = writer.format("parquet").option("path", sink_path)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    elif processing_time:
+    else:
         writer = writer.trigger(processingTime=processing_time)
     return writer.start()
 
