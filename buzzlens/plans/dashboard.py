@@ -70,7 +70,7 @@ def dashboard_from_messages(spark: SparkSession, tables_dir: str, out_dir: str |
     """The keyword dashboard computed straight from messages.
 
     Matched messages are cut into event-time minute batches once and that
-    result is checkpointed; the sentiment tallies and the related-word
+    result is written once; the sentiment tallies and the related-word
     snapshots of every keyword and minute are both computed from it and
     written as the tracker writes them (rerun batches replace their rows).
     Per tracked keyword, totals and the positive ratio sum all its tallies,
@@ -80,14 +80,15 @@ def dashboard_from_messages(spark: SparkSession, tables_dir: str, out_dir: str |
     out_dir = out_dir or run_dir(spark, "dashboard_from_messages")
     group = ["keyword", "batch_id", "batch_ts"]
     matched = materialize(assign_batches(matches(spark, tables_dir, ["message_id", "ts"]), "ts")
-                          .select(*group, "message_id", "text"))
+                          .select(*group, "message_id", "text"), f"{out_dir}/_matched")
 
     classes, features, labels = nb.fit_model(table(spark, tables_dir, "labelled_texts"))
     tallies = keyword_tallies(keyword_records(matched), classes, features, labels, group)
     write_tallies(tallies.select(*TALLY_COLUMNS), f"{out_dir}/sentiment")
 
     words = blank_stop_words(word_rows(matched.select(*group, "text")), en_stop_words(spark, tables_dir))
-    write_snapshots(materialize(top_batch_words(words)), f"{out_dir}/related")
+    top = materialize(top_batch_words(words), f"{out_dir}/related/_top_words")
+    write_snapshots(top, f"{out_dir}/related")
 
     sums = (spark.read.parquet(f"{out_dir}/sentiment").groupBy("keyword")
             .agg(F.sum("pos_cnt").alias("P"), F.sum("neg_cnt").alias("N")))

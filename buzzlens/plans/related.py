@@ -76,7 +76,7 @@ def related_words_backfill(spark: SparkSession, tables_dir: str, out_dir: str |
     """Recompute per-minute related-word snapshots for the whole history,
     with batches cut by event time, and write them."""
     out_dir = out_dir or run_dir(spark, "related_words_backfill")
-    top = materialize(top_batch_words(batch_words(spark, tables_dir, "ts")))
+    top = materialize(top_batch_words(batch_words(spark, tables_dir, "ts")), f"{out_dir}/_top_words")
     write_snapshots(top, out_dir)
     return spark.read.parquet(f"{out_dir}/words").select(*SNAPSHOT_COLUMNS)
 

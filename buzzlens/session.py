@@ -61,12 +61,13 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and read it from there.
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once as a parquet table at ``path`` and read it from there.
 
     Used where one intermediate result feeds several outputs: it is computed
-    once, and a lost executor re-reads the written files instead of
-    recomputing the whole lineage.
+    once, the lineage is cut, and a lost executor re-reads the written files
+    instead of recomputing the whole plan.  ``path`` lies inside the calling
+    job's own output folder, so a rerun overwrites it.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -250,7 +250,7 @@ def related_words_job(spark: SparkSession, source: str, tables_dir: str, out_dir
 
     def recompute(rows: DataFrame) -> None:
         words = blank_stop_words(word_rows(rows.select("keyword", "batch_id", "batch_ts", "text")), stops)
-        write_snapshots(materialize(top_batch_words(words)), out_dir)
+        write_snapshots(materialize(top_batch_words(words), f"{out_dir}/_top_words"), out_dir)
 
     return _staging_job(spark, source, out_dir, "related_words", tables_dir, time_col, recompute,
                         available_now=available_now, max_files_per_trigger=max_files_per_trigger)
