@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from buzzlens.functions.text import (NUM_FEATURES, feature_of, mention_terms,
                                      normalize_word, word_tokens)
-from buzzlens.operators.util import bounded_broadcast
+from buzzlens.operators.util import broadcast_within
+from buzzlens.session import materialize
 
 TOKENIZERS = ("mention", "words", "words_nonempty")
 # Laplace smoothing of the multinomial Naive Bayes model.
@@ -98,7 +99,8 @@ def class_labels(labels: DataFrame) -> list[float]:
 def fit_naive_bayes(weighted: DataFrame, records: DataFrame, labels: list[float],
                     model_keys: list[str] | None = None,
                     num_features: int = NUM_FEATURES,
-                    smoothing: float = SMOOTHING) -> tuple[DataFrame, DataFrame]:
+                    smoothing: float = SMOOTHING, n_models: int = 1,
+                    stage_path: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Fit multinomial Naive Bayes on TF-IDF weights.
 
     ``weighted`` holds model keys, label, feature, weight and copies;
@@ -107,7 +109,10 @@ def fit_naive_bayes(weighted: DataFrame, records: DataFrame, labels: list[float]
     log_prior = ln((n_c + λ) / (N + λC)), log_theta = ln((w_cf + λ) / (W_c + λV)),
     log_unseen = ln(λ / (W_c + λV)).  Returns (classes, features); features
     has a row per class and per feature seen in any class's training rows.
-    ``model_keys`` fits one independent model per key value (e.g. per fold).
+    ``model_keys`` fits one independent model per key value (e.g. per fold),
+    ``n_models`` of them.  With ``stage_path`` the per-class feature weight
+    sums (at most classes x 2^20 rows per model) are written there once, so
+    saving both model tables does not recompute the TF-IDF of the texts.
     """
     keys = _keys(model_keys)
     lam = F.lit(float(smoothing))
@@ -115,6 +120,8 @@ def fit_naive_bayes(weighted: DataFrame, records: DataFrame, labels: list[float]
     counts = records.groupBy(*keys, "label").agg(F.sum("copies").alias("n_c"))
     w_cf = (weighted.groupBy(*keys, "label", "feature")
             .agg(F.sum(F.col("weight") * F.col("copies")).alias("w_cf")))
+    if stage_path:
+        w_cf = materialize(w_cf, stage_path)
     totals = w_cf.groupBy(*keys, "label").agg(F.sum("w_cf").alias("W_c"))
     if keys:
         per_model = counts.groupBy(*keys).agg(F.sum("n_c").alias("N"), F.count("*").alias("C"))
@@ -133,7 +140,8 @@ def fit_naive_bayes(weighted: DataFrame, records: DataFrame, labels: list[float]
     seen = (w_cf.groupBy(*keys, "feature").agg(F.count("*").alias("_n"))
             .select(*keys, "feature", F.explode(label_array).alias("label")))
     dense = seen.join(w_cf, keys + ["label", "feature"], "left")
-    class_side = bounded_broadcast(classes.select(*keys, "label", "W_c"))
+    # At most n_models x classes rows, a bound known without computing it.
+    class_side = broadcast_within(classes.select(*keys, "label", "W_c"), n_models * len(labels))
     features = (dense.join(class_side, keys + ["label"])
                 .select(*keys, "label", "feature",
                         F.log((F.coalesce("w_cf", F.lit(0.0)) + lam) / (F.col("W_c") + lam * v))
@@ -141,15 +149,18 @@ def fit_naive_bayes(weighted: DataFrame, records: DataFrame, labels: list[float]
     return classes.drop("W_c"), features
 
 
-def model_table(classes: DataFrame, features: DataFrame, model_keys: list[str] | None = None) -> DataFrame:
+def model_table(classes: DataFrame, features: DataFrame, labels: list[float],
+                model_keys: list[str] | None = None, n_models: int = 1) -> DataFrame:
     """The model as one table: label, feature, log_theta, log_prior, log_unseen."""
     keys = _keys(model_keys)
-    return features.join(bounded_broadcast(classes), keys + ["label"]).select(
+    side = broadcast_within(classes, n_models * len(labels))
+    return features.join(side, keys + ["label"]).select(
         *keys, "label", "feature", "log_theta", "log_prior", "log_unseen")
 
 
 def predict(weighted: DataFrame, classes: DataFrame, features: DataFrame, labels: list[float],
-            group_cols: list[str], id_col: str, model_keys: list[str] | None = None) -> DataFrame:
+            group_cols: list[str], id_col: str, model_keys: list[str] | None = None,
+            n_models: int = 1, num_features: int = NUM_FEATURES) -> DataFrame:
     """Label each record with the class maximising log_prior + Σ weight·log_theta.
 
     Features never seen in training use the class's log_unseen.  Scores are
@@ -162,9 +173,11 @@ def predict(weighted: DataFrame, classes: DataFrame, features: DataFrame, labels
     label_array = F.array(*[F.lit(float(x)) for x in labels])
     per_class = weighted.select(*rec, "feature", "weight", F.explode(label_array).alias("label"))
     model = features.select(*keys, "label", "feature", "log_theta")
-    # One model has at most classes x 2^20 feature rows, a fixed bound.
-    model = F.broadcast(model) if not keys else bounded_broadcast(model, len(labels) * NUM_FEATURES)
-    cls = bounded_broadcast(classes.select(*keys, "label", "log_prior", "log_unseen"))
+    # A model has at most classes x num_features feature rows, so one model
+    # is broadcast; several models (e.g. one per fold) are joined by shuffle.
+    model = broadcast_within(model, n_models * len(labels) * num_features,
+                             max(len(labels), 1) * num_features)
+    cls = broadcast_within(classes.select(*keys, "label", "log_prior", "log_unseen"), n_models * len(labels))
     scored = (per_class.join(model, keys + ["label", "feature"], "left")
               .join(cls, keys + ["label"])
               .withColumn("_term", F.col("weight") * F.coalesce("log_theta", "log_unseen")))
@@ -188,17 +201,20 @@ def training_records(labelled: DataFrame) -> DataFrame:
             .select("text_id", "label", "text", F.lit(1).cast("long").alias("copies")))
 
 
-def fit_model(labelled: DataFrame, tokenizer: str = "mention",
-              num_features: int = NUM_FEATURES) -> tuple[DataFrame, DataFrame, list[float]]:
+def fit_model(labelled: DataFrame, tokenizer: str = "mention", num_features: int = NUM_FEATURES,
+              stage_path: str | None = None) -> tuple[DataFrame, DataFrame, list[float]]:
     """Fit the sentiment model on all labelled rows as one batch.
 
-    Returns (classes, features, labels).
+    ``stage_path`` (inside the caller's output folder) stages the weight
+    sums when the model is about to be saved.  Returns (classes, features,
+    labels).
     """
     records = training_records(labelled)
     labels = class_labels(records)
     tf = term_frequencies(records, [], "text_id", tokenizer, num_features, extra_cols=["label"])
     weighted = batch_tfidf(tf, records, [])
-    classes, features = fit_naive_bayes(weighted, records, labels, num_features=num_features)
+    classes, features = fit_naive_bayes(weighted, records, labels, num_features=num_features,
+                                        stage_path=stage_path)
     return classes, features, labels
 
 
@@ -208,4 +224,4 @@ def score_records(records: DataFrame, group_cols: list[str], id_col: str,
     """Score records whose IDF is refitted within each group."""
     tf = term_frequencies(records, group_cols, id_col, tokenizer, num_features)
     weighted = batch_tfidf(tf, records, group_cols)
-    return predict(weighted, classes, features, labels, group_cols, id_col)
+    return predict(weighted, classes, features, labels, group_cols, id_col, num_features=num_features)

@@ -25,6 +25,16 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> Dat
     return df
 
 
+def broadcast_within(df: DataFrame, row_bound: int, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
+    """``broadcast(df)`` when ``row_bound``, a bound on its rows known before
+    running anything (e.g. models x classes), is at most ``max_rows``.
+
+    Unlike ``bounded_broadcast`` it runs no job, so it suits sides that are
+    expensive to compute but small by construction.
+    """
+    return F.broadcast(df) if row_bound <= max_rows else df
+
+
 def global_row_number(df: DataFrame, order: list, name: str = "rank") -> DataFrame:
     """Add a 1-based position over the whole table in ``order``, distributed.
 

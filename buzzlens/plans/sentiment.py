@@ -65,10 +65,11 @@ def batch_tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _fit_and_save(spark: SparkSession, tables_dir: str, tokenizer: str, out_dir: str | None,
                   job: str) -> DataFrame:
     out_dir = out_dir or run_dir(spark, job)
-    classes, features, _ = nb.fit_model(table(spark, tables_dir, "labelled_texts"), tokenizer)
+    classes, features, _ = nb.fit_model(table(spark, tables_dir, "labelled_texts"), tokenizer,
+                                        stage_path=f"{out_dir}/_model_weights")
     save_model(spark, classes, features, f"{out_dir}/model", tokenizer)
-    saved_classes, saved_features, *_ = load_model(spark, f"{out_dir}/model")
-    return nb.model_table(saved_classes, saved_features).select(*MODEL_COLUMNS)
+    saved_classes, saved_features, labels, *_ = load_model(spark, f"{out_dir}/model")
+    return nb.model_table(saved_classes, saved_features, labels).select(*MODEL_COLUMNS)
 
 
 def fit_sentiment_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -120,11 +121,13 @@ def cross_validate(records: DataFrame, folds: list[int], tokenizer: str = "menti
              .where(F.col("model") != F.col("fold")))
     tf = nb.term_frequencies(train, ["model"], "text_id", tokenizer, extra_cols=["label"])
     weighted = nb.batch_tfidf(tf, train, ["model"])
-    classes, features = nb.fit_naive_bayes(weighted, train, labels, model_keys=["model"])
+    classes, features = nb.fit_naive_bayes(weighted, train, labels, model_keys=["model"],
+                                           n_models=len(folds))
     test = records.withColumn("model", F.col("fold"))
     test_tf = nb.term_frequencies(test, ["model"], "text_id", tokenizer)
     test_weighted = nb.batch_tfidf(test_tf, test, ["model"])
-    scored = nb.predict(test_weighted, classes, features, labels, ["model"], "text_id", model_keys=["model"])
+    scored = nb.predict(test_weighted, classes, features, labels, ["model"], "text_id",
+                        model_keys=["model"], n_models=len(folds))
     return (scored.join(test.select("model", "text_id", "label"), ["model", "text_id"])
             .select(F.col("model").alias("fold"), "text_id", "label", "prediction"))
 

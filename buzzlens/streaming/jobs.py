@@ -204,8 +204,8 @@ def incremental_model_refresh(spark: SparkSession, tables_dir: str, out_dir: str
     """The sentiment model as published after the stream has seen every row."""
     out_dir = out_dir or run_dir(spark, "incremental_model_refresh")
     run_to_end(model_refresh_job(spark, table_path(tables_dir, "labelled_texts"), out_dir))
-    classes, features, *_ = load_model(spark, f"{out_dir}/model")
-    return nb.model_table(classes, features).select("label", "feature", "log_theta", "log_prior", "log_unseen")
+    classes, features, labels, *_ = load_model(spark, f"{out_dir}/model")
+    return nb.model_table(classes, features, labels).select("label", "feature", "log_theta", "log_prior", "log_unseen")
 
 
 # ------------------------------------------------- arrival-minute batch jobs
@@ -273,7 +273,8 @@ def saved_model(spark: SparkSession, tables_dir: str, model_path: str) -> tuple:
     model it started with).  Returns (classes, features, labels, tokenizer,
     num_features)."""
     if read_if_exists(spark, f"{model_path}/settings") is None:
-        classes, features, _ = nb.fit_model(read_table(spark, tables_dir, "labelled_texts"))
+        classes, features, _ = nb.fit_model(read_table(spark, tables_dir, "labelled_texts"),
+                                            stage_path=f"{model_path}_weights")
         save_model(spark, classes, features, model_path, "mention")
     return load_model(spark, model_path)
 

@@ -74,8 +74,8 @@ def test_model_refresh_equals_full_fit(spark, data_dir, scratch):
     for part in (0, 1, 2):
         texts.where(F.pmod("text_id", F.lit(3)) == part).write.mode("append").parquet(source)
         run_to_end(jobs.model_refresh_job(spark, source, out))
-    classes, features, *_ = jobs.load_model(spark, f"{out}/model")
+    classes, features, labels, *_ = jobs.load_model(spark, f"{out}/model")
     from buzzlens.operators.sentiment import model_table
-    got = model_table(classes, features)
+    got = model_table(classes, features, labels)
     _, want = duckdb_rows(tables, reference_sql.load("fit_sentiment_model"))
     assert not diff([tuple(r) for r in got.collect()], want)
