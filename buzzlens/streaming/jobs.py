@@ -72,26 +72,17 @@ def dedupe_messages_job(spark: SparkSession, source: str, out_dir: str, *,
                         available_now: bool = True, max_files_per_trigger: int | None = None):
     """Append each message id once to ``out_dir/messages``.
 
-    Copies of a message are identical rows, so they share the event day; the
-    table is partitioned by event day and epoch, and each micro-batch is
-    anti-joined only with the days it holds and the epochs before it.
+    Streaming de-duplication keeps every id it has emitted in the state
+    store, hash-partitioned by id, so a micro-batch looks up only its own ids
+    and its cost does not grow with the history.  There is no watermark: a
+    copy is recognised however late it comes, and no row is dropped for
+    being late.  The state grows with the number of distinct ids (a few
+    dozen bytes each; use the RocksDB state store provider at scale).  The
+    file sink commits each epoch once, so a restart never appends an id twice.
     """
     stream = read_table_stream(spark, source, "messages", max_files_per_trigger)
-    path = f"{out_dir}/messages"
-
-    def each_batch(batch: DataFrame, epoch_id: int) -> None:
-        rows = (batch.dropDuplicates(["message_id"])
-                .withColumn("ts_day", F.floor(F.unix_micros("ts") / F.lit(86_400_000_000)).cast("long")))
-        seen = read_if_exists(spark, path)
-        if seen is not None:
-            days = rows.select("ts_day").distinct()
-            earlier = (seen.where(F.col("_epoch") < epoch_id)
-                       .join(F.broadcast(days), "ts_day", "left_semi").select("message_id"))
-            rows = rows.join(earlier, "message_id", "left_anti")
-        replace_partitions(rows.withColumn("_epoch", F.lit(epoch_id)), path, ["ts_day", "_epoch"])
-
-    return start(stream, f"{out_dir}/_checkpoints/dedupe", "dedupe_messages",
-                 foreach_batch=each_batch, available_now=available_now)
+    return start(stream.dropDuplicates(["message_id"]), f"{out_dir}/_checkpoints/dedupe",
+                 "dedupe_messages", sink_path=f"{out_dir}/messages", available_now=available_now)
 
 
 def dedupe_messages_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

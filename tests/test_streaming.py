@@ -55,6 +55,22 @@ def test_dedupe_stream_emits_each_id_once(spark, data_dir, scratch):
     assert got.count() == read_table(spark, tables, "messages").select("message_id").distinct().count()
 
 
+def test_dedupe_stream_ignores_redeliveries_after_restart(spark, data_dir, scratch):
+    tables = f"{data_dir}/odd"
+    source, out = f"{scratch}/src", f"{scratch}/out"
+    _drop_in(spark, tables, source, 0)
+    run_to_end(jobs.dedupe_messages_job(spark, source, out, max_files_per_trigger=2))
+    first = spark.read.parquet(f"{out}/messages").count()
+    # Every row delivered again, in new files, after the job stopped.
+    read_table(spark, tables, "messages").repartition(4).write.mode("append").parquet(source)
+    run_to_end(jobs.dedupe_messages_job(spark, source, out, max_files_per_trigger=2))
+    got = spark.read.parquet(f"{out}/messages")
+    want = read_table(spark, tables, "messages").dropDuplicates(["message_id"])
+    assert got.count() == got.select("message_id").distinct().count() == want.count()
+    assert got.count() > first
+    assert got.exceptAll(want.select(*got.columns)).count() == 0
+
+
 def test_running_totals_restart(spark, data_dir, scratch):
     tables = f"{data_dir}/odd"
     source, out = f"{scratch}/src", f"{scratch}/out"
