@@ -18,9 +18,9 @@ from buzzlens.operators.batches import assign_batches
 from buzzlens.operators.keywords import match_keywords, tracked_keywords
 from buzzlens.operators.payloads import classify_payloads, decode_messages, rejected_payloads
 from buzzlens.operators.posts import valid_tallies
-from buzzlens.operators.words import (blank_stop_words, stop_word_set, top_batch_words,
-                                      word_rows)
-from buzzlens.plans.related import write_snapshots
+from buzzlens.operators.util import broadcast_within
+from buzzlens.operators.words import (blank_stop_words, pack_top_words, stop_word_set,
+                                      surviving_words, top_batch_words, word_rows)
 from buzzlens.plans.sentiment import load_model, save_model
 from buzzlens.session import materialize, run_dir
 from buzzlens.sources.sinks import read_if_exists, replace_partitions, replace_table
@@ -201,30 +201,61 @@ def incremental_model_refresh(spark: SparkSession, tables_dir: str, out_dir: str
 
 # ------------------------------------------------- arrival-minute batch jobs
 
+_MINUTE_KEYS = ["batch_hour", "batch_id"]
+
+
+def _batch_hour() -> F.Column:
+    return (F.col("batch_id") / 60).cast("long")
+
+
+def merge_minutes(fresh: DataFrame, path: str, touched: DataFrame, hours: list[int], stage: str) -> None:
+    """Replace the rows of the touched minutes in the hour-partitioned table
+    at ``path`` with ``fresh`` (the recomputed rows of exactly those minutes).
+
+    Each touched hour partition is rewritten with its other minutes read
+    back from the table.  An hour of results is small (at most keywords x 60
+    x 22 rows), so this costs far less than recomputing the hour's messages.
+    The combined rows are staged at ``stage`` first, since they are read
+    from the partitions they replace.
+    """
+    spark = fresh.sparkSession
+    existing = read_if_exists(spark, path)
+    if existing is not None:
+        kept = (existing.where(F.col("batch_hour").isin(hours))
+                .join(touched, _MINUTE_KEYS, "left_anti").select(*fresh.columns))
+        fresh = materialize(fresh.unionByName(kept), stage)
+    replace_partitions(fresh, path, ["batch_hour"])
+
+
 def _staging_job(spark: SparkSession, source: str, out_dir: str, name: str, tables_dir: str,
                  time_col: str, recompute, *, available_now: bool, max_files_per_trigger: int | None):
-    """Stage matched rows by batch hour and epoch, then recompute every batch
-    hour the micro-batch touched from all staged rows of that hour.
+    """Stage matched rows by batch hour and epoch, then recompute only the
+    minute batches the micro-batch touched, from all their staged rows.
 
     A minute split across micro-batches is therefore complete when it is
-    recomputed, and the sink partitions of the touched hours are replaced,
-    so a replayed or rerun batch replaces its rows.
+    recomputed, and each micro-batch's work is proportional to the minutes
+    it touched, not to the history.  ``recompute(rows, touched, hours)``
+    gets the staged rows of the touched minutes, the touched (batch_hour,
+    batch_id) pairs and the touched hours; it replaces those minutes in its
+    sinks, so a replayed or rerun batch replaces its rows.
     """
     stream = read_table_stream(spark, source, "messages", max_files_per_trigger)
     keywords = tracked_keywords(read_table(spark, tables_dir, "watchlist"))
     matched = assign_batches(match_keywords(stream, keywords), time_col).select(
-        "keyword", "batch_id", "batch_ts", "message_id", "text",
-        (F.col("batch_id") / 60).cast("long").alias("batch_hour"))
+        "keyword", "batch_id", "batch_ts", "message_id", "text", _batch_hour().alias("batch_hour"))
     staging = f"{out_dir}/staging"
 
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.persist()
         replace_partitions(batch.withColumn("_epoch", F.lit(epoch_id)), staging, ["batch_hour", "_epoch"])
+        # The hours one micro-batch spans: a short, bounded list.
         hours = [r["batch_hour"] for r in batch.select("batch_hour").distinct().collect()]
-        batch.unpersist()
         if hours:
-            rows = spark.read.parquet(staging).where(F.col("batch_hour").isin(hours)).drop("_epoch")
-            recompute(rows)
+            touched = broadcast_within(batch.select(*_MINUTE_KEYS).distinct(), 60 * len(hours))
+            rows = (spark.read.parquet(staging).where(F.col("batch_hour").isin(hours))
+                    .join(touched, _MINUTE_KEYS, "left_semi").drop("_epoch"))
+            recompute(rows, touched, hours)
+        batch.unpersist()
 
     return start(matched, f"{out_dir}/_checkpoints/{name}", name,
                  foreach_batch=each_batch, available_now=available_now)
@@ -239,9 +270,13 @@ def related_words_job(spark: SparkSession, source: str, tables_dir: str, out_dir
     replace_table(stop_word_set(read_table(spark, tables_dir, "stop_lists"), "en"), f"{out_dir}/stop_words")
     stops = spark.read.parquet(f"{out_dir}/stop_words")
 
-    def recompute(rows: DataFrame) -> None:
+    def recompute(rows: DataFrame, touched: DataFrame, hours: list[int]) -> None:
         words = blank_stop_words(word_rows(rows.select("keyword", "batch_id", "batch_ts", "text")), stops)
-        write_snapshots(materialize(top_batch_words(words), f"{out_dir}/_top_words"), out_dir)
+        top = materialize(top_batch_words(words), f"{out_dir}/_top_words")
+        ranked = surviving_words(top).select(*SNAPSHOT_COLUMNS).withColumn("batch_hour", _batch_hour())
+        merge_minutes(ranked, f"{out_dir}/words", touched, hours, f"{out_dir}/_merge/words")
+        packed = pack_top_words(top).withColumn("batch_hour", _batch_hour())
+        merge_minutes(packed, f"{out_dir}/snapshots", touched, hours, f"{out_dir}/_merge/snapshots")
 
     return _staging_job(spark, source, out_dir, "related_words", tables_dir, time_col, recompute,
                         available_now=available_now, max_files_per_trigger=max_files_per_trigger)
@@ -287,12 +322,11 @@ def sentiment_job(spark: SparkSession, source: str, tables_dir: str, out_dir: st
     batch weighted with its own IDF and scored with the saved model."""
     model = saved_model(spark, tables_dir, f"{out_dir}/model")
 
-    def recompute(rows: DataFrame) -> None:
+    def recompute(rows: DataFrame, touched: DataFrame, hours: list[int]) -> None:
         records = (rows.groupBy("keyword", "batch_id", "batch_ts", "message_id")
                    .agg(F.first("text").alias("text"), F.count("*").alias("copies")))
-        tallies = tally_records(records, model)
-        replace_partitions(tallies.withColumn("batch_hour", (F.col("batch_id") / 60).cast("long")),
-                           f"{out_dir}/sentiment", ["batch_hour"])
+        tallies = tally_records(records, model).withColumn("batch_hour", _batch_hour())
+        merge_minutes(tallies, f"{out_dir}/sentiment", touched, hours, f"{out_dir}/_merge/sentiment")
 
     return _staging_job(spark, source, out_dir, "sentiment", tables_dir, time_col, recompute,
                         available_now=available_now, max_files_per_trigger=max_files_per_trigger)

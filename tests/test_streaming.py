@@ -29,6 +29,10 @@ def test_related_words_stream_survives_restart(spark, data_dir, scratch):
     assert not diff([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
     snapshots = spark.read.parquet(f"{out}/snapshots")
     assert snapshots.count() == snapshots.select("keyword", "batch_id").distinct().count()
+    from buzzlens.plans import matching
+    batches = matching.batch_volume(spark, tables).select("keyword", "batch_id")
+    got_keys = snapshots.select("keyword", F.col("batch_id").cast("long"))
+    assert got_keys.exceptAll(batches).count() == 0 and batches.exceptAll(got_keys).count() == 0
 
 
 def test_sentiment_stream_survives_restart(spark, data_dir, scratch):
