@@ -40,8 +40,27 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
-def table_path(tables_dir: str, name: str) -> str:
-    return f"{tables_dir.rstrip('/')}/{name}.parquet"
+# The session setting that picks the storage format of the input tables:
+# "parquet" (the default) or "json" (JSON lines carrying the same fields).
+# Both batch and streaming reads honour it and apply the same schemas.
+SOURCE_FORMAT_CONF = "buzzlens.source.format"
+FORMATS = ("parquet", "json")
+
+
+def source_format(spark: SparkSession) -> str:
+    fmt = spark.conf.get(SOURCE_FORMAT_CONF, "parquet")
+    if fmt not in FORMATS:
+        raise ValueError(f"{SOURCE_FORMAT_CONF}={fmt!r}; expected one of {FORMATS}")
+    return fmt
+
+
+def table_path(tables_dir: str, name: str, fmt: str = "parquet") -> str:
+    return f"{tables_dir.rstrip('/')}/{name}.{fmt}"
+
+
+def source_path(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Where table ``name`` lives under ``tables_dir`` in the session's format."""
+    return table_path(tables_dir, name, source_format(spark))
 
 
 # Tables that grow with the data.  Their per-row work (tokenising, parsing
@@ -57,7 +76,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     cores before any per-row work; a large input already has enough splits
     and is read as is, with no extra shuffle.
     """
-    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    fmt = source_format(spark)
+    df = spark.read.schema(SCHEMAS[name]).format(fmt).load(table_path(tables_dir, name, fmt))
     if name in GROWING:
         parallelism = spark.sparkContext.defaultParallelism
         if df.rdd.getNumPartitions() < parallelism:
@@ -74,16 +94,17 @@ def _is_file(spark: SparkSession, path: str) -> bool:
 
 def read_table_stream(spark: SparkSession, path: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of table ``name`` from a folder of parquet files.
+    """Streaming read of table ``name`` from a folder of files in the
+    session's source format.
 
     New files dropped into the folder become new micro-batches; the source
     offsets live in the query's checkpoint, so a restart resumes where it left.
-    A single parquet file is streamed through its folder, filtered to its name.
+    A single file is streamed through its folder, filtered to its name.
     """
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name]).format(source_format(spark))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if _is_file(spark, path):
         folder, _, file_name = path.rstrip("/").rpartition("/")
-        return reader.option("pathGlobFilter", file_name).parquet(folder or ".")
-    return reader.parquet(path)
+        return reader.option("pathGlobFilter", file_name).load(folder or ".")
+    return reader.load(path)

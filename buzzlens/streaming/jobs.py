@@ -24,7 +24,7 @@ from buzzlens.operators.words import (blank_stop_words, pack_top_words, stop_wor
 from buzzlens.plans.sentiment import load_model, save_model
 from buzzlens.session import materialize, run_dir
 from buzzlens.sources.sinks import read_if_exists, replace_partitions, replace_table
-from buzzlens.sources.tables import read_table, read_table_stream, table_path
+from buzzlens.sources.tables import read_table, read_table_stream, source_path
 from buzzlens.streaming.runner import run_to_end, start
 
 MESSAGE_COLUMNS = ["payload_id", "received_at", "message_id", "ts", "lang", "user_name", "text"]
@@ -62,7 +62,7 @@ def ingest_payloads_job(spark: SparkSession, source: str, out_dir: str, *,
 def ingest_payloads_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Payloads decoded by the streaming ingest job into the messages table."""
     out_dir = out_dir or run_dir(spark, "ingest_payloads_stream")
-    run_to_end(ingest_payloads_job(spark, table_path(tables_dir, "payloads"), out_dir))
+    run_to_end(ingest_payloads_job(spark, source_path(spark, tables_dir, "payloads"), out_dir))
     return spark.read.parquet(f"{out_dir}/messages").select(*MESSAGE_COLUMNS)
 
 
@@ -88,7 +88,7 @@ def dedupe_messages_job(spark: SparkSession, source: str, out_dir: str, *,
 def dedupe_messages_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The message stream with redelivered copies removed."""
     out_dir = out_dir or run_dir(spark, "dedupe_messages_stream")
-    run_to_end(dedupe_messages_job(spark, table_path(tables_dir, "messages"), out_dir))
+    run_to_end(dedupe_messages_job(spark, source_path(spark, tables_dir, "messages"), out_dir))
     return spark.read.parquet(f"{out_dir}/messages").select(
         "message_id", "ts", "received_at", "lang", "user_name", "text")
 
@@ -116,7 +116,7 @@ def running_totals_job(spark: SparkSession, source: str, out_dir: str, *,
 def running_keyword_totals_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-keyword running totals and positive ratio from streamed tallies."""
     out_dir = out_dir or run_dir(spark, "running_keyword_totals_stream")
-    run_to_end(running_totals_job(spark, table_path(tables_dir, "tally_posts"), out_dir))
+    run_to_end(running_totals_job(spark, source_path(spark, tables_dir, "tally_posts"), out_dir))
     return spark.read.parquet(f"{out_dir}/totals").select("keyword", "tweet_count", "positive_ratio")
 
 
@@ -194,7 +194,7 @@ def model_refresh_job(spark: SparkSession, source: str, out_dir: str, *, tokeniz
 def incremental_model_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The sentiment model as published after the stream has seen every row."""
     out_dir = out_dir or run_dir(spark, "incremental_model_refresh")
-    run_to_end(model_refresh_job(spark, table_path(tables_dir, "labelled_texts"), out_dir))
+    run_to_end(model_refresh_job(spark, source_path(spark, tables_dir, "labelled_texts"), out_dir))
     classes, features, labels, *_ = load_model(spark, f"{out_dir}/model")
     return nb.model_table(classes, features, labels).select("label", "feature", "log_theta", "log_prior", "log_unseen")
 
@@ -285,7 +285,7 @@ def related_words_job(spark: SparkSession, source: str, tables_dir: str, out_dir
 def related_words_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Related-word snapshots per keyword and arrival minute, from a stream."""
     out_dir = out_dir or run_dir(spark, "related_words_stream")
-    run_to_end(related_words_job(spark, table_path(tables_dir, "messages"), tables_dir, out_dir))
+    run_to_end(related_words_job(spark, source_path(spark, tables_dir, "messages"), tables_dir, out_dir))
     words = read_if_exists(spark, f"{out_dir}/words")
     if words is None:
         return spark.createDataFrame([], "keyword string, batch_id bigint, batch_ts timestamp, "
@@ -335,7 +335,7 @@ def sentiment_job(spark: SparkSession, source: str, tables_dir: str, out_dir: st
 def sentiment_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sentiment tallies per keyword and arrival minute, from a stream."""
     out_dir = out_dir or run_dir(spark, "sentiment_stream")
-    run_to_end(sentiment_job(spark, table_path(tables_dir, "messages"), tables_dir, out_dir))
+    run_to_end(sentiment_job(spark, source_path(spark, tables_dir, "messages"), tables_dir, out_dir))
     return spark.read.parquet(f"{out_dir}/sentiment").select(*TALLY_COLUMNS)
 
 
@@ -387,7 +387,7 @@ def event_time_keyword_volume(spark: SparkSession, tables_dir: str, out_dir: str
     they can no longer change either.
     """
     out_dir = out_dir or run_dir(spark, "event_time_keyword_volume")
-    for q in event_time_volume_job(spark, table_path(tables_dir, "messages"), tables_dir, out_dir):
+    for q in event_time_volume_job(spark, source_path(spark, tables_dir, "messages"), tables_dir, out_dir):
         run_to_end(q)
     emitted = spark.read.parquet(f"{out_dir}/volume").select("keyword", "minute_ts", "msg_cnt")
     pending = open_windows(spark, f"{out_dir}/_checkpoints/volume")
@@ -451,7 +451,7 @@ def sentiment_stream_event_time(spark: SparkSession, tables_dir: str, out_dir: s
     scored too: with no more input to come, they can no longer change.
     """
     out_dir = out_dir or run_dir(spark, "sentiment_stream_event_time")
-    run_to_end(event_time_sentiment_job(spark, table_path(tables_dir, "messages"), tables_dir, out_dir))
+    run_to_end(event_time_sentiment_job(spark, source_path(spark, tables_dir, "messages"), tables_dir, out_dir))
     model = saved_model(spark, tables_dir, f"{out_dir}/model")
     emitted = read_if_exists(spark, f"{out_dir}/sentiment")
     pending = tally_records(pending_minute_records(spark, f"{out_dir}/_checkpoints/sentiment"), model)
