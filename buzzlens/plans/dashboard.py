@@ -83,7 +83,8 @@ def dashboard_from_messages(spark: SparkSession, tables_dir: str, out_dir: str |
                           .select(*group, "message_id", "text"), f"{out_dir}/_matched")
 
     classes, features, labels = nb.fit_model(table(spark, tables_dir, "labelled_texts"))
-    tallies = keyword_tallies(keyword_records(matched), classes, features, labels, group)
+    records = materialize(keyword_records(matched), f"{out_dir}/_records")
+    tallies = keyword_tallies(records, classes, features, labels, group)
     write_tallies(tallies.select(*TALLY_COLUMNS), f"{out_dir}/sentiment")
 
     words = blank_stop_words(word_rows(matched.select(*group, "text")), en_stop_words(spark, tables_dir))

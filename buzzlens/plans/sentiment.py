@@ -10,7 +10,7 @@ from buzzlens.operators import sentiment as nb
 from buzzlens.operators.batches import assign_batches, keyword_in_force
 from buzzlens.operators.words import rank_words
 from buzzlens.plans.common import distinct_messages, matches, table
-from buzzlens.session import run_dir
+from buzzlens.session import materialize, run_dir
 from buzzlens.sources.sinks import replace_partitions, replace_table
 
 MODEL_COLUMNS = ["label", "feature", "log_theta", "log_prior", "log_unseen"]
@@ -193,8 +193,10 @@ def sentiment_backfill(spark: SparkSession, tables_dir: str, out_dir: str | None
     out_dir = out_dir or run_dir(spark, "sentiment_backfill")
     classes, features, labels = nb.fit_model(table(spark, tables_dir, "labelled_texts"))
     matched = assign_batches(matches(spark, tables_dir, ["message_id", "ts"]), "ts")
-    tallies = keyword_tallies(keyword_records(matched), classes, features, labels,
-                              ["keyword", "batch_id", "batch_ts"])
+    # Term counts, document frequencies and batch sizes all start from the
+    # records; writing them once keeps the scan, match and shuffle single.
+    records = materialize(keyword_records(matched), f"{out_dir}/_records")
+    tallies = keyword_tallies(records, classes, features, labels, ["keyword", "batch_id", "batch_ts"])
     write_tallies(tallies.select(*TALLY_COLUMNS), f"{out_dir}/sentiment")
     return spark.read.parquet(f"{out_dir}/sentiment").select(*TALLY_COLUMNS)
 
