@@ -56,25 +56,54 @@ def _keys(group_cols: list[str]) -> list[str]:
     return list(group_cols) if group_cols else []
 
 
+# A feature id no term hashes to.  Every record gets one term with it, so a
+# group's record count is this feature's document frequency, and its weight,
+# tf * ln((m + 1) / (m + 1)), is 0: it never changes a score.
+RECORD_MARKER = -1
+
+
 def term_frequencies(records: DataFrame, group_cols: list[str], id_col: str,
                      tokenizer: str = "mention", num_features: int = NUM_FEATURES,
-                     extra_cols: list[str] | None = None) -> DataFrame:
+                     extra_cols: list[str] | None = None, mark_records: bool = False) -> DataFrame:
     """(group, id, copies, feature, tf): term counts per record and feature.
 
     Colliding terms add up.  ``records`` holds the group columns, ``id_col``,
-    ``copies`` and ``text``.
+    ``copies`` and ``text``.  ``mark_records`` adds one RECORD_MARKER term
+    per record, which ``weigh_terms`` needs.
     """
     keep = _keys(group_cols) + [id_col, "copies"] + (extra_cols or [])
-    terms = records.select(*keep, F.explode(term_array(F.col("text"), tokenizer)).alias("_term"))
-    return (terms.withColumn("feature", feature_of(F.col("_term"), num_features))
+    features = F.transform(term_array(F.col("text"), tokenizer), lambda t: feature_of(t, num_features))
+    if mark_records:
+        features = F.concat(features, F.array(F.lit(RECORD_MARKER).cast("long")))
+    return (records.select(*keep, F.explode(features).alias("feature"))
             .groupBy(*keep, "feature").agg(F.count("*").alias("tf")))
 
 
-def batch_tfidf(tf: DataFrame, records: DataFrame, group_cols: list[str]) -> DataFrame:
+def weigh_terms(tf: DataFrame, group_cols: list[str]) -> DataFrame:
     """Add ``weight`` = tf * ln((m + 1) / (df + 1)), refitted per group.
 
-    m counts the group's records and df those having the feature, copies
-    included.  A feature found in every record of its group weighs 0.
+    ``tf`` comes from ``term_frequencies(..., mark_records=True)``.  df counts
+    the group's records having the feature and m all of its records (the
+    marker's df), copies included; a feature found in every record of its
+    group weighs 0.  Document frequencies, group sizes and weights all derive
+    from the one term-count table, so the records are read and shuffled
+    once.  Marker rows stay in the result with weight 0.
+    """
+    keys = _keys(group_cols)
+    df = tf.groupBy(*keys, "feature").agg(
+        F.sum(F.when(F.col("tf") > 0, F.col("copies"))).alias("_df"))
+    m = df.groupBy(*keys).agg(
+        F.max(F.when(F.col("feature") == RECORD_MARKER, F.col("_df"))).alias("_m"))
+    weight = F.col("tf") * F.log((F.col("_m") + 1) / (F.col("_df") + 1))
+    return tf.join(df, keys + ["feature"]).join(m, keys).withColumn("weight", weight).drop("_m", "_df")
+
+
+def batch_tfidf(tf: DataFrame, records: DataFrame, group_cols: list[str]) -> DataFrame:
+    """Add ``weight`` = tf * ln((m + 1) / (df + 1)) over unmarked term counts.
+
+    m counts the records and df those having the feature, copies included.
+    With group columns this is ``weigh_terms`` over marked counts; without,
+    the whole input is one batch and m is one number.
     """
     keys = _keys(group_cols)
     df = tf.groupBy(*keys, "feature").agg(F.sum("copies").alias("_df"))
@@ -222,6 +251,6 @@ def score_records(records: DataFrame, group_cols: list[str], id_col: str,
                   classes: DataFrame, features: DataFrame, labels: list[float],
                   tokenizer: str = "mention", num_features: int = NUM_FEATURES) -> DataFrame:
     """Score records whose IDF is refitted within each group."""
-    tf = term_frequencies(records, group_cols, id_col, tokenizer, num_features)
-    weighted = batch_tfidf(tf, records, group_cols)
+    tf = term_frequencies(records, group_cols, id_col, tokenizer, num_features, mark_records=True)
+    weighted = weigh_terms(tf, group_cols)
     return predict(weighted, classes, features, labels, group_cols, id_col, num_features=num_features)

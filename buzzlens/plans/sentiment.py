@@ -56,8 +56,9 @@ def _arrival_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def batch_tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Term weights of each message with IDF refitted per arrival minute."""
     records = _arrival_records(spark, tables_dir)
-    tf = nb.term_frequencies(records, ["batch_id"], "message_id", "mention")
-    return nb.batch_tfidf(tf, records, ["batch_id"]).select("batch_id", "message_id", "feature", "tf", "weight")
+    tf = nb.term_frequencies(records, ["batch_id"], "message_id", "mention", mark_records=True)
+    return (nb.weigh_terms(tf, ["batch_id"]).where(F.col("feature") != nb.RECORD_MARKER)
+            .select("batch_id", "message_id", "feature", "tf", "weight"))
 
 
 # ------------------------------------------------------------------- fitting
@@ -124,8 +125,8 @@ def cross_validate(records: DataFrame, folds: list[int], tokenizer: str = "menti
     classes, features = nb.fit_naive_bayes(weighted, train, labels, model_keys=["model"],
                                            n_models=len(folds))
     test = records.withColumn("model", F.col("fold"))
-    test_tf = nb.term_frequencies(test, ["model"], "text_id", tokenizer)
-    test_weighted = nb.batch_tfidf(test_tf, test, ["model"])
+    test_tf = nb.term_frequencies(test, ["model"], "text_id", tokenizer, mark_records=True)
+    test_weighted = nb.weigh_terms(test_tf, ["model"])
     scored = nb.predict(test_weighted, classes, features, labels, ["model"], "text_id",
                         model_keys=["model"], n_models=len(folds))
     return (scored.join(test.select("model", "text_id", "label"), ["model", "text_id"])
