@@ -98,25 +98,42 @@ def weigh_terms(tf: DataFrame, group_cols: list[str]) -> DataFrame:
     return tf.join(df, keys + ["feature"]).join(m, keys).withColumn("weight", weight).drop("_m", "_df")
 
 
-def batch_tfidf(tf: DataFrame, records: DataFrame, group_cols: list[str]) -> DataFrame:
+def batch_tfidf(tf: DataFrame, records: DataFrame, group_cols: list[str],
+                size: int | None = None) -> DataFrame:
     """Add ``weight`` = tf * ln((m + 1) / (df + 1)) over unmarked term counts.
 
     m counts the records and df those having the feature, copies included.
     With group columns this is ``weigh_terms`` over marked counts; without,
-    the whole input is one batch and m is one number.
+    the whole input is one batch of m = ``size`` records (counted when not
+    given).  df reads the same term-count table the weights come from, so
+    the two share one computation.
     """
     keys = _keys(group_cols)
-    df = tf.groupBy(*keys, "feature").agg(F.sum("copies").alias("_df"))
+    df = tf.groupBy(*keys, "feature").agg(F.sum(F.when(F.col("tf") > 0, F.col("copies"))).alias("_df"))
     joined = tf.join(df, keys + ["feature"])
     if keys:
         m = records.groupBy(*keys).agg(F.sum("copies").alias("_m"))
         joined = joined.join(m, keys)
     else:
-        joined = joined.withColumn("_m", records.agg(F.sum("copies")).scalar())
+        m = size if size is not None else records.agg(F.sum("copies")).scalar()
+        joined = joined.withColumn("_m", F.lit(m))
     weight = F.col("tf") * F.log((F.col("_m") + 1) / (F.col("_df") + 1))
     return joined.withColumn("weight", weight).drop("_m", "_df")
 
 
+def class_counts(records: DataFrame) -> list[tuple[float, int]]:
+    """(label, records) per class in ascending label order, copies counted.
+
+    One aggregate whose result is bounded by the class count (checked), so
+    the labels, N, C and the training batch size all come from one job.
+    """
+    rows = (records.groupBy("label").agg(F.sum("copies").alias("n"))
+            .limit(_MAX_CLASSES + 1).collect())
+    if len(rows) > _MAX_CLASSES:
+        raise ValueError(f"more than {_MAX_CLASSES} classes")
+    return sorted((float(r["label"]), int(r["n"])) for r in rows)
+
+
 def class_labels(labels: DataFrame) -> list[float]:
     """The distinct class labels (a bounded, small set) in ascending order."""
     rows = labels.select("label").distinct().limit(_MAX_CLASSES + 1).collect()
@@ -129,7 +146,8 @@ def fit_naive_bayes(weighted: DataFrame, records: DataFrame, labels: list[float]
                     model_keys: list[str] | None = None,
                     num_features: int = NUM_FEATURES,
                     smoothing: float = SMOOTHING, n_models: int = 1,
-                    stage_path: str | None = None) -> tuple[DataFrame, DataFrame]:
+                    stage_path: str | None = None,
+                    counts: list[tuple[float, int]] | None = None) -> tuple[DataFrame, DataFrame]:
     """Fit multinomial Naive Bayes on TF-IDF weights.
 
     ``weighted`` holds model keys, label, feature, weight and copies;
@@ -142,22 +160,29 @@ def fit_naive_bayes(weighted: DataFrame, records: DataFrame, labels: list[float]
     ``n_models`` of them.  With ``stage_path`` the per-class feature weight
     sums (at most classes x 2^20 rows per model) are written there once, so
     saving both model tables does not recompute the TF-IDF of the texts.
+    A single model takes its class sizes from ``counts`` (``class_counts``)
+    when given, instead of aggregating the records again.
     """
     keys = _keys(model_keys)
     lam = F.lit(float(smoothing))
     v = F.lit(float(num_features))
-    counts = records.groupBy(*keys, "label").agg(F.sum("copies").alias("n_c"))
+    if counts is not None and not keys:
+        class_sizes = records.sparkSession.createDataFrame(counts, "label double, n_c bigint")
+    else:
+        class_sizes = records.groupBy(*keys, "label").agg(F.sum("copies").alias("n_c"))
     w_cf = (weighted.groupBy(*keys, "label", "feature")
             .agg(F.sum(F.col("weight") * F.col("copies")).alias("w_cf")))
     if stage_path:
         w_cf = materialize(w_cf, stage_path)
     totals = w_cf.groupBy(*keys, "label").agg(F.sum("w_cf").alias("W_c"))
     if keys:
-        per_model = counts.groupBy(*keys).agg(F.sum("n_c").alias("N"), F.count("*").alias("C"))
-        classes = counts.join(per_model, keys)
+        per_model = class_sizes.groupBy(*keys).agg(F.sum("n_c").alias("N"), F.count("*").alias("C"))
+        classes = class_sizes.join(per_model, keys)
     else:
-        classes = (counts.withColumn("N", counts.agg(F.sum("n_c")).scalar())
-                   .withColumn("C", counts.agg(F.count("*")).scalar()))
+        sizes = counts if counts is not None else [
+            (r["label"], r["n_c"]) for r in class_sizes.limit(_MAX_CLASSES + 1).collect()]
+        classes = (class_sizes.withColumn("N", F.lit(sum(n for _, n in sizes)))
+                   .withColumn("C", F.lit(len(sizes))))
     classes = (classes.join(totals, keys + ["label"], "left")
                .withColumn("W_c", F.coalesce("W_c", F.lit(0.0)))
                .select(*keys, "label",
@@ -166,7 +191,9 @@ def fit_naive_bayes(weighted: DataFrame, records: DataFrame, labels: list[float]
                        F.col("W_c")))
     # Every feature seen in training gets a row for every class of its model.
     label_array = F.array(*[F.lit(float(x)) for x in labels])
-    seen = (w_cf.groupBy(*keys, "feature").agg(F.count("*").alias("_n"))
+    # Counting w_cf (never null) keeps this branch on the same weight sums
+    # as the others, so they are computed once.
+    seen = (w_cf.groupBy(*keys, "feature").agg(F.count("w_cf").alias("_n"))
             .select(*keys, "feature", F.explode(label_array).alias("label")))
     dense = seen.join(w_cf, keys + ["label", "feature"], "left")
     # At most n_models x classes rows, a bound known without computing it.
@@ -239,11 +266,12 @@ def fit_model(labelled: DataFrame, tokenizer: str = "mention", num_features: int
     labels).
     """
     records = training_records(labelled)
-    labels = class_labels(records)
+    counts = class_counts(records)
+    labels = [label for label, _ in counts]
     tf = term_frequencies(records, [], "text_id", tokenizer, num_features, extra_cols=["label"])
-    weighted = batch_tfidf(tf, records, [])
+    weighted = batch_tfidf(tf, records, [], size=sum(n for _, n in counts))
     classes, features = fit_naive_bayes(weighted, records, labels, num_features=num_features,
-                                        stage_path=stage_path)
+                                        stage_path=stage_path, counts=counts)
     return classes, features, labels
 
 
