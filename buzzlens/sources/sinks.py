@@ -14,7 +14,7 @@ re-run without leaving partial files behind.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buzzlens.session import shared_dir
@@ -46,10 +46,11 @@ def merge_into(spark: SparkSession, incoming: DataFrame, path: str, key_cols: li
                prefer: list | None = None, buckets: int = MERGE_BUCKETS) -> None:
     """Upsert ``incoming`` into the table at ``path`` by ``key_cols``.
 
-    Among rows sharing a key (old and new), the first in ``prefer`` order is
-    kept; by default a new row replaces the stored one.  The merged buckets
-    are checkpointed to the shared folder before they overwrite the table,
-    which cuts the read of the old files out of the plan.
+    Among rows sharing a key (old and new), the first in ``prefer`` order
+    (ascending columns) is kept; by default a new row replaces the stored
+    one.  The merged buckets are checkpointed to the shared folder before
+    they overwrite the table, which cuts the read of the old files out of
+    the plan.
     """
     data_cols = incoming.columns
     new = (incoming.withColumn("_bucket", F.pmod(F.xxhash64(*key_cols), F.lit(buckets)))
@@ -62,10 +63,14 @@ def merge_into(spark: SparkSession, incoming: DataFrame, path: str, key_cols: li
         old = (existing.join(F.broadcast(touched), "_bucket", "left_semi")
                .select(*data_cols, "_bucket").withColumn("_src", F.lit(1)))
         combined = new.unionByName(old)
-    order = list(prefer or []) + [F.col("_src")]
-    keep = Window.partitionBy(*key_cols).orderBy(*order)
-    merged = (combined.withColumn("_rn", F.row_number().over(keep))
-              .where(F.col("_rn") == 1).drop("_rn", "_src"))
+    # The first row per key in (prefer..., new before old) order, as one
+    # aggregate: it combines map-side, so a key repeated by a third of all
+    # rows still reaches the shuffle as one row per task.
+    order = [c.alias(f"_p{i}") for i, c in enumerate(prefer or [])] + [F.col("_src")]
+    values = [c for c in data_cols + ["_bucket"] if c not in key_cols]
+    first = F.min_by(F.struct(*[F.col(c) for c in values]), F.struct(*order)).alias("_first")
+    merged = (combined.groupBy(*key_cols).agg(first)
+              .select(*key_cols, *[F.col(f"_first.{c}").alias(c) for c in values]))
     if existing is not None:
         shared_dir(spark)
         merged = merged.checkpoint(eager=True)

@@ -40,3 +40,24 @@ def test_export_round_trips_legacy_text(spark, data_dir, scratch):
     plain = [p for p in posts if p["post_id"] in exported and "\\" not in p["related_keywords"]
              and p["related_keywords"].startswith("{") and ", " in p["related_keywords"]]
     assert plain and all(exported[p["post_id"]] == p["related_keywords"] for p in plain)
+
+
+def test_merge_into_keeps_first_preferred_row_per_key(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from buzzlens.sources.sinks import merge_into
+
+    path = f"{scratch}/table"
+    first = spark.createDataFrame([("k", 5, "a"), ("k", 3, "b"), ("k", 9, "c"), ("j", 2, "d")],
+                                  "key string, post_id int, v string")
+    merge_into(spark, first, path, ["key"], prefer=[F.col("post_id")])
+    second = spark.createDataFrame([("k", 7, "e"), ("k", 1, "f"), ("m", 4, "g")],
+                                   "key string, post_id int, v string")
+    merge_into(spark, second, path, ["key"], prefer=[F.col("post_id")])
+    got = sorted(tuple(r) for r in spark.read.parquet(path).select("key", "post_id", "v").collect())
+    assert got == [("j", 2, "d"), ("k", 1, "f"), ("m", 4, "g")]
+    # Without a preference the new row replaces the stored one.
+    merge_into(spark, spark.createDataFrame([("j", 8, "h")], "key string, post_id int, v string"),
+               path, ["key"])
+    got = sorted(tuple(r) for r in spark.read.parquet(path).select("key", "post_id", "v").collect())
+    assert got == [("j", 8, "h"), ("k", 1, "f"), ("m", 4, "g")]
