@@ -94,12 +94,15 @@ def weigh_terms(tf: DataFrame, group_cols: list[str]) -> DataFrame:
         F.sum(F.when(F.col("tf") > 0, F.col("copies"))).alias("_df"))
     m = df.groupBy(*keys).agg(
         F.max(F.when(F.col("feature") == RECORD_MARKER, F.col("_df"))).alias("_m"))
+    # m joins the (group, feature) table, not the term rows, so no join puts
+    # all the term rows of one large group into one task.
+    df_m = df.join(m, keys)
     weight = F.col("tf") * F.log((F.col("_m") + 1) / (F.col("_df") + 1))
-    return tf.join(df, keys + ["feature"]).join(m, keys).withColumn("weight", weight).drop("_m", "_df")
+    return tf.join(df_m, keys + ["feature"]).withColumn("weight", weight).drop("_m", "_df")
 
 
 def batch_tfidf(tf: DataFrame, records: DataFrame, group_cols: list[str],
-                size: int | None = None) -> DataFrame:
+                size: int | None = None, num_features: int = NUM_FEATURES) -> DataFrame:
     """Add ``weight`` = tf * ln((m + 1) / (df + 1)) over unmarked term counts.
 
     m counts the records and df those having the feature, copies included.
@@ -110,13 +113,17 @@ def batch_tfidf(tf: DataFrame, records: DataFrame, group_cols: list[str],
     """
     keys = _keys(group_cols)
     df = tf.groupBy(*keys, "feature").agg(F.sum(F.when(F.col("tf") > 0, F.col("copies"))).alias("_df"))
-    joined = tf.join(df, keys + ["feature"])
     if keys:
+        # m joins the (group, feature) table, not the term rows (a handful of
+        # groups, such as folds, would otherwise put all rows in a few tasks).
         m = records.groupBy(*keys).agg(F.sum("copies").alias("_m"))
-        joined = joined.join(m, keys)
+        joined = tf.join(df.join(m, keys), keys + ["feature"])
     else:
+        # One batch: df has at most one row per feature, a known bound, so
+        # a feature found in most rows does not gather them in one task.
         m = size if size is not None else records.agg(F.sum("copies")).scalar()
-        joined = joined.withColumn("_m", F.lit(m))
+        joined = (tf.join(broadcast_within(df, num_features, NUM_FEATURES), "feature")
+                  .withColumn("_m", F.lit(m)))
     weight = F.col("tf") * F.log((F.col("_m") + 1) / (F.col("_df") + 1))
     return joined.withColumn("weight", weight).drop("_m", "_df")
 
@@ -269,7 +276,7 @@ def fit_model(labelled: DataFrame, tokenizer: str = "mention", num_features: int
     counts = class_counts(records)
     labels = [label for label, _ in counts]
     tf = term_frequencies(records, [], "text_id", tokenizer, num_features, extra_cols=["label"])
-    weighted = batch_tfidf(tf, records, [], size=sum(n for _, n in counts))
+    weighted = batch_tfidf(tf, records, [], size=sum(n for _, n in counts), num_features=num_features)
     classes, features = fit_naive_bayes(weighted, records, labels, num_features=num_features,
                                         stage_path=stage_path, counts=counts)
     return classes, features, labels
