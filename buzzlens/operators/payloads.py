@@ -42,22 +42,36 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
     return doc.withColumn("reason", reason)
 
 
-def decode_messages(classified: DataFrame) -> DataFrame:
-    """Typed message rows of accepted payloads.
+def _message_fields() -> list[tuple[str, F.Column]]:
+    """The typed message fields of an accepted payload's document.
 
-    message_id is the document's integer id (else null); ts is created_at read
-    as a UTC instant (else null); text keeps every character, escapes resolved.
+    message_id is the document's integer id (else null); ts is created_at
+    read as a UTC instant (else null); text keeps every character, escapes
+    resolved.
     """
     created = F.expr("try_variant_get(_doc, '$.created_at', 'string')")
     id_is_int = F.expr("schema_of_variant(variant_get(_doc, '$.id', 'variant'))").isin(
         "BIGINT", "INT", "SMALLINT", "TINYINT")
+    return [("message_id", F.when(id_is_int, F.expr("try_variant_get(_doc, '$.id', 'bigint')"))),
+            ("ts", F.try_to_timestamp(created, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"))),
+            ("lang", F.expr("try_variant_get(_doc, '$.lang', 'string')")),
+            ("user_name", F.expr("variant_get(_doc, '$.user.name', 'string')")),
+            ("text", F.expr("variant_get(_doc, '$.text', 'string')"))]
+
+
+def decode_messages(classified: DataFrame) -> DataFrame:
+    """Typed message rows of accepted payloads."""
     return (classified.where(F.col("reason").isNull())
-            .select("payload_id", "received_at",
-                    F.when(id_is_int, F.expr("try_variant_get(_doc, '$.id', 'bigint')")).alias("message_id"),
-                    F.try_to_timestamp(created, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")).alias("ts"),
-                    F.expr("try_variant_get(_doc, '$.lang', 'string')").alias("lang"),
-                    F.expr("variant_get(_doc, '$.user.name', 'string')").alias("user_name"),
-                    F.expr("variant_get(_doc, '$.text', 'string')").alias("text")))
+            .select("payload_id", "received_at", *[c.alias(n) for n, c in _message_fields()]))
+
+
+def decoded_payloads(classified: DataFrame) -> DataFrame:
+    """Every payload once, from one parse: accepted rows carry their typed
+    message fields, rejected rows their raw value and reason."""
+    accepted = F.col("reason").isNull()
+    fields = [F.when(accepted, c).alias(n) for n, c in _message_fields()]
+    return classified.select("payload_id", "received_at", "reason",
+                             F.when(~accepted, F.col("value")).alias("value"), *fields)
 
 
 def rejected_payloads(classified: DataFrame) -> DataFrame:

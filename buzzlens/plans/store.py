@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buzzlens.operators.payloads import (classify_payloads, decode_messages,
-                                         rejected_payloads, rejection_counts)
+from buzzlens.operators.payloads import (classify_payloads, decoded_payloads,
+                                         rejection_counts)
 from buzzlens.operators.posts import (check_cloud_posts, check_keyword_posts,
                                       check_tally_posts, decode_failures,
                                       decoded_snapshots, decoded_words,
                                       export_dict_text, typed_tallies, valid_tallies)
 from buzzlens.plans.common import table
-from buzzlens.session import run_dir
+from buzzlens.session import materialize, run_dir
 from buzzlens.sources.sinks import merge_into, replace_table
 
 DEFAULT_KEYWORD = "zentrix"
@@ -126,7 +126,11 @@ def ingest_payloads(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Decode raw payloads into the typed messages table and quarantine the
     rejected ones with a reason.  Both outputs are replaced on a rerun."""
     out_dir = out_dir or run_dir(spark, "ingest_payloads")
-    classified = classify_payloads(table(spark, tables_dir, "payloads"))
-    replace_table(rejected_payloads(classified), f"{out_dir}/quarantine")
-    replace_table(decode_messages(classified), f"{out_dir}/messages")
+    # Parse every document once; both tables are then written from the
+    # decoded rows without parsing again.
+    decoded = materialize(decoded_payloads(classify_payloads(table(spark, tables_dir, "payloads"))),
+                          f"{out_dir}/_decoded")
+    replace_table(decoded.where(F.col("reason").isNotNull())
+                  .select("payload_id", "received_at", "value", "reason"), f"{out_dir}/quarantine")
+    replace_table(decoded.where(F.col("reason").isNull()).select(*MESSAGE_COLUMNS), f"{out_dir}/messages")
     return spark.read.parquet(f"{out_dir}/messages").select(*MESSAGE_COLUMNS)

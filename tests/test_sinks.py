@@ -61,3 +61,19 @@ def test_merge_into_keeps_first_preferred_row_per_key(spark, scratch):
                path, ["key"])
     got = sorted(tuple(r) for r in spark.read.parquet(path).select("key", "post_id", "v").collect())
     assert got == [("j", 8, "h"), ("k", 1, "f"), ("m", 4, "g")]
+
+
+def test_ingest_splits_every_payload_once(spark, data_dir, scratch):
+    from buzzlens.plans import store
+
+    tables = f"{data_dir}/odd"
+    messages = store.ingest_payloads(spark, tables, scratch)
+    quarantine = spark.read.parquet(f"{scratch}/quarantine")
+    payloads = spark.read.parquet(f"{tables}/payloads.parquet")
+    ids = messages.select("payload_id").unionByName(quarantine.select("payload_id"))
+    assert ids.count() == ids.distinct().count() == payloads.count()
+    got = {r["reason"]: r["cnt"] for r in quarantine.groupBy("reason").count()
+           .withColumnRenamed("count", "cnt").collect()}
+    want = {r["reason"]: r["cnt"] for r in store.payload_rejections(spark, tables).collect()}
+    assert got == want
+    assert quarantine.where("value IS NULL").count() == payloads.where("value IS NULL").count()
