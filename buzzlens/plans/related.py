@@ -68,8 +68,10 @@ def write_snapshots(top: DataFrame, out_dir: str) -> None:
     """
     hour = (F.col("batch_id") / 60).cast("long")
     ranked = surviving_words(top).select(*SNAPSHOT_COLUMNS)
-    replace_partitions(ranked.withColumn("batch_hour", hour), f"{out_dir}/words", ["batch_hour"])
-    replace_partitions(pack_top_words(top).withColumn("batch_hour", hour), f"{out_dir}/snapshots", ["batch_hour"])
+    replace_partitions(ranked.withColumn("batch_hour", hour), f"{out_dir}/words", ["batch_hour"],
+                       one_file_each=True)
+    replace_partitions(pack_top_words(top).withColumn("batch_hour", hour), f"{out_dir}/snapshots",
+                       ["batch_hour"], one_file_each=True)
 
 
 def related_words_backfill(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -29,7 +29,17 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+def replace_partitions(df: DataFrame, path: str, partition_by: list[str],
+                       one_file_each: bool = False) -> None:
+    """Overwrite the partitions present in ``df``, leaving the others.
+
+    ``one_file_each`` first gathers each partition value's rows into one
+    task, so every partition gets one file instead of one per writing task;
+    use it for small per-partition results (an hour of per-minute results),
+    not for raw data.
+    """
+    if one_file_each:
+        df = df.repartition(*partition_by)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 

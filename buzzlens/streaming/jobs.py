@@ -224,7 +224,7 @@ def merge_minutes(fresh: DataFrame, path: str, touched: DataFrame, hours: list[i
         kept = (existing.where(F.col("batch_hour").isin(hours))
                 .join(touched, _MINUTE_KEYS, "left_anti").select(*fresh.columns))
         fresh = materialize(fresh.unionByName(kept), stage)
-    replace_partitions(fresh, path, ["batch_hour"])
+    replace_partitions(fresh, path, ["batch_hour"], one_file_each=True)
 
 
 def _staging_job(spark: SparkSession, source: str, out_dir: str, name: str, tables_dir: str,
