@@ -99,3 +99,21 @@ def test_model_refresh_equals_full_fit(spark, data_dir, scratch):
     got = model_table(classes, features, labels)
     _, want = duckdb_rows(tables, reference_sql.load("fit_sentiment_model"))
     assert not diff([tuple(r) for r in got.collect()], want)
+
+
+def test_live_jobs_chain_through_folders(spark, data_dir, scratch):
+    tables = f"{data_dir}/sf0.001"
+    out = f"{scratch}/live"
+    run_to_end(jobs.ingest_payloads_job(spark, f"{tables}/payloads.parquet", f"{out}/ingest"))
+    run_to_end(jobs.sentiment_job(spark, f"{out}/ingest/messages", tables, f"{out}/sentiment"))
+    got = spark.read.parquet(f"{out}/sentiment/sentiment").select(*jobs.TALLY_COLUMNS)
+    # The batch answer over the ingested messages, with the other tables as given.
+    staged = f"{scratch}/tables"
+    (spark.read.parquet(f"{out}/ingest/messages")
+     .select("message_id", "ts", "received_at", "lang", "user_name", "text")
+     .write.parquet(f"{staged}/messages.parquet"))
+    for name in ("watchlist", "labelled_texts", "stop_lists", "payloads", "tally_posts",
+                 "cloud_posts", "keyword_posts"):
+        read_table(spark, tables, name).write.parquet(f"{staged}/{name}.parquet")
+    _, want = duckdb_rows(staged, reference_sql.load("sentiment_stream"))
+    assert want and not diff([tuple(r) for r in got.collect()], want)
