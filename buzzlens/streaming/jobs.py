@@ -24,7 +24,7 @@ from buzzlens.operators.words import (blank_stop_words, pack_top_words, stop_wor
 from buzzlens.plans.sentiment import load_model, save_model
 from buzzlens.session import materialize, run_dir
 from buzzlens.sources.sinks import read_if_exists, replace_partitions, replace_table
-from buzzlens.sources.tables import read_table, read_table_stream, source_path
+from buzzlens.sources.tables import path_exists, read_table, read_table_stream, source_path
 from buzzlens.streaming.runner import run_to_end, start
 
 MESSAGE_COLUMNS = ["payload_id", "received_at", "message_id", "ts", "lang", "user_name", "text"]
@@ -32,11 +32,19 @@ TALLY_COLUMNS = ["keyword", "batch_id", "batch_ts", "pos_cnt", "neg_cnt"]
 SNAPSHOT_COLUMNS = ["keyword", "batch_id", "batch_ts", "word", "cnt", "rank"]
 
 
-def _epoch_writer(path: str, extra_partitions: list[str] | None = None):
-    """Write a micro-batch into its own epoch partition (replays overwrite it)."""
+def _epoch_writer(path: str):
+    """Write each micro-batch once, into its own ``_epoch=N`` partition.
+
+    A micro-batch replayed after a failure finds its partition complete
+    (the write's success marker is there) and writes nothing again, so a
+    downstream stream reading this folder never sees an epoch's rows twice.
+    A partition left without the marker by an interrupted write is
+    rewritten.
+    """
     def write(df: DataFrame, epoch_id: int) -> None:
-        replace_partitions(df.withColumn("_epoch", F.lit(epoch_id)), path,
-                           (extra_partitions or []) + ["_epoch"])
+        target = f"{path}/_epoch={epoch_id}"
+        if not path_exists(df.sparkSession, f"{target}/_SUCCESS"):
+            df.write.mode("overwrite").parquet(target)
     return write
 
 

@@ -3,8 +3,9 @@
 Each job reads its input with ``spark.readStream`` and an explicit schema and
 keeps its progress in a checkpoint folder.  ``foreachBatch`` writers in this
 package are idempotent per epoch: a micro-batch replayed after a failure
-overwrites exactly what its first attempt wrote, so a restart from the
-checkpoint neither loses nor duplicates rows.
+either finds its output complete and writes nothing, or replaces exactly the
+partitions it owns, so a restart from the checkpoint neither loses nor
+duplicates rows.
 """
 
 from __future__ import annotations

@@ -117,3 +117,21 @@ def test_live_jobs_chain_through_folders(spark, data_dir, scratch):
         read_table(spark, tables, name).write.parquet(f"{staged}/{name}.parquet")
     _, want = duckdb_rows(staged, reference_sql.load("sentiment_stream"))
     assert want and not diff([tuple(r) for r in got.collect()], want)
+
+
+def test_epoch_writer_writes_each_epoch_once(spark, scratch):
+    import os
+
+    path = f"{scratch}/out"
+    write = jobs._epoch_writer(path)
+    write(spark.createDataFrame([(1,)], "x int"), 0)
+    # A replay of epoch 0 with other rows changes nothing; epoch 1 is new.
+    write(spark.createDataFrame([(2,), (3,)], "x int"), 0)
+    write(spark.createDataFrame([(4,)], "x int"), 1)
+    got = sorted(tuple(r) for r in spark.read.parquet(path).select("_epoch", "x").collect())
+    assert got == [(0, 1), (1, 4)]
+    # An epoch whose write never completed (no success marker) is written again.
+    os.remove(f"{path}/_epoch=1/_SUCCESS")
+    write(spark.createDataFrame([(5,)], "x int"), 1)
+    got = sorted(tuple(r) for r in spark.read.parquet(path).select("_epoch", "x").collect())
+    assert got == [(0, 1), (1, 5)]
