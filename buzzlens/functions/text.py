@@ -65,11 +65,6 @@ def word_tokens(text: Column) -> Column:
     return F.split(text, WORD_BREAK, -1)
 
 
-def normalized_word_array(text: Column) -> Column:
-    """The normalised words of a text, as an array in text order."""
-    return F.transform(word_tokens(text), normalize_word)
-
-
 def line_pieces(text: Column) -> Column:
     """Split text into lines, keeping empty and trailing lines."""
     return F.split(text, LINE_BREAK, -1)

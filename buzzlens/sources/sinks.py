@@ -85,7 +85,3 @@ def merge_into(spark: SparkSession, incoming: DataFrame, path: str, key_cols: li
         shared_dir(spark)
         merged = merged.checkpoint(eager=True)
     replace_partitions(merged, path, ["_bucket"])
-
-
-def read_merged(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
