@@ -63,14 +63,17 @@ def distinct_matches(matches: DataFrame) -> DataFrame:
 def pair_overlap(matches: DataFrame) -> DataFrame:
     """Distinct messages mentioning both keywords of each keyword pair.
 
-    Self-joins the distinct (message_id, keyword) rows on message_id.  The work
-    per message grows with the square of the keywords it mentions (a handful),
-    not with the number of messages per keyword.
+    Each message's distinct keywords are collected (one shuffle by message;
+    copies of a message collapse map-side) and its pairs are generated from
+    the sorted set, so keyword_a < keyword_b.  A message yields at most
+    k(k-1)/2 pairs for the k tracked keywords it mentions, a bound set by the
+    watchlist, not by the data.
     """
-    pairs = distinct_matches(matches).select("message_id", "keyword")
-    a = pairs.select("message_id", F.col("keyword").alias("keyword_a"))
-    b = pairs.select("message_id", F.col("keyword").alias("keyword_b"))
-    return (a.join(b, "message_id")
-            .where(F.col("keyword_a") < F.col("keyword_b"))
-            .groupBy("keyword_a", "keyword_b")
+    kws = F.col("_kws")
+    per_message = matches.groupBy("message_id").agg(F.array_sort(F.collect_set("keyword")).alias("_kws"))
+    pairs = F.flatten(F.transform(kws, lambda a, i: F.transform(
+        F.slice(kws, i + 2, F.size(kws)),
+        lambda b: F.struct(a.alias("keyword_a"), b.alias("keyword_b")))))
+    return (per_message.select(F.explode(pairs).alias("p"))
+            .groupBy("p.keyword_a", "p.keyword_b")
             .agg(F.count("*").alias("message_cnt")))
