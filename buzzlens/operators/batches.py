@@ -77,8 +77,9 @@ def keyword_in_force(times: DataFrame, time_col: str, keyword_posts: DataFrame)
     The keyword of the latest accepted request posted at or before the time,
     ties going to the larger post_id; the fallback keyword before any request.
     Closed intervals are spread over the day buckets they cover and joined on
-    the time's day; the one open interval (the latest request) is a single
-    row.  Zero-length intervals (requests sharing a timestamp) never match.
+    the time's day; the one open interval (the latest request) is read once
+    and applied as a comparison.  Zero-length intervals (requests sharing a
+    timestamp) never match.
     """
     periods = keyword_periods(keyword_posts)
     closed = (periods.where(F.col("valid_to").isNotNull() & (F.col("valid_to") > F.col("valid_from")))
@@ -87,12 +88,15 @@ def keyword_in_force(times: DataFrame, time_col: str, keyword_posts: DataFrame)
                   epoch_bucket(F.col("valid_to") - F.expr("INTERVAL 1 MICROSECOND"), _DAY))))
               .select("_cday", F.col("keyword").alias("_closed_kw"),
                       F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to")))
-    open_period = periods.where(F.col("valid_to").isNull()).select(
-        F.col("keyword").alias("_open_kw"), F.col("valid_from").alias("_open_from"))
+    # Exactly one interval is open (the latest request's): fetch that one row.
+    latest = (periods.where(F.col("valid_to").isNull())
+              .select("keyword", F.unix_micros("valid_from").alias("from_us")).limit(1).collect())
     t = F.col(time_col)
+    open_kw = F.lit(None).cast("string")
+    if latest:
+        open_kw = F.when(F.unix_micros(t) >= F.lit(latest[0]["from_us"]), F.lit(latest[0]["keyword"]))
     tagged = (times.withColumn("_day", epoch_bucket(t, _DAY))
-              .join(closed, (F.col("_day") == F.col("_cday")) & (F.col("_from") <= t) & (t < F.col("_to")), "left")
-              .join(F.broadcast(open_period.limit(1)), F.col("_open_from") <= t, "left"))
+              .join(closed, (F.col("_day") == F.col("_cday")) & (F.col("_from") <= t) & (t < F.col("_to")), "left"))
     return (tagged
-            .withColumn("keyword", F.coalesce("_closed_kw", "_open_kw", F.lit(FALLBACK_KEYWORD)))
-            .drop("_day", "_cday", "_closed_kw", "_from", "_to", "_open_kw", "_open_from"))
+            .withColumn("keyword", F.coalesce("_closed_kw", open_kw, F.lit(FALLBACK_KEYWORD)))
+            .drop("_day", "_cday", "_closed_kw", "_from", "_to"))
