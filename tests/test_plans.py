@@ -7,8 +7,8 @@ import pytest
 from queries import job
 
 BATCH_JOBS = [
-    "keyword_matches", "keyword_pair_overlap", "batch_volume", "minute_batches",
-    "late_arrivals_by_keyword", "approx_minute_volume_quantiles", "arrival_lag_percentiles",
+    "keyword_matches", "keyword_substring_matches", "keyword_pair_overlap", "batch_volume",
+    "minute_batches", "late_arrivals_by_keyword", "approx_minute_volume_quantiles", "arrival_lag_percentiles",
     "message_lines", "normalized_words", "mention_terms", "batch_word_counts",
     "related_words_direct", "approx_top_related_words", "approx_distinct_related_words",
     "hashed_term_counts", "batch_tfidf", "score_messages", "score_messages_words",
@@ -29,10 +29,10 @@ def _plan(df, capsys) -> str:
 
 
 @pytest.mark.parametrize("name", BATCH_JOBS)
-def test_plan_has_no_python_and_no_cartesian_product(spark, data_dir, capsys, name):
+def test_plan_has_no_python_and_no_pairing_of_all_rows(spark, data_dir, capsys, name):
     plan = _plan(job(name)(spark, f"{data_dir}/sf0.001"), capsys)
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas",
-                 "MapInPandas", "CartesianProduct"):
+                 "MapInPandas", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in plan, (name, node)
 
 
