@@ -8,7 +8,8 @@ from queries import job
 
 BATCH_JOBS = [
     "keyword_matches", "keyword_substring_matches", "keyword_pair_overlap", "batch_volume",
-    "minute_batches", "late_arrivals_by_keyword", "approx_minute_volume_quantiles", "arrival_lag_percentiles",
+    "minute_batches", "late_arrivals_by_keyword", "approx_minute_volume_quantiles",
+    "arrival_lag_percentiles",
     "message_lines", "normalized_words", "mention_terms", "batch_word_counts",
     "related_words_direct", "approx_top_related_words", "approx_distinct_related_words",
     "hashed_term_counts", "batch_tfidf", "score_messages", "score_messages_words",
