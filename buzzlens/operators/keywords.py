@@ -54,10 +54,11 @@ def match_substrings(messages: DataFrame, keywords: DataFrame) -> DataFrame:
 def distinct_matches(matches: DataFrame) -> DataFrame:
     """Collapse redeliveries: one row per (message_id, keyword).
 
-    Copies of a message are identical rows, so any copy's columns serve.  Only
-    matched rows are shuffled, keyed by message id.
+    Copies of a message are identical rows, so grouping on all the columns
+    gives one row per pair, as a keys-only hash aggregate that combines
+    copies map-side.  Only matched rows are shuffled.
     """
-    return matches.dropDuplicates(["message_id", "keyword"])
+    return matches.distinct()
 
 
 def pair_overlap(matches: DataFrame) -> DataFrame:

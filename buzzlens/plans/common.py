@@ -31,8 +31,13 @@ def matches(spark: SparkSession, tables_dir: str, columns: list[str] | None = No
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per message id; copies of a message are identical rows."""
-    return messages.dropDuplicates(["message_id"])
+    """One row per message id.
+
+    Copies of a message are identical rows, so grouping on all the columns
+    gives one row per id; as a keys-only hash aggregate it combines copies
+    map-side and needs no sort (keeping a first value per id would).
+    """
+    return messages.distinct()
 
 
 def en_stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -172,8 +172,8 @@ def top_sentiment_terms(spark: SparkSession, tables_dir: str, k: int = 20) -> Da
 
 def keyword_records(matched: DataFrame) -> DataFrame:
     """Matched rows as records per (keyword, batch, message), copies counted."""
-    return (matched.groupBy("keyword", "batch_id", "batch_ts", "message_id")
-            .agg(F.first("text").alias("text"), F.count("*").alias("copies")))
+    return (matched.groupBy("keyword", "batch_id", "batch_ts", "message_id", "text")
+            .agg(F.count("*").alias("copies")))
 
 
 def keyword_tallies(records: DataFrame, classes: DataFrame, features: DataFrame, labels: list[float],
@@ -209,8 +209,8 @@ def active_keyword_sentiment(spark: SparkSession, tables_dir: str, out_dir: str
     classes, features, labels = nb.fit_model(table(spark, tables_dir, "labelled_texts"))
     msgs = table(spark, tables_dir, "messages").select("message_id", "received_at", "text")
     batched = assign_batches(msgs.where(F.col("text").isNotNull()), "received_at")
-    records = (batched.groupBy("batch_id", "batch_ts", "message_id")
-               .agg(F.first("text").alias("text"), F.count("*").alias("copies")))
+    records = (batched.groupBy("batch_id", "batch_ts", "message_id", "text")
+               .agg(F.count("*").alias("copies")))
     tallies = keyword_tallies(records, classes, features, labels, ["batch_id", "batch_ts"])
     closes = tallies.withColumn("_close", F.col("batch_ts") + F.expr("INTERVAL 60 SECONDS"))
     tagged = keyword_in_force(closes, "_close", table(spark, tables_dir, "keyword_posts"))

@@ -331,8 +331,8 @@ def sentiment_job(spark: SparkSession, source: str, tables_dir: str, out_dir: st
     model = saved_model(spark, tables_dir, f"{out_dir}/model")
 
     def recompute(rows: DataFrame, touched: DataFrame, hours: list[int]) -> None:
-        records = (rows.groupBy("keyword", "batch_id", "batch_ts", "message_id")
-                   .agg(F.first("text").alias("text"), F.count("*").alias("copies")))
+        records = (rows.groupBy("keyword", "batch_id", "batch_ts", "message_id", "text")
+                   .agg(F.count("*").alias("copies")))
         tallies = tally_records(records, model).withColumn("batch_hour", _batch_hour())
         merge_minutes(tallies, f"{out_dir}/sentiment", touched, hours, f"{out_dir}/_merge/sentiment")
 
