@@ -246,8 +246,12 @@ def predict(weighted: DataFrame, classes: DataFrame, features: DataFrame, labels
               .withColumn("_term", F.col("weight") * F.coalesce("log_theta", "log_unseen")))
     sums = scored.groupBy(*rec, "label", "log_prior").agg(F.sum("_term").alias("_s"))
     ranked = sums.withColumn("_score", F.round(F.col("log_prior") + F.col("_s"), SCORE_DECIMALS))
-    best = ranked.groupBy(*rec).agg(F.max(F.struct(F.col("_score"), (-F.col("label")).alias("neg"))).alias("_best"))
-    return best.select(*rec, (-F.col("_best.neg")).alias("prediction"))
+    # Per record: the best score and every (label, score), one per class, in
+    # one hash aggregate; the lowest label holding the best score wins.
+    best = ranked.groupBy(*rec).agg(F.max("_score").alias("_best"),
+                                    F.collect_list(F.struct("label", "_score")).alias("_all"))
+    winners = F.filter("_all", lambda c: c["_score"] == F.col("_best"))
+    return best.select(*rec, F.array_min(F.transform(winners, lambda c: c["label"])).alias("prediction"))
 
 
 def tally(scored: DataFrame, group_cols: list[str]) -> DataFrame:
