@@ -1,7 +1,7 @@
 """Licences of files, from their notices and from the licence files of the folders above.
 
 Every line of a file is held against short licence notices by TF-IDF cosine.  Document frequencies
-count the lines of all files; a word of no notice counts as rare, so it only lowers a cosine.
+count the lines of all files; a word of no notice counts as one never seen.
 A file without a notice of its own takes the licence of the nearest folder above it
 whose licence file has one.
 
@@ -12,8 +12,10 @@ keep their own notice and inherit nothing.
 from __future__ import annotations
 
 import math
+from collections import Counter
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buzzlens.session import materialize, run_dir
@@ -49,50 +51,77 @@ def notices(files: DataFrame, path: str, text: str, known: list[tuple[str, str]]
             least_cosine: float) -> DataFrame:
     """``path``, ``license`` and ``cosine`` of the best notice in each file that has one."""
     spark, folder = files.sparkSession, run_dir(files.sparkSession, "licenses")
-    listed = F.array(*(F.struct(F.lit(i).alias("notice"), F.lit(name).alias("license"),
-                                F.lit(notice).alias("text"))
-                       for i, (name, notice) in enumerate(known)))
-    terms = (spark.range(1).select(F.inline(listed)).select("notice", "license", F.explode(
-        _words(F.col("text"))).alias("term"))
-             .groupBy("notice", "license", "term").agg(F.count("*").alias("tf")))
-    vocabulary = sorted(r.term for r in terms.select("term").distinct().collect())
+    listed = spark.range(1).select(F.posexplode(F.array(*(F.lit(n) for _, n in known)))
+                                   .alias("notice", "text"))
+    terms = {r.notice: Counter(r.words)
+             for r in listed.select("notice", _words(F.col("text")).alias("words")).collect()}
+    vocabulary = sorted(set().union(*terms.values()))
     lines = files.select(F.col(path).alias("path"),
                          F.posexplode(F.split(text, "\n")).alias("line", "text")).select(
         "path", "line", _once(_words(F.col("text"))).alias("words"))
-    lines = lines.select("path", "line", F.size("words").alias("n"), _once(F.filter(
-        "words", lambda w: w.isin(vocabulary))).alias("words"))
 
-    counts = lines.select("n", F.explode_outer(F.array_distinct("words")).alias("term"))
+    found = F.array_distinct(F.filter("words", lambda w: w.isin(vocabulary)))
+    # the null beside each line's words counts the lines
+    counts = lines.select(F.explode(F.array_append(found, F.lit(None))).alias("term"))
     df = {r.term: r.n for r in counts.groupBy("term").agg(F.count("*").alias("n")).collect()}
-    total = files.agg(F.sum(F.size(F.split(F.coalesce(text, F.lit("")), "\n")))).first()[0] or 0
-    idf = {t: math.log((1 + total) / (1 + df.get(t, 0))) + 1 for t in vocabulary}
-    rare = math.log(1 + total) + 1
-
-    weights = F.create_map(*(F.lit(x) for t in vocabulary for x in (t, idf[t])))
-    terms = terms.withColumn("weight", F.col("tf") * F.element_at(weights, F.col("term")))
-    length = terms.groupBy("notice").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("notice_length"))
-    terms = F.broadcast(terms.join(length, "notice").select(
-        "notice", "license", "term", (F.col("weight") / F.col("notice_length")).alias("share")))
-
-    # a line's unknown words alone may make it too long to reach the least cosine
-    most = F.aggregate("words", F.lit(0.0), lambda s, w: s + F.element_at(weights, w))
-    other = (F.col("n") - F.size("words")) * rare ** 2
-    near = lines.where(F.size("words") > 0).where(
-        most ** 2 * (1 - least_cosine ** 2) >= other * least_cosine ** 2)
-    found = (near.select("path", "line", other.alias("other"), F.explode("words").alias("term"))
-             .groupBy("path", "line", "other", "term").agg(F.count("*").alias("tf"))
-             .withColumn("weight", F.col("tf") * F.element_at(weights, F.col("term"))))
-    lengths = found.groupBy("path", "line").agg(
-        F.sqrt(F.sum(F.col("weight") ** 2) + F.first("other")).alias("length"))
-    best = (found.join(terms, "term").groupBy("path", "line", "notice", "license")
-            .agg(F.sum(F.col("weight") * F.col("share")).alias("dot")).join(lengths, ["path", "line"])
-            .withColumn("cosine", F.col("dot") / F.col("length"))
+    rare = math.log(1 + df.get(None, 0)) + 1
+    idf = {t: rare - math.log(1 + df.get(t, 0)) for t in vocabulary}
+
+    shares = {}
+    for notice, words in terms.items():
+        length = math.hypot(*(n * idf[t] for t, n in words.items()))
+        shares[notice] = {t: n * idf[t] / length for t, n in words.items()}
+    near = lines.where(F.exists("words", lambda w: w.isin(
+        _needed(shares.values(), least_cosine))))
+    weights = _table(spark, [(t, x) for t, x in idf.items()], "term", "idf")
+    shares = _table(spark, [(t, i, known[i][0], x) for i, ts in shares.items()
+                            for t, x in ts.items()], "term", "notice", "license", "share")
+    weighed = materialize(
+        near.select("path", "line", F.explode("words").alias("term"))
+        .groupBy("path", "line", "term").agg(F.count("*").alias("tf"))
+        .join(F.broadcast(weights), "term", "left").select(
+            "path", "line", "term", (F.col("tf") * F.coalesce("idf", F.lit(rare))).alias("weight")),
+        f"{folder}/lines")
+    lengths = weighed.groupBy("path", "line").agg(F.sqrt(F.sum(F.col("weight") ** 2))
+                                                  .alias("length"))
+    best = (weighed.join(F.broadcast(shares), "term").groupBy("path", "line", "notice", "license")
+            .agg(F.sum(F.col("weight") * F.col("share")).alias("dot"))
+            .join(lengths, ["path", "line"])
+            .select("path", "license", (F.col("dot") / F.col("length")).alias("cosine"))
             .where(F.col("cosine") >= least_cosine)
-            .groupBy("path").agg(F.min(F.struct(-F.col("cosine"), "license")).alias("best")))
-    return materialize(best.select("path", "best.license", (-F.col("best.col1")).alias("cosine")),
+            .groupBy("path").agg(_best("cosine", "license")))
+    return materialize(best.select("path", "best.license", (-F.col("best.far")).alias("cosine")),
                        f"{folder}/notices")
 
 
+def _needed(shares: Iterable[dict[str, float]], least_cosine: float) -> list[str]:
+    """Words of which a line must hold one to come that near to any notice.
+
+    Without its heaviest words a notice's vector is too short for the cosine.
+    """
+    needed = set()
+    for words in shares:
+        left = 1.0
+        for term, share in sorted(words.items(), key=lambda x: (-x[1], x[0])):
+            if left < least_cosine ** 2 - 1e-9:
+                break
+            needed.add(term)
+            left -= share ** 2
+    return sorted(needed)
+
+
+def _table(spark: SparkSession, rows: list[tuple], *names: str) -> DataFrame:
+    """A small table from values, without Python on the executors."""
+    return spark.range(1).select(F.inline(F.array(*(
+        F.struct(*(F.lit(x).alias(n) for n, x in zip(names, row, strict=True)))
+        for row in rows))))
+
+
+def _best(cosine: str, name: str) -> Column:
+    """The highest cosine, negated, and its licence; ties to the first name."""
+    return F.min(F.struct((-F.col(cosine)).alias("far"), F.col(name).alias("license"))).alias("best")
+
+
 def file_licenses(files: DataFrame, path: str = "path", text: str = "text", *,
                   known: list[tuple[str, str]] = NOTICES, least_cosine: float = 0.8) -> DataFrame:
     """``files`` without the text, with ``license``, ``cosine`` and ``license_from``.
@@ -103,9 +132,9 @@ def file_licenses(files: DataFrame, path: str = "path", text: str = "text", *,
     own = notices(files, path, text, known, least_cosine)
     folder = F.regexp_replace("path", "/?[^/]*$", "")
     given = (own.where(F.col("path").rlike(LICENSE_FILE)).groupBy(folder.alias("above"))
-             .agg(F.min(F.struct(-F.col("cosine"), "license")).alias("best"))
+             .agg(_best("cosine", "license"))
              .select("above", F.col("best.license").alias("given"),
-                     (-F.col("best.col1")).alias("given_cosine")))
+                     (-F.col("best.far")).alias("given_cosine")))
     parts = F.split("folder", "/")
     folders = files.select(F.regexp_replace(path, "/?[^/]*$", "").alias("folder")).distinct()
     above = folders.where("folder is not null").select("folder", F.explode(F.transform(
