@@ -1,7 +1,7 @@
 """SentencePiece encoding and decoding with a BPE model's vocabulary.
 
-Pieces never cross from text into a following space mark or over a line feed, so a text is
-encoded word by word.  The distinct marked words of a batch are sorted, which lays them out as a
+Pieces never cross from a letter to a space mark or sign, nor over a line feed, so a text is
+encoded word by word; a model whose pieces do is refused.  The distinct marked words of a batch are sorted, which lays them out as a
 depth-first walk of their trie.  A forward pass keeps the last piece of the best encoding of each
 prefix; the next word starts from the prefix that it shares with the one before.
 
@@ -19,12 +19,15 @@ from functools import cached_property
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MARK = "▁"
-_WORDS = re.compile(f"{MARK}+[^{MARK}\n]*|\n+[^{MARK}\n]*|[^{MARK}\n]+")
-_MOST_WORDS = 400_000
+# No piece goes on after a letter with anything but letters.
+_OTHERS = rf"(?:[^\w{MARK}\n]|[\d_²³¹¼½¾])"
+_LETTERS = r"[^\W\d_²³¹¼½¾]"
+_WORDS = re.compile(rf"{MARK}*{_LETTERS}+|{MARK}*{_OTHERS}+{_LETTERS}*|{MARK}+|\n+")
+_MOST_WORDS = 250_000
 
 
 @dataclass
@@ -47,9 +50,13 @@ class PieceModel:
         return PieceModel([model.id_to_piece(i) for i in ids], [model.get_score(i) for i in ids],
                           [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)], special)
 
-    @cached_property
+    @property
     def encoder(self) -> PieceEncoder:
-        return PieceEncoder(self)
+        """This process's encoder for the model, so that a task goes on with what others learned."""
+        key = hash((tuple(self.pieces), tuple(self.scores)))
+        if key not in _ENCODERS:
+            _ENCODERS[key] = PieceEncoder(self)
+        return _ENCODERS[key]
 
     @cached_property
     def plain(self) -> list[bytes]:
@@ -66,6 +73,9 @@ class PieceModel:
             .removeprefix(" ")
 
 
+_ENCODERS: dict[int, PieceEncoder] = {}
+
+
 class PieceEncoder:
     """Encodes words and remembers them, up to ``_MOST_WORDS`` at a time."""
 
@@ -73,6 +83,8 @@ class PieceEncoder:
         other = {*model.byte_ids, *model.controls}
         self.model = model
         self.ids = {p: i for i, p in enumerate(model.pieces) if i not in other}
+        if crossing := [p for p in self.ids if not _WORDS.fullmatch(p)]:
+            raise ValueError(f"pieces that go beyond a word: {crossing[:5]}")
         self.known: dict[str, bytes] = {}
         self.codes: dict[str, bytes] = {}
         self.shorter: dict[str, str] = {}
@@ -158,6 +170,7 @@ class PieceEncoder:
     def _merged(self, left: str, right: str) -> bool:
         """Whether merging the characters of both, best pieces first, ends with these two."""
         parts, scores = list(left + right), self.model.scores
+        cut = len(left)  # parts before the border
         while True:
             pairs = [(-scores[self.ids[a + b]], k)
                      for k, (a, b) in enumerate(zip(parts, parts[1:], strict=False))
@@ -165,21 +178,36 @@ class PieceEncoder:
             if not pairs:
                 return parts == [left, right]
             k = min(pairs)[1]
+            if k == cut - 1:
+                return False
+            cut -= k < cut
             parts[k:k + 2] = [parts[k] + parts[k + 1]]
 
 
-def encode(model: PieceModel, text: Column) -> Column:
-    """The ids of a text, as an array column."""
-    @F.pandas_udf("array<int>")
-    def ids(texts: pd.Series) -> pd.Series:
-        return pd.Series(model.encoder.encode([None if t is None else t for t in texts]), dtype=object)
+def encode_texts(docs: DataFrame, model: PieceModel, text: str = "text",
+                 id: str = "doc_id") -> DataFrame:
+    """``id``, ``ids`` and ``restored``, whether decoding the ids gives the text again.
+
+    It does but for space marks in the text itself, which come back as spaces.
+    """
+    def run(batches):
+        encoder = model.encoder
+        for batch in batches:
+            for lo in range(0, len(batch), 250):
+                rows = batch.iloc[lo:lo + 250]
+                texts = [None if t is None else t for t in rows["text"]]
+                found = encoder.encode(texts)
+                yield pd.DataFrame({
+                    "id": rows["id"], "ids": pd.Series(found, rows.index, dtype=object),
+                    "restored": [t is None if x is None else model.decode(x.tolist()) == t
+                                 for x, t in zip(found, texts, strict=True)]})
 
-    return ids(text)
+    return docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text")).mapInPandas(
+        run, "id long, ids array<int>, restored boolean").withColumnRenamed("id", id)
 
 
 def decode(model: PieceModel, ids: Column) -> Column:
-    """The text of an array of ids.  It equals the text encoded, but for space marks in that
-    text, which come back as spaces."""
+    """The text of an array of ids."""
     @F.pandas_udf("string")
     def text(rows: pd.Series) -> pd.Series:
         return pd.Series([None if r is None else model.decode(r.tolist()) for r in rows],

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from buzzlens.llm.mixing import mix_counts
 from buzzlens.llm.ordering import write_training_order
-from buzzlens.llm.pieces import PieceModel, decode, encode
+from buzzlens.llm.pieces import PieceModel, encode_texts
 from buzzlens.llm.quality import fit_quality, quality_score
 from buzzlens.llm.repeats import remove_repeats
 from buzzlens.llm.simhash import near_duplicates
@@ -103,9 +103,7 @@ def document_pieces(spark: SparkSession, tables_dir: str, *,
 def encoded_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     model = PieceModel.load(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"],
                                          "piece_bpe_32k.model"))
-    return docs.select("doc_id", "text", encode(model, F.col("text")).alias("ids")).select(
-        "doc_id", "ids", F.size("ids").alias("n_ids"),
-        decode(model, F.col("ids")).eqNullSafe(F.col("text")).alias("restored"))
+    return encode_texts(docs, model).withColumn("n_ids", F.size("ids"))
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
