@@ -70,7 +70,7 @@ def _by_cell(hashes: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray, np
 
 
 def remove_repeats(docs: DataFrame, text: str = "text", id: str = "doc_id", *, length: int = 20,
-                   block_bytes: int = 8 << 20) -> DataFrame:
+                   block_bytes: int = 4 << 20) -> DataFrame:
     """``id``, ``text`` without the repeated words, ``n_words`` before and ``n_removed``.
 
     What is left of a text keeps its own white space.

@@ -1,7 +1,7 @@
 """Words and hashes of many texts at once, as numpy arrays over their UTF-8 bytes.
 
 A word is a run of bytes other than the six ASCII white-space characters
-(space and U+0009 to U+000D).  Texts are handled in chunks of a few megabytes, so
+(space and U+0009 to U+000D).  Texts are handled in chunks of some hundred kilobytes, so
 the memory a task needs does not depend on how many rows Spark hands it.
 """
 
@@ -13,7 +13,7 @@ from functools import cache
 import numpy as np
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
