@@ -41,10 +41,11 @@ def read_utc_datetime(text: Column) -> Column:
 
 # A stored snapshot decodes when it is a whole brace-enclosed, comma-separated
 # list of key: integer pairs.  A key sits in single or double quotes and holds
-# no backslash and no copy of its own quote.
-_KEY = r"""(?:'[^'\\]*'|"[^"\\]*")"""
+# no backslash and no copy of its own quote.  The repeats are possessive: they never
+# give back what they matched, so a text of any length needs no more stack.
+_KEY = r"""(?:'[^'\\]*+'|"[^"\\]*+")"""
 _PAIR = _KEY + r"\s*:\s*-?[0-9]+"
-DICT_TEXT = r"^\s*\{\s*(?:" + _PAIR + r"(?:\s*,\s*" + _PAIR + r")*)?\s*\}\s*$"
+DICT_TEXT = r"^\s*\{\s*(?:" + _PAIR + r"(?:\s*,\s*" + _PAIR + r")*+)?+\s*\}\s*$"
 _PAIR_PARTS = r"""('[^'\\]*'|"[^"\\]*")\s*:\s*(-?[0-9]+)"""
 
 
@@ -62,8 +63,10 @@ def keep_last_value(pairs: Column) -> Column:
         same = F.filter(pairs, lambda other: other["word"] == entry["word"])
         return F.element_at(same, -1)["cnt"]
 
-    return F.transform(F.filter(pairs, first_seen), lambda entry: F.struct(
-        entry["word"].alias("word"), last_count(entry).alias("cnt")))
+    words = F.transform(pairs, lambda entry: entry["word"])
+    return F.when(F.size(F.array_distinct(words)) == F.size(pairs), pairs).otherwise(
+        F.transform(F.filter(pairs, first_seen), lambda entry: F.struct(
+            entry["word"].alias("word"), last_count(entry).alias("cnt"))))
 
 
 def decode_dict_text(text: Column) -> Column:
@@ -87,11 +90,11 @@ def decode_dict_text(text: Column) -> Column:
 LEGACY_SWAP_FROM = "\"'*"
 LEGACY_SWAP_TO = "'\"'"
 _WS = r"[ \t\n\r]*"
-_JSON_STRING = r'"(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*"'
+_JSON_STRING = r'"(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 _JSON_INT = r"-?(?:0|[1-9][0-9]*)"
 _JSON_MEMBER = _JSON_STRING + _WS + ":" + _WS + _JSON_INT
 JSON_INT_OBJECT = (r"^" + _WS + r"\{" + _WS + r"(?:" + _JSON_MEMBER + _WS + r"(?:," + _WS
-                   + _JSON_MEMBER + _WS + r")*)?\}" + _WS + r"$")
+                   + _JSON_MEMBER + _WS + r")*+)?+\}" + _WS + r"$")
 
 
 def decode_dict_text_legacy(text: Column) -> Column:
@@ -149,12 +152,14 @@ def render_dict_text(pairs: Column) -> Column:
 def plain_double_text(value: Column) -> Column:
     """A double as the shortest decimal that reads back as the same value.
 
-    Plain notation (never an exponent) with at least one fractional digit,
-    e.g. 50.0, 33.33333333333333, 0.00005.
+    Plain notation with at least one fractional digit, e.g. 50.0, 33.33333333333333,
+    0.00005.  For values from 0 to below ten million.
     """
-    digits = value.cast("decimal(38,18)").cast("string")
-    trimmed = F.regexp_replace(digits, r"0+$", "")
-    return F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(trimmed)
+    text = value.cast("string")  # small values read 3.25E-4
+    digits = F.regexp_replace(F.regexp_replace(text, "E.*$", ""), r"\.0$|\.", "")
+    zeros = F.regexp_extract(text, r"E-([0-9]+)$", 1).try_cast("int") - 1
+    return F.when(text.contains("E-"), F.concat(F.lit("0."), F.repeat(F.lit("0"), zeros), digits)) \
+        .otherwise(text)
 
 
 def positive_ratio(pos: Column, neg: Column) -> Column:

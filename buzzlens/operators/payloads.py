@@ -14,8 +14,15 @@ from pyspark.sql import functions as F
 # Rejection reasons, in the order they are tested.
 REASONS = ["invalid_json", "notice", "missing_text", "missing_user", "missing_user_name"]
 
-# JSON text may end only in white space after the closing brace.
-_ENDS_AS_OBJECT = r"\}[ \t\n\r]*$"
+def whole_json(name: str) -> F.Column:
+    """The JSON value that a text column holds, or null if it holds anything else besides.
+
+    The parser stops after a first value, so the text is parsed as the only item of an
+    array: whatever follows that value is then an error or a second item.
+    """
+    items = f"try_parse_json(concat('[', {name}, ']'))"
+    return F.expr(f"if(variant_get({items}, '$[1]', 'variant') is null, "
+                  f"variant_get({items}, '$[0]', 'variant'), null)")
 
 
 def _type_of(path: str) -> F.Column:
@@ -24,8 +31,7 @@ def _type_of(path: str) -> F.Column:
 
 def classify_payloads(payloads: DataFrame) -> DataFrame:
     """Add ``reason`` (null when accepted) and the decoded message fields."""
-    doc = payloads.withColumn("_doc", F.when(F.col("value").rlike(_ENDS_AS_OBJECT),
-                                             F.expr("try_parse_json(value)")))
+    doc = payloads.withColumn("_doc", whole_json("value"))
     is_object = F.expr("schema_of_variant(_doc)").startswith("OBJECT")
     text_type = _type_of("$.text")
     user_type = _type_of("$.user")

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from buzzlens.session import materialize, run_dir
+
 # Dimension tables (keywords, stop words, model classes) are broadcast only
 # when they are proven to hold at most this many rows; a larger one is joined
 # by a shuffle and left to adaptive execution.
@@ -43,9 +45,10 @@ def global_row_number(df: DataFrame, order: list, name: str = "rank") -> DataFra
     rows, and each partition's offset comes from a table of per-partition
     counts (one row per partition).
     """
-    from pyspark.sql import Window
-
-    ordered = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
+    # Rows and offsets come from one written table: sorting twice could cut the partitions
+    # in different places.
+    ordered = materialize(df.orderBy(*order).withColumn("_part", F.spark_partition_id()),
+                          f"{run_dir(df.sparkSession, 'row_number')}/ordered")
     local = ordered.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
     sizes = local.groupBy("_part").agg(F.count("*").alias("_size"))

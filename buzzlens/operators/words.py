@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from buzzlens.functions.text import normalize_word, word_tokens
+from buzzlens.operators.payloads import whole_json
 from buzzlens.operators.util import bounded_broadcast
 
 # Words kept per keyword and batch before the empty word and the keyword are
@@ -29,15 +30,11 @@ def stop_word_set(stop_lists: DataFrame, lang: str = "en") -> DataFrame:
 
     The body must be a JSON array of strings; anything else gives no words.
     """
-    body = F.col("body")
-    parsed = F.expr("try_parse_json(body)")
-    is_string_array = (F.expr("schema_of_variant(try_parse_json(body))").isin("ARRAY<STRING>", "ARRAY<VOID>")
-                       & body.rlike(r"\][ \t\n\r]*$"))
-    words = F.when(is_string_array, parsed.cast("array<string>"))
-    return (stop_lists.where(F.col("lang") == lang)
-            .select(F.explode(words).alias("word"))
-            .where(F.col("word").isNotNull())
-            .distinct())
+    lists = stop_lists.where(F.col("lang") == lang).select(whole_json("body").alias("list"))
+    items = F.expr("try_variant_get(list, '$', 'array<variant>')")
+    strings = F.forall(items, lambda x: F.call_function("schema_of_variant", x) == "STRING")
+    words = F.when(strings, F.expr("try_variant_get(list, '$', 'array<string>')"))
+    return lists.select(F.explode(words).alias("word")).distinct()
 
 
 def word_rows(df: DataFrame, text_col: str = "text") -> DataFrame:

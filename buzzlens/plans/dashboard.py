@@ -14,6 +14,7 @@ from buzzlens.plans.common import en_stop_words, keywords, matches, table
 from buzzlens.plans.related import write_snapshots
 from buzzlens.plans.sentiment import TALLY_COLUMNS, keyword_records, keyword_tallies, write_tallies
 from buzzlens.session import materialize, run_dir
+from buzzlens.sources.sinks import read_result
 
 
 def keyword_tweet_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,7 +67,7 @@ def keyword_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dashboard_from_messages(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                            cap: int | None = reports.SNAPSHOT_CAP) -> DataFrame:
+                            cap: int | None = None) -> DataFrame:
     """The keyword dashboard computed straight from messages.
 
     Matched messages are cut into event-time minute batches once and that
@@ -74,8 +75,8 @@ def dashboard_from_messages(spark: SparkSession, tables_dir: str, out_dir: str |
     snapshots of every keyword and minute are both computed from it and
     written as the tracker writes them (rerun batches replace their rows).
     Per tracked keyword, totals and the positive ratio sum all its tallies,
-    and the top six words merge its first ``cap`` snapshots by batch time
-    (``None`` merges all).  Keywords without matches get zero counts.
+    and the top six words merge all its snapshots, or only the first ``cap`` by
+    batch time.  Keywords without matches get zero counts.
     """
     out_dir = out_dir or run_dir(spark, "dashboard_from_messages")
     group = ["keyword", "batch_id", "batch_ts"]
@@ -85,18 +86,18 @@ def dashboard_from_messages(spark: SparkSession, tables_dir: str, out_dir: str |
     classes, features, labels = nb.fit_model(table(spark, tables_dir, "labelled_texts"))
     records = materialize(keyword_records(matched), f"{out_dir}/_records")
     tallies = keyword_tallies(records, classes, features, labels, group)
-    write_tallies(tallies.select(*TALLY_COLUMNS), f"{out_dir}/sentiment")
+    tallies = tallies.select(*TALLY_COLUMNS)
+    write_tallies(tallies, f"{out_dir}/sentiment")
 
     words = blank_stop_words(word_rows(matched.select(*group, "text")), en_stop_words(spark, tables_dir))
     top = materialize(top_batch_words(words), f"{out_dir}/related/_top_words")
-    write_snapshots(top, f"{out_dir}/related")
+    _, snapshots = write_snapshots(top, f"{out_dir}/related")
 
-    sums = (spark.read.parquet(f"{out_dir}/sentiment").groupBy("keyword")
+    sums = (read_result(tallies, f"{out_dir}/sentiment").groupBy("keyword")
             .agg(F.sum("pos_cnt").alias("P"), F.sum("neg_cnt").alias("N")))
     totals = (keywords(spark, tables_dir).select("keyword").distinct()
               .join(sums, "keyword", "left")
               .select("keyword", F.coalesce("P", F.lit(0)).cast("long").alias("P"),
                       F.coalesce("N", F.lit(0)).cast("long").alias("N")))
-    snapshots = spark.read.parquet(f"{out_dir}/related/snapshots")
     top = reports.merge_snapshot_maps(snapshots, cap, reports.DASHBOARD_TOP_K)
     return reports.assemble_dashboard(totals, top)

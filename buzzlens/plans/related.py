@@ -13,7 +13,7 @@ from buzzlens.operators.words import (batch_snapshots, count_words, pack_top_wor
 from buzzlens.plans.common import (batch_words, distinct_messages, related_words,
                                    table)
 from buzzlens.session import materialize, run_dir
-from buzzlens.sources.sinks import replace_partitions
+from buzzlens.sources.sinks import read_result, replace_partitions
 
 SNAPSHOT_COLUMNS = ["keyword", "batch_id", "batch_ts", "word", "cnt", "rank"]
 
@@ -57,21 +57,23 @@ def snapshot_rows(spark: SparkSession, tables_dir: str, time_col: str) -> DataFr
     return batch_snapshots(batch_words(spark, tables_dir, time_col)).select(*SNAPSHOT_COLUMNS)
 
 
-def write_snapshots(top: DataFrame, out_dir: str) -> None:
+def write_snapshots(top: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Write word rows and one snapshot map per keyword and batch.
 
     ``top`` is the unfiltered per-batch cut (``top_batch_words``), computed
     once and read by both writes.  Snapshots are partitioned by batch hour
     and written by dynamic partition overwrite, so rerunning a batch
     replaces its snapshot, and a batch whose words were all removed still
-    gets an (empty) snapshot.
+    gets an (empty) snapshot.  Returns both tables as read back.
     """
     hour = (F.col("batch_id") / 60).cast("long")
     ranked = surviving_words(top).select(*SNAPSHOT_COLUMNS)
     replace_partitions(ranked.withColumn("batch_hour", hour), f"{out_dir}/words", ["batch_hour"],
                        one_file_each=True)
-    replace_partitions(pack_top_words(top).withColumn("batch_hour", hour), f"{out_dir}/snapshots",
+    packed = pack_top_words(top)
+    replace_partitions(packed.withColumn("batch_hour", hour), f"{out_dir}/snapshots",
                        ["batch_hour"], one_file_each=True)
+    return read_result(ranked, f"{out_dir}/words"), read_result(packed, f"{out_dir}/snapshots")
 
 
 def related_words_backfill(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -79,8 +81,7 @@ def related_words_backfill(spark: SparkSession, tables_dir: str, out_dir: str |
     with batches cut by event time, and write them."""
     out_dir = out_dir or run_dir(spark, "related_words_backfill")
     top = materialize(top_batch_words(batch_words(spark, tables_dir, "ts")), f"{out_dir}/_top_words")
-    write_snapshots(top, out_dir)
-    return spark.read.parquet(f"{out_dir}/words").select(*SNAPSHOT_COLUMNS)
+    return write_snapshots(top, out_dir)[0]
 
 
 def related_words_direct(spark: SparkSession, tables_dir: str) -> DataFrame:

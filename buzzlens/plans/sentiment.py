@@ -11,7 +11,7 @@ from buzzlens.operators.batches import assign_batches, keyword_in_force
 from buzzlens.operators.words import rank_words
 from buzzlens.plans.common import distinct_messages, matches, table
 from buzzlens.session import materialize, run_dir
-from buzzlens.sources.sinks import replace_partitions, replace_table
+from buzzlens.sources.sinks import read_result, replace_partitions, replace_table
 
 MODEL_COLUMNS = ["label", "feature", "log_theta", "log_prior", "log_unseen"]
 TALLY_COLUMNS = ["keyword", "batch_id", "batch_ts", "pos_cnt", "neg_cnt"]
@@ -198,8 +198,9 @@ def sentiment_backfill(spark: SparkSession, tables_dir: str, out_dir: str | None
     # records; writing them once keeps the scan, match and shuffle single.
     records = materialize(keyword_records(matched), f"{out_dir}/_records")
     tallies = keyword_tallies(records, classes, features, labels, ["keyword", "batch_id", "batch_ts"])
-    write_tallies(tallies.select(*TALLY_COLUMNS), f"{out_dir}/sentiment")
-    return spark.read.parquet(f"{out_dir}/sentiment").select(*TALLY_COLUMNS)
+    tallies = tallies.select(*TALLY_COLUMNS)
+    write_tallies(tallies, f"{out_dir}/sentiment")
+    return read_result(tallies, f"{out_dir}/sentiment")
 
 
 def active_keyword_sentiment(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -216,4 +217,4 @@ def active_keyword_sentiment(spark: SparkSession, tables_dir: str, out_dir: str
     tagged = keyword_in_force(closes, "_close", table(spark, tables_dir, "keyword_posts"))
     cols = ["batch_id", "batch_ts", "keyword", "pos_cnt", "neg_cnt"]
     write_tallies(tagged.select(*cols), f"{out_dir}/sentiment")
-    return spark.read.parquet(f"{out_dir}/sentiment").select(*cols)
+    return read_result(tagged.select(*cols), f"{out_dir}/sentiment")

@@ -13,7 +13,7 @@ from buzzlens.operators.posts import (check_cloud_posts, check_keyword_posts,
                                       export_dict_text, typed_tallies, valid_tallies)
 from buzzlens.plans.common import table
 from buzzlens.session import materialize, run_dir
-from buzzlens.sources.sinks import merge_into, replace_table
+from buzzlens.sources.sinks import merge_into, read_result, replace_table
 
 DEFAULT_KEYWORD = "zentrix"
 TALLY_HISTORY_COLUMNS = ["post_id", "posted_at", "keyword", "pos_cnt", "neg_cnt", "datetime", "batch_ts"]
@@ -63,8 +63,7 @@ def dedupe_tally_posts(spark: SparkSession, tables_dir: str, out_dir: str | None
         "post_id", "keyword", "pos_cnt", "neg_cnt", "datetime")
     merge_into(spark, tallies, f"{out_dir}/sentiment_history",
                ["keyword", "datetime", "pos_cnt", "neg_cnt"], prefer=[F.col("post_id")])
-    return spark.read.parquet(f"{out_dir}/sentiment_history").select(
-        "post_id", "keyword", "pos_cnt", "neg_cnt", "datetime")
+    return read_result(tallies, f"{out_dir}/sentiment_history")
 
 
 def import_tally_posts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -74,9 +73,9 @@ def import_tally_posts(spark: SparkSession, tables_dir: str, out_dir: str | None
     posts = table(spark, tables_dir, "tally_posts")
     checked = check_tally_posts(posts)
     replace_table(checked.where(~F.col("valid")).select(*posts.columns, "reason"), f"{out_dir}/quarantine")
-    merge_into(spark, typed_tallies(posts).select(*TALLY_HISTORY_COLUMNS),
-               f"{out_dir}/sentiment_history", ["post_id"])
-    return spark.read.parquet(f"{out_dir}/sentiment_history").select(*TALLY_HISTORY_COLUMNS)
+    tallies = typed_tallies(posts).select(*TALLY_HISTORY_COLUMNS)
+    merge_into(spark, tallies, f"{out_dir}/sentiment_history", ["post_id"])
+    return read_result(tallies, f"{out_dir}/sentiment_history")
 
 
 def import_cloud_posts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -86,9 +85,9 @@ def import_cloud_posts(spark: SparkSession, tables_dir: str, out_dir: str | None
     posts = table(spark, tables_dir, "cloud_posts")
     checked = check_cloud_posts(posts)
     replace_table(checked.where(~F.col("valid")).select(*posts.columns, "reason"), f"{out_dir}/quarantine")
-    merge_into(spark, decoded_snapshots(posts).select(*SNAPSHOT_HISTORY_COLUMNS),
-               f"{out_dir}/snapshot_history", ["post_id"])
-    return spark.read.parquet(f"{out_dir}/snapshot_history").select(*SNAPSHOT_HISTORY_COLUMNS)
+    snapshots = decoded_snapshots(posts).select(*SNAPSHOT_HISTORY_COLUMNS)
+    merge_into(spark, snapshots, f"{out_dir}/snapshot_history", ["post_id"])
+    return read_result(snapshots, f"{out_dir}/snapshot_history")
 
 
 def decode_cloud_text(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -77,4 +77,4 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     job's own output folder, so a rerun overwrites it.
     """
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

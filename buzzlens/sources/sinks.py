@@ -52,6 +52,15 @@ def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | N
         return None
 
 
+def read_result(rows: DataFrame, path: str) -> DataFrame:
+    """The table at ``path`` with the columns of ``rows``, which were written to it.
+
+    Empty when there were none: such a write leaves no file to take a schema from.
+    """
+    found = read_if_exists(rows.sparkSession, path, rows.schema)
+    return found if found is not None else rows.limit(0)
+
+
 def merge_into(spark: SparkSession, incoming: DataFrame, path: str, key_cols: list[str],
                prefer: list | None = None, buckets: int = MERGE_BUCKETS) -> None:
     """Upsert ``incoming`` into the table at ``path`` by ``key_cols``.

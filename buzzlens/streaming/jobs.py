@@ -29,6 +29,8 @@ from buzzlens.streaming.runner import run_to_end, start
 
 MESSAGE_COLUMNS = ["payload_id", "received_at", "message_id", "ts", "lang", "user_name", "text"]
 TALLY_COLUMNS = ["keyword", "batch_id", "batch_ts", "pos_cnt", "neg_cnt"]
+TALLY_SCHEMA = "keyword string, batch_id bigint, batch_ts timestamp, pos_cnt bigint, neg_cnt bigint"
+VOLUME_SCHEMA = "keyword string, minute_ts timestamp, msg_cnt bigint, received_to timestamp"
 SNAPSHOT_COLUMNS = ["keyword", "batch_id", "batch_ts", "word", "cnt", "rank"]
 
 
@@ -172,7 +174,7 @@ def model_from_stats(stats: DataFrame, num_features: int = nb.NUM_FEATURES,
     if len(rows) > 1000:
         raise ValueError("more than 1000 classes")
     class_list = F.array(*[F.struct(F.lit(r["label"]).alias("label"), F.lit(r["W_c"]).alias("W_c"))
-                           for r in rows])
+                           for r in rows]).cast("array<struct<label: double, W_c: double>>")
     seen = df.select("feature", F.explode(class_list).alias("c")).select(
         "feature", F.col("c.label").alias("label"), F.col("c.W_c").alias("W_c"))
     features = (seen.join(w_cf, ["label", "feature"], "left")
@@ -344,64 +346,67 @@ def sentiment_stream(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Sentiment tallies per keyword and arrival minute, from a stream."""
     out_dir = out_dir or run_dir(spark, "sentiment_stream")
     run_to_end(sentiment_job(spark, source_path(spark, tables_dir, "messages"), tables_dir, out_dir))
-    return spark.read.parquet(f"{out_dir}/sentiment").select(*TALLY_COLUMNS)
+    tallies = read_if_exists(spark, f"{out_dir}/sentiment")
+    if tallies is None:
+        return spark.createDataFrame([], TALLY_SCHEMA)
+    return tallies.select(*TALLY_COLUMNS)
 
 
 # --------------------------------------------------------- event-time volume
 
 def event_time_volume_job(spark: SparkSession, source: str, tables_dir: str, out_dir: str, *,
-                          lateness_minutes: int = 10, disorder_minutes: int = 5,
-                          available_now: bool = True, max_files_per_trigger: int | None = None):
+                          lateness_minutes: int = 10, available_now: bool = True,
+                          max_files_per_trigger: int | None = None):
     """Count on-time matched rows per keyword and event-time minute.
 
-    A row is late when it arrives more than ``lateness`` after its event
-    time; late rows go to a side table.  The watermark trails the largest
-    event time by lateness plus the stream's arrival disorder, so no on-time
-    row is dropped, and a minute is emitted once, when it can no longer change.
-    Returns the two queries (counts, late rows).
+    A row is late only when it arrives more than the lateness after its event time; such rows
+    go to a side table.  Each micro-batch adds its own counts, so the order in which
+    files are read never turns an on-time row into a late one.  ``received_to`` is the
+    latest arrival counted, by which a reader can tell the minutes that are complete.
     """
     stream = read_table_stream(spark, source, "messages", max_files_per_trigger)
     keywords = tracked_keywords(read_table(spark, tables_dir, "watchlist"))
+    matched = match_keywords(stream.select("message_id", "ts", "received_at", "lang", "text"),
+                             keywords).select("keyword", "message_id", "ts", "received_at")
     lag = F.unix_micros("received_at") - F.unix_micros("ts")
-    late_cut = lateness_minutes * 60_000_000
-    matched = match_keywords(stream, keywords).select("keyword", "message_id", "ts", "received_at")
-    on_time = matched.where(lag <= late_cut)
-    late = matched.where(lag > late_cut)
-    delay = f"{lateness_minutes + disorder_minutes} minutes"
-    counts = (on_time.withWatermark("ts", delay)
-              .groupBy("keyword", F.window("ts", "1 minute"))
-              .agg(F.count("*").alias("msg_cnt"))
-              .select("keyword", F.col("window.start").alias("minute_ts"), "msg_cnt"))
-    q_counts = start(counts, f"{out_dir}/_checkpoints/volume", "event_time_volume",
-                     sink_path=f"{out_dir}/volume", available_now=available_now)
-    q_late = start(late, f"{out_dir}/_checkpoints/late", "event_time_late",
-                   sink_path=f"{out_dir}/late", available_now=available_now)
-    return q_counts, q_late
-
-
-def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Minutes still held in the aggregation state (not yet emitted)."""
-    state = spark.read.format("statestore").load(checkpoint)
-    return state.select(F.col("key.keyword").alias("keyword"),
-                        F.col("key.window.start").alias("minute_ts"),
-                        F.col("value.count").alias("msg_cnt"))
+    late = lag > lateness_minutes * 60_000_000
+    to_counts, to_late = _epoch_writer(f"{out_dir}/volume"), _epoch_writer(f"{out_dir}/late")
 
+    def each_batch(batch: DataFrame, epoch_id: int) -> None:
+        batch = batch.persist()
+        to_late(batch.where(late), epoch_id)
+        to_counts(batch.where(~late).groupBy("keyword", F.date_trunc("minute", "ts").alias("minute_ts"))
+                  .agg(F.count("*").alias("msg_cnt"), F.max("received_at").alias("received_to")),
+                  epoch_id)
+        batch.unpersist()
 
-def event_time_keyword_volume(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """On-time matched rows per keyword and event-time minute.
+    return start(matched, f"{out_dir}/_checkpoints/volume", "event_time_volume",
+                 foreach_batch=each_batch, available_now=available_now)
 
-    After the input is consumed, the minutes the stream has emitted are
-    joined by those still open in its state: with no more input to come,
-    they can no longer change either.
+
+def minute_volumes(spark: SparkSession, out_dir: str, *, lateness_minutes: int = 10,
+                   closed_only: bool = False) -> DataFrame:
+    """The volume job's counts, one row for each keyword and minute.
+
+    With ``closed_only``, only the minutes that no on-time row can still reach, as long as
+    messages are read in the order in which they arrive.
     """
-    out_dir = out_dir or run_dir(spark, "event_time_keyword_volume")
-    for q in event_time_volume_job(spark, source_path(spark, tables_dir, "messages"), tables_dir, out_dir):
-        run_to_end(q)
-    emitted = spark.read.parquet(f"{out_dir}/volume").select("keyword", "minute_ts", "msg_cnt")
-    pending = open_windows(spark, f"{out_dir}/_checkpoints/volume")
-    return emitted.unionByName(pending.join(emitted, ["keyword", "minute_ts"], "left_anti"))
+    counts = read_if_exists(spark, f"{out_dir}/volume", VOLUME_SCHEMA)
+    if counts is None:
+        return spark.createDataFrame([], VOLUME_SCHEMA).drop("received_to")
+    if closed_only:
+        seen = counts.agg(F.max("received_to")).first()[0]
+        wait = F.make_dt_interval(mins=F.lit(lateness_minutes + 1))
+        counts = counts.where(F.col("minute_ts") + wait < F.lit(seen))
+    return counts.groupBy("keyword", "minute_ts").agg(F.sum("msg_cnt").alias("msg_cnt"))
 
 
+def event_time_keyword_volume(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """On-time matched rows per keyword and event-time minute, once the input is consumed."""
+    out_dir = out_dir or run_dir(spark, "event_time_keyword_volume")
+    run_to_end(event_time_volume_job(spark, source_path(spark, tables_dir, "messages"), tables_dir, out_dir))
+    return minute_volumes(spark, out_dir)
+
 
 # ----------------------------------------------------- event-time sentiment
 
