@@ -58,7 +58,7 @@ def read_result(rows: DataFrame, path: str) -> DataFrame:
     Empty when there were none: such a write leaves no file to take a schema from.
     """
     found = read_if_exists(rows.sparkSession, path, rows.schema)
-    return found if found is not None else rows.limit(0)
+    return rows.limit(0) if found is None else found.select(*rows.columns)
 
 
 def merge_into(spark: SparkSession, incoming: DataFrame, path: str, key_cols: list[str],

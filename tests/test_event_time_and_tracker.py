@@ -1,4 +1,5 @@
-"""Event-time sentiment over a stream, and the dashboard built from messages."""
+"""Event-time sentiment over a stream, and the dashboard built import pytest
+from messages."""
 
 import datetime as dt
 
@@ -51,9 +52,10 @@ def test_event_time_sentiment_drops_rows_of_closed_minutes(spark, data_dir, scra
         (t0 + dt.timedelta(minutes=15), 4, 2), (t0 + dt.timedelta(minutes=20), 2, 1)]
 
 
-def test_dashboard_from_messages_matches_backfills(spark, data_dir, scratch):
+@pytest.mark.parametrize("cap", [None, 50])
+def test_dashboard_from_messages_matches_backfills(spark, data_dir, scratch, cap):
     tables = f"{data_dir}/sf0.001"
-    got = dashboard.dashboard_from_messages(spark, tables, scratch)
+    got = dashboard.dashboard_from_messages(spark, tables, scratch, cap)
     matched = reference_sql._expand("/*MATCHED*/")
     words = reference_sql.load("related_words_backfill")
     tallies = reference_sql.load("sentiment_backfill")
@@ -65,7 +67,7 @@ def test_dashboard_from_messages_matches_backfills(spark, data_dir, scratch):
           FROM (SELECT DISTINCT keyword, CAST(floor(epoch_us(ts) / 60000000) AS BIGINT) AS batch_id
                 FROM ({matched}) m) d),
     w AS (SELECT w.keyword, w.word, sum(w.cnt) AS cnt FROM ({words}) w
-          JOIN b ON b.keyword = w.keyword AND b.batch_id = w.batch_id AND b.nth <= 50 GROUP BY 1, 2),
+          JOIN b ON b.keyword = w.keyword AND b.batch_id = w.batch_id AND b.nth <= {cap or 1_000_000} GROUP BY 1, 2),
     r AS (SELECT keyword, word, row_number() OVER (PARTITION BY keyword ORDER BY cnt DESC, word) AS rk FROM w)
     SELECT kw.keyword, CAST(coalesce(t.p, 0) + coalesce(t.n, 0) AS BIGINT) AS tweet_count,
            CASE WHEN coalesce(t.n, 0) = 0 THEN 1.0 ELSE t.p / (t.p + t.n) END AS positive_ratio,
