@@ -1,8 +1,8 @@
-"""Event-time sentiment over a stream, and the dashboard built import pytest
-from messages."""
+"""Event-time sentiment over a stream, and the dashboard built from messages."""
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from buzzlens.plans import dashboard
