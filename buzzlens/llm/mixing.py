@@ -114,7 +114,8 @@ def taken_spans(placed: DataFrame, mix: DataFrame, block_words: int = 64) -> Dat
     end = F.least(block_start + block_words - F.col("start"), F.col("size"))
     parts = placed.where("size > 0").withColumn(
         "block", F.explode(F.sequence(F.floor(F.col("start") / block_words), last)))
-    return parts.join(mix, ["number", "block"]).select(
+    # the slots come from a small table, so Spark takes them for few and would broadcast them
+    return parts.join(mix.hint("merge"), ["number", "block"]).select(
         "id", "number", "start", "round", "shard", first.alias("first"),
         (end - first).alias("n_words"))
 
