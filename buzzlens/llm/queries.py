@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,25 +35,32 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 3 == 1
 
 
-def labelled(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """``doc_id``, ``text`` and ``label`` of the rows to learn from, in a fixed random order."""
+def labelled(docs: DataFrame, labels: DataFrame, label: str, most: int,
+             each_class: bool = False) -> DataFrame:
+    """``doc_id``, ``text`` and ``label`` of up to ``most`` rows to learn from, or of each class.
+
+    The rows are drawn from the labels alone, so they are few enough to broadcast and the
+    texts need no shuffle.
+    """
     rows = labels.where(~held_out(F.col("doc_id")) & F.col(label).isNotNull()).select(
         F.col("doc_id").alias("labelled_id"), F.col(label).alias("label"))
-    return docs.join(rows, F.col("doc_id") == F.col("labelled_id")).select(
-        "doc_id", "text", "label")
+    chosen = [part.orderBy(F.xxhash64("labelled_id")).limit(most) for part in (
+        [rows.where(F.col("label") == y) for y in (0, 1)] if each_class else [rows])]
+    return docs.join(F.broadcast(reduce(DataFrame.unionAll, chosen)),
+                     F.col("doc_id") == F.col("labelled_id")).select("doc_id", "text", "label")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document, from labels of the documents not held out."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
-    model = fit_quality(labelled(docs, table(spark, tables_dir, "labels"), "quality"))
+    model = fit_quality(labelled(docs, table(spark, tables_dir, "labels"), "quality", 4000))
     return docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
                        quality_score(model, F.col("text")).alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    return fit_toxicity(docs, labelled(docs, labels, "toxic"))
+    return fit_toxicity(docs, labelled(docs, labels, "toxic", 1500, each_class=True))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
