@@ -129,10 +129,11 @@ class ToxicityModel:
 
 def fit_toxicity(corpus: DataFrame, examples: DataFrame, text: str = "text", label: str = "label",
                  id: str = "doc_id", *, max_rows: int = 1500, n_terms: int = 2048,
-                 neighbours: int = 15) -> ToxicityModel:
+                 neighbours: int = 15, toxic_share: float = 0.1) -> ToxicityModel:
     """Choose terms and index examples, at most ``max_rows`` of either class (1: toxic).
 
-    Document frequencies come from every row of ``corpus``.  Rows with a null label are
+    ``toxic_share`` is the share of toxic texts to expect, for calibration, as the sample has
+    equally many of both.  Document frequencies come from every row of ``corpus``.  Rows with a null label are
     left out; without examples of both classes every text scores the share of toxic ones.
     """
     parts = [examples.where(F.col(label) == y).select(
@@ -172,7 +173,7 @@ def fit_toxicity(corpus: DataFrame, examples: DataFrame, text: str = "text", lab
     cuts = np.searchsorted(rows, np.arange(len(bags) + 1))
     votes = np.array([model.vote(terms[a:b], values[a:b], i)[0] if b > a else 0.0
                       for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))])
-    slope, offset = _logistic(votes, labels)
+    slope, offset = _logistic(votes, labels, toxic_share)
     return ToxicityModel(weights, index, labels, model.ids, neighbours, slope, offset)
 
 
@@ -211,13 +212,14 @@ def _idf(corpus: DataFrame, term_of: np.ndarray, n_terms: int) -> np.ndarray:
     return np.log((1 + counts[-1]) / (1 + counts[:-1])) + 1
 
 
-def _logistic(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of the probability of label 1, each class weighing the same."""
+def _logistic(votes: np.ndarray, labels: np.ndarray, toxic_share: float) -> tuple[float, float]:
+    """Slope and offset of the probability of label 1, with classes weighing as they occur."""
     if not len(labels) or labels.min() == labels.max():
         share = (labels.sum() + 1) / (len(labels) + 2)
         return 0.0, float(np.log(share / (1 - share)))
     x = np.stack([votes, np.ones(len(votes))], 1)
-    weight = np.where(labels == 1, 1 / labels.sum(), 1 / (len(labels) - labels.sum()))
+    weight = np.where(labels == 1, toxic_share / labels.sum(),
+                      (1 - toxic_share) / (len(labels) - labels.sum()))
     beta, ridge = np.zeros(2), 1e-3 * np.eye(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-x @ beta))
