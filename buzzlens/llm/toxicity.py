@@ -133,8 +133,8 @@ def fit_toxicity(corpus: DataFrame, examples: DataFrame, text: str = "text", lab
     """Choose terms and index examples, at most ``max_rows`` of either class (1: toxic).
 
     ``toxic_share`` is the share of toxic texts to expect, for calibration, as the sample has
-    equally many of both.  Document frequencies come from every row of ``corpus``.  Rows with a null label are
-    left out; without examples of both classes every text scores the share of toxic ones.
+    equally many of both.  Document frequencies come from every row of ``corpus``.  Rows with a
+    null label are left out; without examples of both classes every text scores the share of toxic ones.
     """
     parts = [examples.where(F.col(label) == y).select(
         F.col(id).cast("long").alias("id"), F.col(text).alias("text"), F.lit(y).alias("label"))
@@ -220,8 +220,9 @@ def _logistic(votes: np.ndarray, labels: np.ndarray, toxic_share: float) -> tupl
     x = np.stack([votes, np.ones(len(votes))], 1)
     weight = np.where(labels == 1, toxic_share / labels.sum(),
                       (1 - toxic_share) / (len(labels) - labels.sum()))
-    beta, ridge = np.zeros(2), 1e-3 * np.eye(2)
-    for _ in range(50):
+    # The votes part the classes almost fully; a stronger pull to zero would flatten the curve.
+    beta, ridge = np.zeros(2), 1e-5 * np.eye(2)
+    for _ in range(100):
         p = 1 / (1 + np.exp(-x @ beta))
         beta -= np.linalg.solve((x.T * (weight * p * (1 - p))) @ x + ridge,
                                 x.T @ (weight * (p - labels)) + ridge @ beta)
