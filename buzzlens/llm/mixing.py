@@ -141,8 +141,10 @@ def mixed_texts(docs: DataFrame, text: str = "text", id: str = "doc_id", *, weig
         F.sum("n_words").alias("span_words"),
         F.array_sort(F.collect_list(F.struct("first", "n_words"))).alias("spans"))
     pieces = F.regexp_extract_all(text, F.lit(f"({WORD_PATTERN}[\\x20\\x09-\\x0D]*)"), 1)
-    cut = F.array_join(F.transform("spans", lambda s: F.array_join(
-        F.slice(pieces, s["first"].cast("int") + 1, s["n_words"].cast("int")), "")), "")
+    # passed on as an array's one element, so that a text is split once and not for each span
+    cut = F.transform(F.array(pieces), lambda words: F.array_join(F.transform(
+        "spans", lambda s: F.array_join(
+            F.slice(words, s["first"].cast("int") + 1, s["n_words"].cast("int")), "")), ""))[0]
     whole = F.col("span_words") == F.regexp_count(text, F.lit(WORD_PATTERN))
     return (docs.join(spans, F.col(id) == F.col("span_id"))
             .withColumn(text, F.when(whole, F.col(text)).otherwise(cut)).select(*docs.columns))
