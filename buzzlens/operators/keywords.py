@@ -56,7 +56,7 @@ def distinct_matches(matches: DataFrame) -> DataFrame:
 
     Copies of a message are identical rows, so grouping on all the columns
     gives one row per pair, as a keys-only hash aggregate that combines
-    copies map-side.  Only matched rows are shuffled.
+    copies map-side.  Every column is shuffled, so select those needed first.
     """
     return matches.distinct()
 

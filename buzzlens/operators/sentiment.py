@@ -18,7 +18,7 @@ what makes broadcasting it to the scoring tasks safe.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buzzlens.functions.text import (NUM_FEATURES, feature_of, mention_terms,
@@ -33,6 +33,8 @@ SMOOTHING = 1.0
 # a label between runs or engines.
 SCORE_DECIMALS = 9
 _MAX_CLASSES = 1000
+# Weights of a model that is broadcast (some 100 MB); a larger one is joined by a shuffle.
+MAX_BROADCAST_WEIGHTS = 4 * NUM_FEATURES
 
 
 def term_array(text, tokenizer: str = "mention"):
@@ -173,7 +175,8 @@ def fit_naive_bayes(weighted: DataFrame, records: DataFrame, labels: list[float]
     keys = _keys(model_keys)
     lam = F.lit(float(smoothing))
     v = F.lit(float(num_features))
-    if counts is not None and not keys:
+    if not keys:
+        counts = counts if counts is not None else class_counts(records)
         class_sizes = records.sparkSession.createDataFrame(counts, "label double, n_c bigint")
     else:
         class_sizes = records.groupBy(*keys, "label").agg(F.sum("copies").alias("n_c"))
@@ -186,10 +189,8 @@ def fit_naive_bayes(weighted: DataFrame, records: DataFrame, labels: list[float]
         per_model = class_sizes.groupBy(*keys).agg(F.sum("n_c").alias("N"), F.count("*").alias("C"))
         classes = class_sizes.join(per_model, keys)
     else:
-        sizes = counts if counts is not None else [
-            (r["label"], r["n_c"]) for r in class_sizes.limit(_MAX_CLASSES + 1).collect()]
-        classes = (class_sizes.withColumn("N", F.lit(sum(n for _, n in sizes)))
-                   .withColumn("C", F.lit(len(sizes))))
+        classes = (class_sizes.withColumn("N", F.lit(sum(n for _, n in counts)))
+                   .withColumn("C", F.lit(len(counts))))
     classes = (classes.join(totals, keys + ["label"], "left")
                .withColumn("W_c", F.coalesce("W_c", F.lit(0.0)))
                .select(*keys, "label",
@@ -233,25 +234,34 @@ def predict(weighted: DataFrame, classes: DataFrame, features: DataFrame, labels
     keys = _keys(model_keys)
     rec = _keys(group_cols) + [id_col, "copies"]
     rec = rec + [k for k in keys if k not in rec]
-    label_array = F.array(*[F.lit(float(x)) for x in labels])
-    per_class = weighted.select(*rec, "feature", "weight", F.explode(label_array).alias("label"))
-    model = features.select(*keys, "label", "feature", "log_theta")
-    # A model has at most classes x num_features feature rows, so one model
-    # is broadcast; several models (e.g. one per fold) are joined by shuffle.
-    model = broadcast_within(model, n_models * len(labels) * num_features,
-                             max(len(labels), 1) * num_features)
-    cls = broadcast_within(classes.select(*keys, "label", "log_prior", "log_unseen"), n_models * len(labels))
-    scored = (per_class.join(model, keys + ["label", "feature"], "left")
-              .join(cls, keys + ["label"])
-              .withColumn("_term", F.col("weight") * F.coalesce("log_theta", "log_unseen")))
-    sums = scored.groupBy(*rec, "label", "log_prior").agg(F.sum("_term").alias("_s"))
-    ranked = sums.withColumn("_score", F.round(F.col("log_prior") + F.col("_s"), SCORE_DECIMALS))
-    # Per record: the best score and every (label, score), one per class, in
-    # one hash aggregate; the lowest label holding the best score wins.
-    best = ranked.groupBy(*rec).agg(F.max("_score").alias("_best"),
-                                    F.collect_list(F.struct("label", "_score")).alias("_all"))
-    winners = F.filter("_all", lambda c: c["_score"] == F.col("_best"))
-    return best.select(*rec, F.array_min(F.transform(winners, lambda c: c["label"])).alias("prediction"))
+    if not labels:
+        return weighted.select(*rec, F.lit(None).cast("double").alias("prediction")).limit(0)
+
+    def by_class(column: str, name: str) -> list[Column]:
+        """``column`` of each class side by side, in the order of ``labels``."""
+        return [F.max(F.when(F.col("label") == label, F.col(column))).alias(f"{name}{i}")
+                for i, label in enumerate(labels)]
+
+    # One row per feature holds every class, so a term row meets its model once.
+    model = (features.groupBy(*keys, "feature").agg(*by_class("log_theta", "_theta"))
+             .withColumn("_known", F.lit(True)))
+    model = broadcast_within(model, n_models * len(labels) * num_features, MAX_BROADCAST_WEIGHTS)
+    sums = (weighted.join(model, keys + ["feature"], "left").groupBy(*rec)
+            .agg(F.sum(F.when(F.col("_known").isNull(), F.col("weight")).otherwise(0.0)).alias("_unseen"),
+                 *[F.sum(F.col("weight") * F.coalesce(f"_theta{i}", F.lit(0.0))).alias(f"_sum{i}")
+                   for i in range(len(labels))]))
+    constants = F.struct(*by_class("log_prior", "_prior"), *by_class("log_unseen", "_rest")).alias("_class")
+    if keys:
+        sums = sums.join(broadcast_within(classes.groupBy(*keys).agg(constants), n_models), keys)
+    else:
+        sums = sums.withColumn("_class", classes.agg(constants).scalar())
+    # The best score wins, and of equal scores the lowest label.
+    best = F.array_max(F.array(*[F.struct(
+        F.round(F.col(f"_class._prior{i}") + F.col(f"_sum{i}")
+                + F.col("_unseen") * F.col(f"_class._rest{i}"), SCORE_DECIMALS).alias("score"),
+        F.lit(-i).alias("place")) for i in range(len(labels))]))
+    return sums.select(*rec, F.element_at(F.array(*[F.lit(float(x)) for x in labels]),
+                                          1 - best["place"]).alias("prediction"))
 
 
 def tally(scored: DataFrame, group_cols: list[str]) -> DataFrame:

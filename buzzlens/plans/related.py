@@ -69,10 +69,10 @@ def write_snapshots(top: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]
     hour = (F.col("batch_id") / 60).cast("long")
     ranked = surviving_words(top).select(*SNAPSHOT_COLUMNS)
     replace_partitions(ranked.withColumn("batch_hour", hour), f"{out_dir}/words", ["batch_hour"],
-                       one_file_each=True)
+                       by_keyword=True)
     packed = pack_top_words(top)
     replace_partitions(packed.withColumn("batch_hour", hour), f"{out_dir}/snapshots",
-                       ["batch_hour"], one_file_each=True)
+                       ["batch_hour"], by_keyword=True)
     return read_result(ranked, f"{out_dir}/words"), read_result(packed, f"{out_dir}/snapshots")
 
 

@@ -185,7 +185,7 @@ def keyword_tallies(records: DataFrame, classes: DataFrame, features: DataFrame,
 def write_tallies(tallies: DataFrame, path: str) -> None:
     """Replace the tallies of every batch hour present (a rerun adds nothing)."""
     replace_partitions(tallies.withColumn("batch_hour", (F.col("batch_id") / 60).cast("long")),
-                       path, ["batch_hour"], one_file_each=True)
+                       path, ["batch_hour"], by_keyword=True)
 
 
 def sentiment_backfill(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

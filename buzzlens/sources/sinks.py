@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from buzzlens.session import shared_dir
 
 MERGE_BUCKETS = 64
+# Files that a partition of results is split into, by keyword.
+RESULT_FILES = 4
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -30,16 +32,15 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str],
-                       one_file_each: bool = False) -> None:
+                       by_keyword: bool = False) -> None:
     """Overwrite the partitions present in ``df``, leaving the others.
 
-    ``one_file_each`` first gathers each partition value's rows into one
-    task, so every partition gets one file instead of one per writing task;
-    use it for small per-partition results (an hour of per-minute results),
-    not for raw data.
+    ``by_keyword`` first deals each partition value's rows to a few tasks by
+    their keyword, so a partition gets a few files instead of one per writing
+    task, and no task writes all of it.
     """
-    if one_file_each:
-        df = df.repartition(*partition_by)
+    if by_keyword:
+        df = df.repartition(*partition_by, F.pmod(F.xxhash64("keyword"), F.lit(RESULT_FILES)))
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 

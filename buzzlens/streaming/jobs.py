@@ -234,7 +234,7 @@ def merge_minutes(fresh: DataFrame, path: str, touched: DataFrame, hours: list[i
         kept = (existing.where(F.col("batch_hour").isin(hours))
                 .join(touched, _MINUTE_KEYS, "left_anti").select(*fresh.columns))
         fresh = materialize(fresh.unionByName(kept), stage)
-    replace_partitions(fresh, path, ["batch_hour"], one_file_each=True)
+    replace_partitions(fresh, path, ["batch_hour"], by_keyword=True)
 
 
 def _staging_job(spark: SparkSession, source: str, out_dir: str, name: str, tables_dir: str,
@@ -259,10 +259,13 @@ def _staging_job(spark: SparkSession, source: str, out_dir: str, name: str, tabl
         batch = batch.persist()
         replace_partitions(batch.withColumn("_epoch", F.lit(epoch_id)), staging, ["batch_hour", "_epoch"])
         # The hours one micro-batch spans: a short, bounded list.
-        hours = [r["batch_hour"] for r in batch.select("batch_hour").distinct().collect()]
+        hours = [r["batch_hour"] for r in batch.select("batch_hour").distinct().collect()
+                 if r["batch_hour"] is not None]
         if hours:
             touched = broadcast_within(batch.select(*_MINUTE_KEYS).distinct(), 60 * len(hours))
-            rows = (spark.read.parquet(staging).where(F.col("batch_hour").isin(hours))
+            # Only the touched hours' folders are listed, however long the history is.
+            rows = (spark.read.option("basePath", staging)
+                    .parquet(*[f"{staging}/batch_hour={hour}" for hour in hours])
                     .join(touched, _MINUTE_KEYS, "left_semi").drop("_epoch"))
             recompute(rows, touched, hours)
         batch.unpersist()
