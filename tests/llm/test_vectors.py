@@ -44,6 +44,20 @@ def test_linked_vectors_equal_all_pairs(table):
     assert all((got[r[0]].n_links, got[r[0]].component_id, got[r[0]].kept) == (0, r[0], True) for r in ODD)
 
 
+def test_dense_group_of_different_vectors_is_linked_whole(spark):
+    draw = np.random.default_rng(8)
+    points = draw.normal(size=(6000, 64))
+    points[:3000] = points[0] + draw.normal(size=(3000, 64)) * 0.14
+    points = points.astype(np.float32)
+    table = spark.createDataFrame([(i, x.tolist(), 1, "") for i, x in enumerate(points)], VECTORS)
+    points = points / np.linalg.norm(points.astype(float), axis=1)[:, None]
+    linked = (points @ points.T >= 0.98).sum(1) - 1
+    assert 1000 < linked[:3000].mean() < 2900
+    got = {r.vec_id: r for r in near_duplicate_vectors(table).collect()}
+    assert [got[i].n_links for i in range(6000)] == linked.tolist()
+    assert {got[i].component_id for i in np.flatnonzero(linked)} == {0}
+
+
 def test_search_recall_and_order(table):
     got = nearest_vectors(table, table.where("vec_id % 20 = 0"), k=10, width=64).collect()
     rows, points = whole(table.collect())
