@@ -7,6 +7,9 @@ as flat arrays, one row a shard, in the shared folder.  Queries go to every shar
 at the top layer, walk down, and the shards' results are merged.  Scores are inner products of the
 original vectors in double precision.
 
+Equal vectors are one point of a graph, which keeps the smallest of their ids: copies neither crowd
+out other vectors nor each other, and a query gets those that its ties call for.
+
 Vectors that are null, zero or not finite take no part, and a vector meets only those of its own
 length.  A query with fewer candidates than asked for gets all of them.
 """
@@ -160,8 +163,18 @@ def _walk(points: np.ndarray, links: np.ndarray, queries: np.ndarray, start: np.
     return np.take_along_axis(ids, order, 1)
 
 
+def distinct_vectors(rows: DataFrame, most: int) -> DataFrame:
+    """Each different ``vector`` of ``rows`` with its ``most`` smallest ids, and the least as ``id``."""
+    place = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    return (rows.withColumn("place", place).where(F.col("place") <= most).groupBy("vector")
+            .agg(F.min("id").alias("id"), F.sort_array(F.collect_list("id")).alias("copies")))
+
+
 def build_index(vectors: DataFrame, folder: str, *, shard_rows: int = 16384) -> DataFrame:
-    """One row a shard: ids, vectors and graph of its part of ``vectors`` (``id``, ``vector``)."""
+    """One row a shard: ids, vectors and graph of its part of ``vectors``.
+
+    ``vectors`` has the columns of ``distinct_vectors``; ``counts`` says how many ids each has.
+    """
     shards = max(1, math.ceil(vectors.count() / shard_rows))
 
     def build(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
@@ -169,18 +182,19 @@ def build_index(vectors: DataFrame, folder: str, *, shard_rows: int = 16384) ->
         points = np.stack(rows["vector"].to_numpy()).astype(np.float64)
         graph = Graph.build(points)
         return pd.DataFrame([{
-            "size": key[0], "shard": key[1], "ids": rows["id"].to_numpy(np.int64).tobytes(),
+            "size": key[0], "shard": key[1], "ids": np.concatenate(rows["copies"].to_list()).astype(np.int64).tobytes(),
+            "counts": rows["copies"].map(len).to_numpy(np.int64).tobytes(),
             "vectors": points.tobytes(),
             "members": [x.astype(np.int32).tobytes() for x in graph.members],
             "links": [x.astype(np.int32).tobytes() for x in graph.links]}])
 
-    dealt = vectors.select("id", "vector", F.size("vector").alias("size"),
+    dealt = vectors.select("id", "vector", "copies", F.size("vector").alias("size"),
                            F.xxhash64("id").alias("mixed"))
     return materialize(
         dealt.withColumn("shard", F.pmod("mixed", F.lit(shards)).cast("int"))
         .groupBy("size", "shard").applyInPandas(
-            build, "size int, shard int, ids binary, vectors binary, "
-                   "members array<binary>, links array<binary>"), folder)
+            build, "size int, shard int, ids binary, counts binary, "
+                   "vectors binary, members array<binary>, links array<binary>"), folder)
 
 
 def search_index(index: DataFrame, queries: DataFrame, *, k: int, width: int,
@@ -198,15 +212,17 @@ def search_index(index: DataFrame, queries: DataFrame, *, k: int, width: int,
         if len(asked) and len(shard):
             row = shard.iloc[0]
             ids = np.frombuffer(row["ids"], np.int64)
-            vectors = np.frombuffer(row["vectors"]).reshape(len(ids), -1)
+            counts = np.frombuffer(row["counts"], np.int64)
+            vectors = np.frombuffer(row["vectors"]).reshape(len(counts), -1)
             members = [np.frombuffer(x, np.int32) for x in row["members"]]
-            graph = Graph(np.column_stack([vectors, np.zeros(len(ids))]).astype(np.float32),
+            graph = Graph(np.column_stack([vectors, np.zeros(len(counts))]).astype(np.float32),
                           members, [np.frombuffer(x, np.int32).reshape(len(m), -1)
                                     for m, x in zip(members, row["links"], strict=True)])
             for lo in range(0, len(asked), 256):
                 part = asked.iloc[lo:lo + 256]
-                found.append(_nearest(graph, ids, vectors, part["id"].to_numpy(np.int64),
-                                      np.stack(part["vector"].to_numpy()).astype(float), k, width))
+                found.append(_nearest(
+                    graph, ids, counts, vectors, part["id"].to_numpy(np.int64),
+                    np.stack(part["vector"].to_numpy()).astype(float), k, width))
         return pd.concat(found)
 
     found = (asked.groupBy("length", "part", "block")
@@ -217,17 +233,27 @@ def search_index(index: DataFrame, queries: DataFrame, *, k: int, width: int,
             .select("query_id", "rank", "vec_id", "score"))
 
 
-def _nearest(graph: Graph, ids, vectors, query_ids, queries, k: int, width: int) -> pd.DataFrame:
-    rows = graph.search(queries, min(max(width, k + 1), len(ids)))
-    at, column = np.nonzero(rows < len(ids))
-    rows = rows[at, column]
-    at, rows = (x[ids[rows] != query_ids[at]] for x in (at, rows))
+def _nearest(graph: Graph, ids, counts, vectors, query_ids, queries, k: int,
+             width: int) -> pd.DataFrame:
+    rows = graph.search(queries, min(max(width, k + 1), len(counts)))
+    at, column = np.nonzero(rows < len(counts))
+    rows, first = rows[at, column], np.cumsum(counts) - counts
     scores = np.einsum("ij,ij->i", queries[at], vectors[rows])
-    order = np.lexsort((ids[rows], -scores, at))
-    at, rows, scores = at[order], rows[order], scores[order]
-    best = np.arange(len(at)) - np.searchsorted(at, at) < k
-    return pd.DataFrame({"query_id": query_ids[at[best]], "vec_id": ids[rows[best]],
-                         "score": scores[best]})
+    # one more than asked for, as the query itself may be the only copy of one
+    at, rows, scores = _best(at, ids[first[rows]], scores, k + 1, rows)
+    n = counts[rows]
+    place = np.repeat(first[rows] - np.cumsum(n) + n, n) + np.arange(n.sum())
+    at, scores, found = np.repeat(at, n), np.repeat(scores, n), ids[place]
+    other = found != query_ids[at]
+    at, found, scores = _best(at[other], found[other], scores[other], k, found[other])
+    return pd.DataFrame({"query_id": query_ids[at], "vec_id": found, "score": scores})
+
+
+def _best(at, ids, scores, most: int, values) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query, value and score of each query's ``most`` highest scores, ties to the smaller id."""
+    order = np.lexsort((ids, -scores, at))
+    order = order[np.arange(len(at)) - np.searchsorted(at[order], at[order]) < most]
+    return at[order], values[order], scores[order]
 
 
 def nearest_vectors(table: DataFrame, queries: DataFrame, *, id: str = "vec_id",
@@ -236,5 +262,7 @@ def nearest_vectors(table: DataFrame, queries: DataFrame, *, id: str = "vec_id",
     rows, asked = (x.where(usable(F.col(vector))).select(F.col(id).alias("id"),
                                                          F.col(vector).alias("vector"))
                    for x in (table, queries))
-    index = build_index(rows, f"{run_dir(table.sparkSession, 'vector_search')}/index")
+    folder = run_dir(table.sparkSession, "vector_search")
+    distinct = materialize(distinct_vectors(rows, k + 1), f"{folder}/distinct")
+    index = build_index(distinct, f"{folder}/index")
     return search_index(index, asked, k=k, width=width)

@@ -77,6 +77,18 @@ def test_search_recall_and_order(table):
     assert hits >= 0.9 * 10 * len({r.query_id for r in got})
 
 
+def test_copies_are_found_by_smallest_id_and_hide_nothing(spark):
+    points = np.random.default_rng(9).normal(size=(900, 8)).astype(np.float32)
+    points[100:700] = points[0]
+    table = spark.createDataFrame([(i, x.tolist(), 0, "") for i, x in enumerate(points)], VECTORS)
+    got = nearest_vectors(table, table.where("vec_id in (0, 103, 650, 800)"), k=10, width=32).collect()
+    points = points.astype(float)
+    for query in (0, 103, 650, 800):
+        scores = (points @ points[query]).round(9)
+        best = [i for i in np.lexsort((np.arange(900), -scores)) if i != query][:10]
+        assert [r.vec_id for r in sorted(got, key=lambda r: r["rank"]) if r.query_id == query] == best
+
+
 def test_few_candidates_are_all_found(spark):
     rows = [(i, [float(i), 1.0], 0, "") for i in range(5)]
     got = nearest_vectors(*[spark.createDataFrame(rows, VECTORS)] * 2, k=20).collect()
