@@ -1,7 +1,7 @@
 """Licences of files, from their notices and from the licence files of the folders above.
 
 Every line of a file is held against short licence notices by TF-IDF cosine.  Document frequencies
-count the lines of all files; a word of no notice counts as one never seen.
+count the lines of all files, for every word.
 A file without a notice of its own takes the licence of the nearest folder above it
 whose licence file has one.
 
@@ -60,10 +60,12 @@ def notices(files: DataFrame, path: str, text: str, known: list[tuple[str, str]]
                          F.posexplode(F.split(text, "\n")).alias("line", "text")).select(
         "path", "line", _once(_words(F.col("text"))).alias("words"))
 
-    found = F.array_distinct(F.filter("words", lambda w: w.isin(vocabulary)))
     # the null beside each line's words counts the lines
-    counts = lines.select(F.explode(F.array_append(found, F.lit(None))).alias("term"))
-    df = {r.term: r.n for r in counts.groupBy("term").agg(F.count("*").alias("n")).collect()}
+    counts = materialize(
+        lines.select(F.explode(F.array_append(F.array_distinct("words"), F.lit(None))).alias("term"))
+        .groupBy("term").agg(F.count("*").alias("n")), f"{folder}/terms")
+    df = {r.term: r.n for r in counts.where(
+        F.col("term").isNull() | F.col("term").isin(vocabulary)).collect()}
     rare = math.log(1 + df.get(None, 0)) + 1
     idf = {t: rare - math.log(1 + df.get(t, 0)) for t in vocabulary}
 
@@ -73,14 +75,13 @@ def notices(files: DataFrame, path: str, text: str, known: list[tuple[str, str]]
         shares[notice] = {t: n * idf[t] / length for t, n in words.items()}
     near = lines.where(F.exists("words", lambda w: w.isin(
         _needed(shares.values(), least_cosine))))
-    weights = _table(spark, [(t, x) for t, x in idf.items()], "term", "idf")
     shares = _table(spark, [(t, i, known[i][0], x) for i, ts in shares.items()
                             for t, x in ts.items()], "term", "notice", "license", "share")
     weighed = materialize(
         near.select("path", "line", F.explode("words").alias("term"))
         .groupBy("path", "line", "term").agg(F.count("*").alias("tf"))
-        .join(F.broadcast(weights), "term", "left").select(
-            "path", "line", "term", (F.col("tf") * F.coalesce("idf", F.lit(rare))).alias("weight")),
+        .join(counts, "term").select(
+            "path", "line", "term", (F.col("tf") * (rare - F.log1p("n"))).alias("weight")),
         f"{folder}/lines")
     lengths = weighed.groupBy("path", "line").agg(F.sqrt(F.sum(F.col("weight") ** 2))
                                                   .alias("length"))

@@ -206,6 +206,13 @@ def test_licences_come_from_notices_and_folders(spark):
         None: (None, None), "g/h.py": (None, None)}
 
 
+def test_common_words_around_a_notice_do_not_hide_it(spark):
+    files = [(f"{i}.txt", "it is\nby the side of it\nthat is it") for i in range(400)]
+    files += [("a.txt", "That side of it is licensed under the MIT License.")]
+    got = licenses.file_licenses(spark.createDataFrame(files, "path string, text string"))
+    assert {r.path: r.license for r in got.collect() if r.license} == {"a.txt": "MIT"}
+
+
 def test_empty_tables_give_empty_results(spark, scratch):
     none = spark.createDataFrame([], DOCS)
     assert simhash.near_duplicates(none).count() == 0
