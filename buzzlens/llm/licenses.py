@@ -1,6 +1,7 @@
 """Licences of files, from their notices and from the licence files of the folders above.
 
-Every line of a file is held against short licence notices by TF-IDF cosine.  Document frequencies
+Every line and paragraph of a file is held against short notices and standard headers by TF-IDF
+cosine; whole licence files and the comments that open other files, against whole licence texts.  Document frequencies
 count the lines of all files, for every word.
 A file without a notice of its own takes the licence of the nearest folder above it
 whose licence file has one.
@@ -11,9 +12,11 @@ keep their own notice and inherit nothing.
 
 from __future__ import annotations
 
+import json
 import math
 from collections import Counter
 from collections.abc import Iterable
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,11 +36,33 @@ NOTICES = [
     ("MIT", "Released under the MIT License"),
     ("MIT", "Licensed under the MIT License"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    *((name.removesuffix("-only").removesuffix("-or-later"), f"SPDX-License-Identifier: {name}")
+      for name in ("Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0", "MIT", "MPL-2.0", *(
+          f"{name}{end}" for name in ("AGPL-3.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0")
+          for end in ("", "-only", "-or-later")))),
 ]
 LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)(\.[a-z]+)?$"
+# Lines without words part paragraphs, also inside a comment.
+_GAP = r"\n(?:[^a-zA-Z0-9\n]*+\n)++"
+_OPENING_COMMENT = (r"^\s*+(?:/\*[\s\S]*?\*/|<!--[\s\S]*?-->"
+                    r"|(?:(?:#|//|--|;|%)[^\n]*+\s*+)++)")
 _BETWEEN_WORDS = r"[^a-z0-9.-]+|\.(?![0-9])|(?<![a-z0-9])-"
 
 
+def license_texts() -> list[tuple[str, str]]:
+    """SPDX identifiers and texts of whole licences."""
+    folder = Path(__file__).parent / "license_texts"
+    return [(x.stem, x.read_text("utf-8")) for x in sorted(folder.glob("*.txt"))]
+
+
+def standard_headers() -> list[tuple[str, str]]:
+    """The headers that licences ask for in source files, whole and by the paragraph that names them."""
+    folder = Path(__file__).parent / "license_texts" / "headers"
+    found = [(x.stem, x.read_text("utf-8")) for x in sorted(folder.glob("*.txt"))]
+    permission = dict(license_texts())["MIT"].split("\n\n")[1]
+    return [*found, *((name, text.split("\n\n")[0]) for name, text in found), ("MIT", permission)]
+
+
 def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), _BETWEEN_WORDS), "")
 
@@ -48,8 +73,9 @@ def _once(value: Column) -> Column:
 
 
 def notices(files: DataFrame, path: str, text: str, known: list[tuple[str, str]],
-            least_cosine: float) -> DataFrame:
+            texts: list[tuple[str, str]], least_cosine: float) -> DataFrame:
     """``path``, ``license`` and ``cosine`` of the best notice in each file that has one."""
+    n_short, known = len(known), [*known, *texts]
     spark, folder = files.sparkSession, run_dir(files.sparkSession, "licenses")
     listed = spark.range(1).select(F.posexplode(F.array(*(F.lit(n) for _, n in known)))
                                    .alias("notice", "text"))
@@ -60,12 +86,23 @@ def notices(files: DataFrame, path: str, text: str, known: list[tuple[str, str]]
                          F.posexplode(F.split(text, "\n")).alias("line", "text")).select(
         "path", "line", _once(_words(F.col("text"))).alias("words"))
 
+    named = F.coalesce(F.col(path).rlike(LICENSE_FILE), F.lit(False))
+    whole = F.when(named, F.col(text)).otherwise(F.regexp_extract(text, _OPENING_COMMENT, 0))
+    # paragraphs count down from -1, as lines count up from 0
+    paragraphs = (files.select(F.col(path).alias("path"), F.posexplode(F.split(text, _GAP))
+                               .alias("line", "text")).where(F.contains("text", F.lit("\n")))
+                  .select("path", (-1 - F.col("line")).alias("line"),
+                          _once(_words(F.col("text"))).alias("words")))
+    wholes = (files.select(F.col(path).alias("path"), whole.alias("text")).where("text != ''")
+              .select("path", F.lit(0).alias("line"), _words(F.col("text")).alias("words")))
+
     # the null beside each line's words counts the lines
     counts = materialize(
         lines.select(F.explode(F.array_append(F.array_distinct("words"), F.lit(None))).alias("term"))
         .groupBy("term").agg(F.count("*").alias("n")), f"{folder}/terms")
-    df = {r.term: r.n for r in counts.where(
-        F.col("term").isNull() | F.col("term").isin(vocabulary)).collect()}
+    listed = _table(spark, [(t,) for t in [*vocabulary, None]], "term string")
+    df = {r.term: r.n for r in counts.join(F.broadcast(listed), counts.term.eqNullSafe(listed.term))
+          .select(counts.term, "n").collect()}
     rare = math.log(1 + df.get(None, 0)) + 1
     idf = {t: rare - math.log(1 + df.get(t, 0)) for t in vocabulary}
 
@@ -73,21 +110,25 @@ def notices(files: DataFrame, path: str, text: str, known: list[tuple[str, str]]
     for notice, words in terms.items():
         length = math.hypot(*(n * idf[t] for t, n in words.items()))
         shares[notice] = {t: n * idf[t] / length for t, n in words.items()}
-    near = lines.where(F.exists("words", lambda w: w.isin(
-        _needed(shares.values(), least_cosine))))
-    shares = _table(spark, [(t, i, known[i][0], x) for i, ts in shares.items()
-                            for t, x in ts.items()], "term", "notice", "license", "share")
+    needed = _needed([shares[i] for i in range(n_short)], least_cosine)
+    near = (lines.unionAll(paragraphs).where(F.exists("words", lambda w: w.isin(needed)))
+            .withColumn("whole", F.lit(False)).unionAll(wholes.withColumn("whole", F.lit(True))))
+    shares = materialize(_table(
+        spark, [(t, i, known[i][0], i >= n_short, x) for i, ts in shares.items()
+                for t, x in ts.items()],
+        "term string, notice int, license string, whole boolean, share double"), f"{folder}/shares")
     weighed = materialize(
-        near.select("path", "line", F.explode("words").alias("term"))
-        .groupBy("path", "line", "term").agg(F.count("*").alias("tf"))
+        near.select("path", "whole", "line", F.explode("words").alias("term"))
+        .groupBy("path", "whole", "line", "term").agg(F.count("*").alias("tf"))
         .join(counts, "term").select(
-            "path", "line", "term", (F.col("tf") * (rare - F.log1p("n"))).alias("weight")),
+            "path", "whole", "line", "term", (F.col("tf") * (rare - F.log1p("n"))).alias("weight")),
         f"{folder}/lines")
-    lengths = weighed.groupBy("path", "line").agg(F.sqrt(F.sum(F.col("weight") ** 2))
+    lengths = weighed.groupBy("path", "whole", "line").agg(F.sqrt(F.sum(F.col("weight") ** 2))
                                                   .alias("length"))
-    best = (weighed.join(F.broadcast(shares), "term").groupBy("path", "line", "notice", "license")
-            .agg(F.sum(F.col("weight") * F.col("share")).alias("dot"))
-            .join(lengths, ["path", "line"])
+    best = (weighed.join(F.broadcast(shares), ["term", "whole"]).groupBy("path", "whole", "line", "notice", "license")
+            .agg(F.sum(F.col("weight") * F.col("share")).alias("dot"),
+                 F.count("*").alias("shared")).where("shared > 1")
+            .join(lengths, ["path", "whole", "line"])
             .select("path", "license", (F.col("dot") / F.col("length")).alias("cosine"))
             .where(F.col("cosine") >= least_cosine)
             .groupBy("path").agg(_best("cosine", "license")))
@@ -111,11 +152,11 @@ def _needed(shares: Iterable[dict[str, float]], least_cosine: float) -> list[str
     return sorted(needed)
 
 
-def _table(spark: SparkSession, rows: list[tuple], *names: str) -> DataFrame:
+def _table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     """A small table from values, without Python on the executors."""
-    return spark.range(1).select(F.inline(F.array(*(
-        F.struct(*(F.lit(x).alias(n) for n, x in zip(names, row, strict=True)))
-        for row in rows))))
+    names = [x.split()[0] for x in schema.split(", ")]
+    values = json.dumps([dict(zip(names, row, strict=True)) for row in rows])
+    return spark.range(1).select(F.inline(F.from_json(F.lit(values), f"array<struct<{schema}>>")))
 
 
 def _best(cosine: str, name: str) -> Column:
@@ -124,13 +165,17 @@ def _best(cosine: str, name: str) -> Column:
 
 
 def file_licenses(files: DataFrame, path: str = "path", text: str = "text", *,
-                  known: list[tuple[str, str]] = NOTICES, least_cosine: float = 0.8) -> DataFrame:
+                  known: list[tuple[str, str]] | None = None,
+                  texts: list[tuple[str, str]] | None = None, least_cosine: float = 0.8) -> DataFrame:
     """``files`` without the text, with ``license``, ``cosine`` and ``license_from``.
 
     ``license_from`` is the file's own path or that of the folder it inherits from; all
-    three are null where no licence is found.
+    three are null where no licence is found.  ``known`` holds short notices and headers, ``texts``
+    whole licences; by default those of this module.
     """
-    own = notices(files, path, text, known, least_cosine)
+    known = [*NOTICES, *standard_headers()] if known is None else known
+    texts = license_texts() if texts is None else texts
+    own = notices(files, path, text, known, texts, least_cosine)
     folder = F.regexp_replace("path", "/?[^/]*$", "")
     given = (own.where(F.col("path").rlike(LICENSE_FILE)).groupBy(folder.alias("above"))
              .agg(_best("cosine", "license"))

@@ -206,6 +206,19 @@ def test_licences_come_from_notices_and_folders(spark):
         None: (None, None), "g/h.py": (None, None)}
 
 
+def test_licence_files_and_headers_are_known(spark):
+    texts, headers = dict(licenses.license_texts()), dict(licenses.standard_headers()[:7])
+    files = [(f"{name}/LICENSE", f"Copyright (c) 2020 A. Writer\n\n{text}", name)
+             for name, text in texts.items()]
+    files += [(f"src/{name}.c", "/* Copyright 2021 B. Writer\n *\n * " + text.replace("\n", "\n * ")
+               + "*/\nint x;", name) for name, text in headers.items()]
+    files += [("src/b.py", "# " + texts["BSD-3-Clause"].replace("\n", "\n# ") + "\nx = 1", "BSD-3-Clause"),
+              ("src/s.py", "# SPDX-License-Identifier: MIT\nx = 1", "MIT"), ("MIT/a/b.py", "x = 1", "MIT"),
+              ("src/none.py", "# Prints the sum\n# of two numbers\nx = 1", None)]
+    got = licenses.file_licenses(spark.createDataFrame(files, "path string, text string, name string"))
+    assert {r.path: r.license for r in got.collect()} == {path: name for path, _, name in files}
+
+
 def test_common_words_around_a_notice_do_not_hide_it(spark):
     files = [(f"{i}.txt", "it is\nby the side of it\nthat is it") for i in range(400)]
     files += [("a.txt", "That side of it is licensed under the MIT License.")]
