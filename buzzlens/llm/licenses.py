@@ -1,8 +1,8 @@
 """Licences of files, from their notices and from the licence files of the folders above.
 
 Every line and paragraph of a file is held against short notices and standard headers by TF-IDF
-cosine; whole licence files and the comments that open other files, against whole licence texts.  Document frequencies
-count the lines of all files, for every word.
+cosine; whole licence files, and the comments that open other files, against whole licence texts.
+Document frequencies count the lines of all files, for every word.
 A file without a notice of its own takes the licence of the nearest folder above it
 whose licence file has one.
 
@@ -72,9 +72,17 @@ def _once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def _key(path: str, text: str) -> Column:
+    """The same for files that have the same notices: those with equal texts, if both or neither
+    are licence files by name."""
+    named = F.coalesce(F.col(path).rlike(LICENSE_FILE), F.lit(False)).cast("string")
+    return F.unhex(F.md5(F.concat(named, F.col(text))))
+
+
 def notices(files: DataFrame, path: str, text: str, known: list[tuple[str, str]],
             texts: list[tuple[str, str]], least_cosine: float) -> DataFrame:
-    """``path``, ``license`` and ``cosine`` of the best notice in each file that has one."""
+    """``key`` (of ``_key``), ``license`` and ``cosine`` of the best notice in each file that has one."""
+    key = _key(path, text)
     n_short, known = len(known), [*known, *texts]
     spark, folder = files.sparkSession, run_dir(files.sparkSession, "licenses")
     listed = spark.range(1).select(F.posexplode(F.array(*(F.lit(n) for _, n in known)))
@@ -82,19 +90,22 @@ def notices(files: DataFrame, path: str, text: str, known: list[tuple[str, str]]
     terms = {r.notice: Counter(r.words)
              for r in listed.select("notice", _words(F.col("text")).alias("words")).collect()}
     vocabulary = sorted(set().union(*terms.values()))
-    lines = files.select(F.col(path).alias("path"),
+    lines = files.select(key.alias("key"),
                          F.posexplode(F.split(text, "\n")).alias("line", "text")).select(
-        "path", "line", _once(_words(F.col("text"))).alias("words"))
+        "key", "line", _once(_words(F.col("text"))).alias("words"))
 
     named = F.coalesce(F.col(path).rlike(LICENSE_FILE), F.lit(False))
     whole = F.when(named, F.col(text)).otherwise(F.regexp_extract(text, _OPENING_COMMENT, 0))
-    # paragraphs count down from -1, as lines count up from 0
-    paragraphs = (files.select(F.col(path).alias("path"), F.posexplode(F.split(text, _GAP))
-                               .alias("line", "text")).where(F.contains("text", F.lit("\n")))
-                  .select("path", (-1 - F.col("line")).alias("line"),
-                          _once(_words(F.col("text"))).alias("words")))
-    wholes = (files.select(F.col(path).alias("path"), whole.alias("text")).where("text != ''")
-              .select("path", F.lit(0).alias("line"), _words(F.col("text")).alias("words")))
+    # each line's words, and those of each paragraph of several lines
+    paragraphs = files.select(key.alias("key"), F.posexplode(F.split(text, _GAP))
+                              .alias("paragraph", "text")).select(
+        "key", "paragraph", _once(F.transform(F.split("text", "\n"), _words)).alias("words"))
+    units = paragraphs.select("key", "paragraph", F.posexplode(F.when(
+        F.size("words") > 1, F.array_append("words", F.flatten("words"))).otherwise(F.col("words")))
+        .alias("line", "words")).select(
+        "key", (F.shiftleft(F.col("paragraph").cast("long"), 32) + F.col("line")).alias("line"), "words")
+    wholes = (files.select(key.alias("key"), whole.alias("text")).where("text != ''")
+              .select("key", F.lit(0).cast("long").alias("line"), _words(F.col("text")).alias("words")))
 
     # the null beside each line's words counts the lines
     counts = materialize(
@@ -111,28 +122,28 @@ def notices(files: DataFrame, path: str, text: str, known: list[tuple[str, str]]
         length = math.hypot(*(n * idf[t] for t, n in words.items()))
         shares[notice] = {t: n * idf[t] / length for t, n in words.items()}
     needed = _needed([shares[i] for i in range(n_short)], least_cosine)
-    near = (lines.unionAll(paragraphs).where(F.exists("words", lambda w: w.isin(needed)))
+    near = (units.where(F.exists("words", lambda w: w.isin(needed)))
             .withColumn("whole", F.lit(False)).unionAll(wholes.withColumn("whole", F.lit(True))))
     shares = materialize(_table(
         spark, [(t, i, known[i][0], i >= n_short, x) for i, ts in shares.items()
                 for t, x in ts.items()],
         "term string, notice int, license string, whole boolean, share double"), f"{folder}/shares")
     weighed = materialize(
-        near.select("path", "whole", "line", F.explode("words").alias("term"))
-        .groupBy("path", "whole", "line", "term").agg(F.count("*").alias("tf"))
+        near.select("key", "whole", "line", F.explode("words").alias("term"))
+        .groupBy("key", "whole", "line", "term").agg(F.count("*").alias("tf"))
         .join(counts, "term").select(
-            "path", "whole", "line", "term", (F.col("tf") * (rare - F.log1p("n"))).alias("weight")),
+            "key", "whole", "line", "term", (F.col("tf") * (rare - F.log1p("n"))).alias("weight")),
         f"{folder}/lines")
-    lengths = weighed.groupBy("path", "whole", "line").agg(F.sqrt(F.sum(F.col("weight") ** 2))
+    lengths = weighed.groupBy("key", "whole", "line").agg(F.sqrt(F.sum(F.col("weight") ** 2))
                                                   .alias("length"))
-    best = (weighed.join(F.broadcast(shares), ["term", "whole"]).groupBy("path", "whole", "line", "notice", "license")
+    best = (weighed.join(F.broadcast(shares), ["term", "whole"]).groupBy("key", "whole", "line", "notice", "license")
             .agg(F.sum(F.col("weight") * F.col("share")).alias("dot"),
                  F.count("*").alias("shared")).where("shared > 1")
-            .join(lengths, ["path", "whole", "line"])
-            .select("path", "license", (F.col("dot") / F.col("length")).alias("cosine"))
+            .join(lengths, ["key", "whole", "line"])
+            .select("key", "license", (F.col("dot") / F.col("length")).alias("cosine"))
             .where(F.col("cosine") >= least_cosine)
-            .groupBy("path").agg(_best("cosine", "license")))
-    return materialize(best.select("path", "best.license", (-F.col("best.far")).alias("cosine")),
+            .groupBy("key").agg(_best("cosine", "license")))
+    return materialize(best.select("key", "best.license", (-F.col("best.far")).alias("cosine")),
                        f"{folder}/notices")
 
 
@@ -176,8 +187,10 @@ def file_licenses(files: DataFrame, path: str = "path", text: str = "text", *,
     known = [*NOTICES, *standard_headers()] if known is None else known
     texts = license_texts() if texts is None else texts
     own = notices(files, path, text, known, texts, least_cosine)
-    folder = F.regexp_replace("path", "/?[^/]*$", "")
-    given = (own.where(F.col("path").rlike(LICENSE_FILE)).groupBy(folder.alias("above"))
+    folder = F.regexp_replace(path, "/?[^/]*$", "")
+    rows = files.withColumn("notice_key", _key(path, text)).drop(text)
+    given = (rows.where(F.col(path).rlike(LICENSE_FILE)).join(own, F.col("notice_key") == own.key)
+             .groupBy(folder.alias("above"))
              .agg(_best("cosine", "license"))
              .select("above", F.col("best.license").alias("given"),
                      (-F.col("best.far")).alias("given_cosine")))
@@ -190,10 +203,8 @@ def file_licenses(files: DataFrame, path: str = "path", text: str = "text", *,
     nearest = (above.join(given, "above").groupBy("folder")
                .agg(F.max(F.struct("depth", "above", "given", "given_cosine")).alias("up"))
                .select(F.col("folder").alias("in_folder"), "up.above", "up.given", "up.given_cosine"))
-    rows = files.drop(text)
-    return (rows.join(own.withColumnRenamed("path", "own_path"), F.col(path) == F.col("own_path"),
-                      "left")
+    return (rows.join(own, F.col("notice_key") == own.key, "left")
             .join(nearest, F.regexp_replace(path, "/?[^/]*$", "") == F.col("in_folder"), "left")
-            .select(*rows.columns, F.coalesce("license", "given").alias("license"),
+            .select(*files.drop(text).columns, F.coalesce("license", "given").alias("license"),
                     F.coalesce("cosine", "given_cosine").alias("cosine"),
-                    F.coalesce("own_path", "above").alias("license_from")))
+                    F.coalesce(F.when(own.license.isNotNull(), F.col(path)), "above").alias("license_from")))

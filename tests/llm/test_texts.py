@@ -219,6 +219,13 @@ def test_licence_files_and_headers_are_known(spark):
     assert {r.path: r.license for r in got.collect()} == {path: name for path, _, name in files}
 
 
+def test_files_without_a_path_keep_their_own_notice(spark):
+    files = [(None, "Released under the MIT License", 1), (None, "Licensed under CC BY 4.0", 2), (None, "x", 3)]
+    got = licenses.file_licenses(spark.createDataFrame(files, "path string, text string, n int"))
+    assert {r.n: (r.license, r.license_from) for r in got.collect()} == {
+        1: ("MIT", None), 2: ("CC-BY-4.0", None), 3: (None, None)}
+
+
 def test_common_words_around_a_notice_do_not_hide_it(spark):
     files = [(f"{i}.txt", "it is\nby the side of it\nthat is it") for i in range(400)]
     files += [("a.txt", "That side of it is licensed under the MIT License.")]
