@@ -9,6 +9,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from buzzlens.llm.lexical import rank_documents
+from buzzlens.llm.lines import remove_repeated_lines
+from buzzlens.llm.merkle import folded, leaf_digest, proof_digests, prove
 from buzzlens.llm.mixing import mix_counts
 from buzzlens.llm.ordering import write_training_order
 from buzzlens.llm.pieces import PieceModel, encode_texts
@@ -130,3 +133,29 @@ def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     vectors = table(spark, tables_dir, "embeddings")
     return nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that share most with each benchmark item, to find leaked test questions."""
+    return rank_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"),
+                          k=20)
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines dropped from every document as boilerplate, and a digest of the lines kept."""
+    return remove_repeated_lines(table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check a copy of the documents against a manifest; half of the copy has lost its line breaks."""
+    def leaf(text: Column) -> Column:
+        return leaf_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars")), text)
+
+    damaged = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    copied = F.when(damaged, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    proofs = prove(table(spark, tables_dir, "documents"), leaf(F.col("text")), current=leaf(copied))
+    return proofs.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(proof_digests(F.col("proof")), 256)
+        .alias("proof_sha256"), folded(F.col("current"), F.col("proof")).alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
