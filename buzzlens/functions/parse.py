@@ -113,9 +113,10 @@ def decode_dict_text_legacy(text: Column) -> Column:
 
 
 # Characters Python prints raw in a string's repr are the printable ones; the
-# others are escaped.  Unassigned code points are left out of this class on
-# purpose: the JVM's Unicode tables can be older than the data's emoji.
-NON_PRINTABLE = r"[\p{Cc}\p{Cf}\p{Cs}\p{Co}\p{Zl}\p{Zp}\p{Zs}&&[^ ]]"
+# others are escaped, code points without a character included.  Those among the pictographs
+# and rare ideographs count as printable: the JVM's Unicode tables can be older than the data's emoji.
+NON_PRINTABLE = (r"[\p{Cc}\p{Cf}\p{Cs}\p{Co}\p{Zl}\p{Zp}\p{Zs}\p{Cn}"
+                 r"&&[^ ]&&[^\x{1F000}-\x{1FAFF}\x{20000}-\x{3FFFD}]]")
 
 
 def _escape_char(c: Column) -> Column:
@@ -152,14 +153,17 @@ def render_dict_text(pairs: Column) -> Column:
 def plain_double_text(value: Column) -> Column:
     """A double as the shortest decimal that reads back as the same value.
 
-    Plain notation with at least one fractional digit, e.g. 50.0, 33.33333333333333,
-    0.00005.  For values from 0 to below ten million.
+    Plain notation with at least one fractional digit, e.g. 50.0, 33.33333333333333, -0.00005.
     """
-    text = value.cast("string")  # small values read 3.25E-4
+    text = F.abs(value).cast("string")  # very small and large values read 3.25E-4 and 1.0E8
     digits = F.regexp_replace(F.regexp_replace(text, "E.*$", ""), r"\.0$|\.", "")
-    zeros = F.regexp_extract(text, r"E-([0-9]+)$", 1).try_cast("int") - 1
-    return F.when(text.contains("E-"), F.concat(F.lit("0."), F.repeat(F.lit("0"), zeros), digits)) \
-        .otherwise(text)
+    power = F.regexp_extract(text, r"E(-?[0-9]+)$", 1).try_cast("int")
+    whole = F.rpad(digits, power + 1, "0")
+    rest = F.substring(digits, power + 2, F.length(digits))
+    plain = (F.when(power < 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits))
+             .when(power > 0, F.concat(whole, F.lit("."), F.when(rest == "", "0").otherwise(rest)))
+             .otherwise(text))
+    return F.when(value < 0, F.concat(F.lit("-"), plain)).otherwise(plain)
 
 
 def positive_ratio(pos: Column, neg: Column) -> Column:

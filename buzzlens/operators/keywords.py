@@ -9,12 +9,15 @@ and the join run in one pipelined stage with no shuffle of the messages.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buzzlens.functions.text import keyword_tokens
 from buzzlens.operators.util import bounded_broadcast
 
+# Characters that a keyword is filed under when it may stand anywhere in a text.
+PIECE = 3
+
 
 def tracked_keywords(watchlist: DataFrame) -> DataFrame:
     """Distinct (keyword, lang): keywords lower-cased and trimmed."""
@@ -38,17 +41,34 @@ def match_keywords(messages: DataFrame, keywords: DataFrame) -> DataFrame:
     return joined.drop("_token", "kw_lang")
 
 
+def _pieces(text: Column, size: int) -> Column:
+    """The distinct runs of ``size`` characters of a text."""
+    def runs(chars: Column) -> Column:
+        return F.transform(F.slice(chars, 1, F.greatest(F.size(chars) - size + 1, F.lit(0))),
+                           lambda c, i: F.concat(c, *(F.get(chars, i + k) for k in range(1, size))))
+
+    # passed on as an array's one element, so that a text is taken apart once and not for each run
+    chars = F.regexp_extract_all(text, F.lit("(?s)."), 0)
+    return F.array_distinct(F.transform(F.array(chars), runs)[0])
+
+
 def match_substrings(messages: DataFrame, keywords: DataFrame) -> DataFrame:
     """Messages whose lower-cased text contains the keyword anywhere.
 
-    This also serves phrases and parts of longer words.  The keyword table is
-    small and broadcast, so the containment test runs as a broadcast
-    nested-loop join over the keywords of the message's language only.
+    This also serves phrases and parts of longer words.  Each keyword is filed under its first characters
+    (``PIECE`` of them, or all of a shorter one), and a message meets only the keywords filed under a run of
+    characters that it has.  So the work does not grow with keywords that the text cannot hold.
     """
-    kws = bounded_broadcast(keywords)
+    head = F.substring("keyword", 1, PIECE)
+    kws = bounded_broadcast(keywords.select("keyword", "kw_lang", head.alias("head")))
+    sizes = [row[0] for row in keywords.select(F.length(head)).distinct().collect()]  # at most PIECE
     msgs = messages.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    cond = (msgs["lang"] == kws["kw_lang"]) & F.lower(msgs["text"]).contains(kws["keyword"])
-    return msgs.join(kws, cond).drop("kw_lang")
+    lowered = F.lower("text")
+    runs = F.flatten(F.array(*(_pieces(lowered, n) for n in sorted(sizes)), F.array().cast("array<string>")))
+    found = msgs.withColumn("_piece", F.explode(runs)).join(
+        kws, (F.col("_piece") == F.col("head")) & (F.col("lang") == F.col("kw_lang"))
+        & lowered.contains(F.col("keyword")))
+    return found.drop("_piece", "head", "kw_lang")
 
 
 def distinct_matches(matches: DataFrame) -> DataFrame:

@@ -14,15 +14,20 @@ from pyspark.sql import functions as F
 # Rejection reasons, in the order they are tested.
 REASONS = ["invalid_json", "notice", "missing_text", "missing_user", "missing_user_name"]
 
+
+def allow_repeated_fields(rows: DataFrame) -> None:
+    """Let JSON objects that repeat a field name be parsed, with its last value, as JSON readers do."""
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def whole_json(name: str) -> F.Column:
     """The JSON value that a text column holds, or null if it holds anything else besides.
 
-    The parser stops after a first value, so the text is parsed as the only item of an
-    array: whatever follows that value is then an error or a second item.
+    The parser ignores what follows a first value.  So the text is parsed twice, as the only item of
+    an array and as the only field of an object: whatever else it holds is an error in one of them.
     """
-    items = f"try_parse_json(concat('[', {name}, ']'))"
-    return F.expr(f"if(variant_get({items}, '$[1]', 'variant') is null, "
-                  f"variant_get({items}, '$[0]', 'variant'), null)")
+    return F.expr(f"if(try_parse_json(concat('{{\"v\":', {name}, '}}')) is null, null, "
+                  f"variant_get(try_parse_json(concat('[', {name}, ']')), '$[0]', 'variant'))")
 
 
 def _type_of(path: str) -> F.Column:
@@ -31,6 +36,7 @@ def _type_of(path: str) -> F.Column:
 
 def classify_payloads(payloads: DataFrame) -> DataFrame:
     """Add ``reason`` (null when accepted) and the decoded message fields."""
+    allow_repeated_fields(payloads)
     doc = payloads.withColumn("_doc", whole_json("value"))
     is_object = F.expr("schema_of_variant(_doc)").startswith("OBJECT")
     text_type = _type_of("$.text")

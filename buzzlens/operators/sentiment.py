@@ -159,7 +159,7 @@ def fit_naive_bayes(weighted: DataFrame, records: DataFrame, labels: list[float]
                     counts: list[tuple[float, int]] | None = None) -> tuple[DataFrame, DataFrame]:
     """Fit multinomial Naive Bayes on TF-IDF weights.
 
-    ``weighted`` holds model keys, label, feature, weight and copies;
+    ``weighted`` holds model keys, label, feature, tf, weight and copies;
     ``records`` holds model keys, label and copies.  With n_c records in class
     c of N, summed weights w_cf and W_c, and C classes:
     log_prior = ln((n_c + λ) / (N + λC)), log_theta = ln((w_cf + λ) / (W_c + λV)),
@@ -181,7 +181,9 @@ def fit_naive_bayes(weighted: DataFrame, records: DataFrame, labels: list[float]
     else:
         class_sizes = records.groupBy(*keys, "label").agg(F.sum("copies").alias("n_c"))
     w_cf = (weighted.groupBy(*keys, "label", "feature")
-            .agg(F.sum(F.col("weight") * F.col("copies")).alias("w_cf")))
+            # whole counts are summed first: their sum does not depend on the order of the rows
+            .agg((F.sum(F.col("tf") * F.col("copies")) * F.max(F.col("weight") / F.col("tf")))
+                 .alias("w_cf")))
     if stage_path:
         w_cf = materialize(w_cf, stage_path)
     totals = w_cf.groupBy(*keys, "label").agg(F.sum("w_cf").alias("W_c"))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from buzzlens.functions.text import normalize_word, word_tokens
-from buzzlens.operators.payloads import whole_json
+from buzzlens.operators.payloads import allow_repeated_fields, whole_json
 from buzzlens.operators.util import bounded_broadcast
 
 # Words kept per keyword and batch before the empty word and the keyword are
@@ -30,6 +30,7 @@ def stop_word_set(stop_lists: DataFrame, lang: str = "en") -> DataFrame:
 
     The body must be a JSON array of strings; anything else gives no words.
     """
+    allow_repeated_fields(stop_lists)
     lists = stop_lists.where(F.col("lang") == lang).select(whole_json("body").alias("list"))
     items = F.expr("try_variant_get(list, '$', 'array<variant>')")
     strings = F.forall(items, lambda x: F.call_function("schema_of_variant", x) == "STRING")
@@ -105,15 +106,18 @@ def batch_snapshots(words: DataFrame, group_cols: list[str] | None = None,
     return surviving_words(top_batch_words(words, group_cols, k))
 
 
-def pack_top_words(top: DataFrame, group_cols: list[str] | None = None) -> DataFrame:
+def pack_top_words(top: DataFrame, group_cols: list[str] | None = None,
+                   with_ranks: bool = False) -> DataFrame:
     """Fold each batch's surviving words into one map, in rank order.
 
     ``top`` is the unfiltered cut (``top_batch_words``), so every batch that
     had messages is present; a batch whose words were all removed gets an
-    empty map.  Each group holds at most k rows.
+    empty map.  Each group holds at most k rows.  ``with_ranks`` adds ``words``,
+    the same entries with their ranks in the cut.
     """
     group_cols = group_cols or ["keyword", "batch_id", "batch_ts"]
-    kept = F.collect_list(F.when(_survives(), F.struct("rank", "word", "cnt")))
-    return top.groupBy(*group_cols).agg(F.map_from_entries(
-        F.transform(F.array_sort(kept), lambda e: F.struct(e["word"].alias("k"), e["cnt"].alias("v")))
-    ).cast("map<string,bigint>").alias("related_keywords"))
+    kept = F.array_sort(F.collect_list(F.when(_survives(), F.struct("rank", "word", "cnt"))))
+    related = F.map_from_entries(F.transform("words", lambda e: F.struct(
+        e["word"].alias("k"), e["cnt"].alias("v")))).cast("map<string,bigint>").alias("related_keywords")
+    return top.groupBy(*group_cols).agg(kept.alias("words")).select(
+        *group_cols, related, *(["words"] if with_ranks else []))

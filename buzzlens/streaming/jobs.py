@@ -12,42 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buzzlens.functions.text import epoch_bucket
 from buzzlens.operators import sentiment as nb
-from buzzlens.operators.batches import assign_batches
-from buzzlens.operators.keywords import match_keywords, tracked_keywords
 from buzzlens.operators.payloads import classify_payloads, decode_messages, rejected_payloads
 from buzzlens.operators.posts import valid_tallies
-from buzzlens.operators.util import broadcast_within
-from buzzlens.operators.words import (blank_stop_words, pack_top_words, stop_word_set,
-                                      surviving_words, top_batch_words, word_rows)
 from buzzlens.plans.sentiment import load_model, save_model
-from buzzlens.session import materialize, run_dir
-from buzzlens.sources.sinks import read_if_exists, replace_partitions, replace_table
-from buzzlens.sources.tables import path_exists, read_table, read_table_stream, source_path
-from buzzlens.streaming.runner import run_to_end, start
+from buzzlens.session import run_dir
+from buzzlens.sources.sinks import replace_table
+from buzzlens.sources.tables import read_table_stream, source_path
+from buzzlens.streaming.runner import epoch_writer, run_to_end, start
 
 MESSAGE_COLUMNS = ["payload_id", "received_at", "message_id", "ts", "lang", "user_name", "text"]
-TALLY_COLUMNS = ["keyword", "batch_id", "batch_ts", "pos_cnt", "neg_cnt"]
-TALLY_SCHEMA = "keyword string, batch_id bigint, batch_ts timestamp, pos_cnt bigint, neg_cnt bigint"
-VOLUME_SCHEMA = "keyword string, minute_ts timestamp, msg_cnt bigint, received_to timestamp"
-SNAPSHOT_COLUMNS = ["keyword", "batch_id", "batch_ts", "word", "cnt", "rank"]
-
-
-def _epoch_writer(path: str):
-    """Write each micro-batch once, into its own ``_epoch=N`` partition.
-
-    A micro-batch replayed after a failure finds its partition complete
-    (the write's success marker is there) and writes nothing again, so a
-    downstream stream reading this folder never sees an epoch's rows twice.
-    A partition left without the marker by an interrupted write is
-    rewritten.
-    """
-    def write(df: DataFrame, epoch_id: int) -> None:
-        target = f"{path}/_epoch={epoch_id}"
-        if not path_exists(df.sparkSession, f"{target}/_SUCCESS"):
-            df.write.mode("overwrite").parquet(target)
-    return write
 
 
 # ------------------------------------------------------------------- ingest
@@ -56,8 +30,8 @@ def ingest_payloads_job(spark: SparkSession, source: str, out_dir: str, *,
                         available_now: bool = True, max_files_per_trigger: int | None = None):
     """Decode payloads continuously into messages and a quarantine table."""
     stream = read_table_stream(spark, source, "payloads", max_files_per_trigger)
-    to_messages = _epoch_writer(f"{out_dir}/messages")
-    to_quarantine = _epoch_writer(f"{out_dir}/quarantine")
+    to_messages = epoch_writer(f"{out_dir}/messages")
+    to_quarantine = epoch_writer(f"{out_dir}/quarantine")
 
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
         classified = classify_payloads(batch).persist()
@@ -207,270 +181,3 @@ def incremental_model_refresh(spark: SparkSession, tables_dir: str, out_dir: str
     run_to_end(model_refresh_job(spark, source_path(spark, tables_dir, "labelled_texts"), out_dir))
     classes, features, labels, *_ = load_model(spark, f"{out_dir}/model")
     return nb.model_table(classes, features, labels).select("label", "feature", "log_theta", "log_prior", "log_unseen")
-
-
-# ------------------------------------------------- arrival-minute batch jobs
-
-_MINUTE_KEYS = ["batch_hour", "batch_id"]
-
-
-def _batch_hour() -> F.Column:
-    return (F.col("batch_id") / 60).cast("long")
-
-
-def merge_minutes(fresh: DataFrame, path: str, touched: DataFrame, hours: list[int], stage: str) -> None:
-    """Replace the rows of the touched minutes in the hour-partitioned table
-    at ``path`` with ``fresh`` (the recomputed rows of exactly those minutes).
-
-    Each touched hour partition is rewritten with its other minutes read
-    back from the table.  An hour of results is small (at most keywords x 60
-    x 22 rows), so this costs far less than recomputing the hour's messages.
-    The combined rows are staged at ``stage`` first, since they are read
-    from the partitions they replace.
-    """
-    spark = fresh.sparkSession
-    existing = read_if_exists(spark, path)
-    if existing is not None:
-        kept = (existing.where(F.col("batch_hour").isin(hours))
-                .join(touched, _MINUTE_KEYS, "left_anti").select(*fresh.columns))
-        fresh = materialize(fresh.unionByName(kept), stage)
-    replace_partitions(fresh, path, ["batch_hour"], by_keyword=True)
-
-
-def _staging_job(spark: SparkSession, source: str, out_dir: str, name: str, tables_dir: str,
-                 time_col: str, recompute, *, available_now: bool, max_files_per_trigger: int | None):
-    """Stage matched rows by batch hour and epoch, then recompute only the
-    minute batches the micro-batch touched, from all their staged rows.
-
-    A minute split across micro-batches is therefore complete when it is
-    recomputed, and each micro-batch's work is proportional to the minutes
-    it touched, not to the history.  ``recompute(rows, touched, hours)``
-    gets the staged rows of the touched minutes, the touched (batch_hour,
-    batch_id) pairs and the touched hours; it replaces those minutes in its
-    sinks, so a replayed or rerun batch replaces its rows.
-    """
-    stream = read_table_stream(spark, source, "messages", max_files_per_trigger)
-    keywords = tracked_keywords(read_table(spark, tables_dir, "watchlist"))
-    matched = assign_batches(match_keywords(stream, keywords), time_col).select(
-        "keyword", "batch_id", "batch_ts", "message_id", "text", _batch_hour().alias("batch_hour"))
-    staging = f"{out_dir}/staging"
-
-    def each_batch(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.persist()
-        replace_partitions(batch.withColumn("_epoch", F.lit(epoch_id)), staging, ["batch_hour", "_epoch"])
-        # The hours one micro-batch spans: a short, bounded list.
-        hours = [r["batch_hour"] for r in batch.select("batch_hour").distinct().collect()
-                 if r["batch_hour"] is not None]
-        if hours:
-            touched = broadcast_within(batch.select(*_MINUTE_KEYS).distinct(), 60 * len(hours))
-            # Only the touched hours' folders are listed, however long the history is.
-            rows = (spark.read.option("basePath", staging)
-                    .parquet(*[f"{staging}/batch_hour={hour}" for hour in hours])
-                    .join(touched, _MINUTE_KEYS, "left_semi").drop("_epoch"))
-            recompute(rows, touched, hours)
-        batch.unpersist()
-
-    return start(matched, f"{out_dir}/_checkpoints/{name}", name,
-                 foreach_batch=each_batch, available_now=available_now)
-
-
-def related_words_job(spark: SparkSession, source: str, tables_dir: str, out_dir: str, *,
-                      time_col: str = "received_at", available_now: bool = True,
-                      max_files_per_trigger: int | None = None):
-    """Per keyword and minute: the top 22 words, then '' and the keyword
-    removed; writes word rows and one snapshot map per batch."""
-    # Stop words are loaded once per run and read back from the run's folder.
-    replace_table(stop_word_set(read_table(spark, tables_dir, "stop_lists"), "en"), f"{out_dir}/stop_words")
-    stops = spark.read.parquet(f"{out_dir}/stop_words")
-
-    def recompute(rows: DataFrame, touched: DataFrame, hours: list[int]) -> None:
-        words = blank_stop_words(word_rows(rows.select("keyword", "batch_id", "batch_ts", "text")), stops)
-        top = materialize(top_batch_words(words), f"{out_dir}/_top_words")
-        ranked = surviving_words(top).select(*SNAPSHOT_COLUMNS).withColumn("batch_hour", _batch_hour())
-        merge_minutes(ranked, f"{out_dir}/words", touched, hours, f"{out_dir}/_merge/words")
-        packed = pack_top_words(top).withColumn("batch_hour", _batch_hour())
-        merge_minutes(packed, f"{out_dir}/snapshots", touched, hours, f"{out_dir}/_merge/snapshots")
-
-    return _staging_job(spark, source, out_dir, "related_words", tables_dir, time_col, recompute,
-                        available_now=available_now, max_files_per_trigger=max_files_per_trigger)
-
-
-def related_words_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Related-word snapshots per keyword and arrival minute, from a stream."""
-    out_dir = out_dir or run_dir(spark, "related_words_stream")
-    run_to_end(related_words_job(spark, source_path(spark, tables_dir, "messages"), tables_dir, out_dir))
-    words = read_if_exists(spark, f"{out_dir}/words")
-    if words is None:
-        return spark.createDataFrame([], "keyword string, batch_id bigint, batch_ts timestamp, "
-                                         "word string, cnt bigint, rank int")
-    return words.select(*SNAPSHOT_COLUMNS)
-
-
-def saved_model(spark: SparkSession, tables_dir: str, model_path: str) -> tuple:
-    """The model saved at ``model_path``, fitted on labelled texts and saved
-    there first when the folder holds none (so a restarted job keeps the
-    model it started with).  Returns (classes, features, labels, tokenizer,
-    num_features)."""
-    if read_if_exists(spark, f"{model_path}/settings") is None:
-        classes, features, _ = nb.fit_model(read_table(spark, tables_dir, "labelled_texts"),
-                                            stage_path=f"{model_path}_weights")
-        save_model(spark, classes, features, model_path, "mention")
-    return load_model(spark, model_path)
-
-
-def tally_records(records: DataFrame, model: tuple) -> DataFrame:
-    """Tallies of complete (keyword, batch) groups of records: each group's
-    IDF is refitted on its own records, then every record is scored."""
-    classes, features, labels, tokenizer, num_features = model
-    group = ["keyword", "batch_id", "batch_ts"]
-    scored = nb.score_records(records, group, "message_id", classes, features, labels,
-                              tokenizer, num_features)
-    return nb.tally(scored, group).select(*TALLY_COLUMNS)
-
-
-def sentiment_job(spark: SparkSession, source: str, tables_dir: str, out_dir: str, *,
-                  time_col: str = "received_at", available_now: bool = True,
-                  max_files_per_trigger: int | None = None):
-    """Per keyword and minute: positive and negative message counts, each
-    batch weighted with its own IDF and scored with the saved model."""
-    model = saved_model(spark, tables_dir, f"{out_dir}/model")
-
-    def recompute(rows: DataFrame, touched: DataFrame, hours: list[int]) -> None:
-        records = (rows.groupBy("keyword", "batch_id", "batch_ts", "message_id", "text")
-                   .agg(F.count("*").alias("copies")))
-        tallies = tally_records(records, model).withColumn("batch_hour", _batch_hour())
-        merge_minutes(tallies, f"{out_dir}/sentiment", touched, hours, f"{out_dir}/_merge/sentiment")
-
-    return _staging_job(spark, source, out_dir, "sentiment", tables_dir, time_col, recompute,
-                        available_now=available_now, max_files_per_trigger=max_files_per_trigger)
-
-
-def sentiment_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Sentiment tallies per keyword and arrival minute, from a stream."""
-    out_dir = out_dir or run_dir(spark, "sentiment_stream")
-    run_to_end(sentiment_job(spark, source_path(spark, tables_dir, "messages"), tables_dir, out_dir))
-    tallies = read_if_exists(spark, f"{out_dir}/sentiment")
-    if tallies is None:
-        return spark.createDataFrame([], TALLY_SCHEMA)
-    return tallies.select(*TALLY_COLUMNS)
-
-
-# --------------------------------------------------------- event-time volume
-
-def event_time_volume_job(spark: SparkSession, source: str, tables_dir: str, out_dir: str, *,
-                          lateness_minutes: int = 10, available_now: bool = True,
-                          max_files_per_trigger: int | None = None):
-    """Count on-time matched rows per keyword and event-time minute.
-
-    A row is late only when it arrives more than the lateness after its event time; such rows
-    go to a side table.  Each micro-batch adds its own counts, so the order in which
-    files are read never turns an on-time row into a late one.  ``received_to`` is the
-    latest arrival counted, by which a reader can tell the minutes that are complete.
-    """
-    stream = read_table_stream(spark, source, "messages", max_files_per_trigger)
-    keywords = tracked_keywords(read_table(spark, tables_dir, "watchlist"))
-    matched = match_keywords(stream.select("message_id", "ts", "received_at", "lang", "text"),
-                             keywords).select("keyword", "message_id", "ts", "received_at")
-    lag = F.unix_micros("received_at") - F.unix_micros("ts")
-    late = lag > lateness_minutes * 60_000_000
-    to_counts, to_late = _epoch_writer(f"{out_dir}/volume"), _epoch_writer(f"{out_dir}/late")
-
-    def each_batch(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.persist()
-        to_late(batch.where(late), epoch_id)
-        to_counts(batch.where(~late).groupBy("keyword", F.date_trunc("minute", "ts").alias("minute_ts"))
-                  .agg(F.count("*").alias("msg_cnt"), F.max("received_at").alias("received_to")),
-                  epoch_id)
-        batch.unpersist()
-
-    return start(matched, f"{out_dir}/_checkpoints/volume", "event_time_volume",
-                 foreach_batch=each_batch, available_now=available_now)
-
-
-def minute_volumes(spark: SparkSession, out_dir: str, *, lateness_minutes: int = 10,
-                   closed_only: bool = False) -> DataFrame:
-    """The volume job's counts, one row for each keyword and minute.
-
-    With ``closed_only``, only the minutes that no on-time row can still reach, as long as
-    messages are read in the order in which they arrive.
-    """
-    counts = read_if_exists(spark, f"{out_dir}/volume", VOLUME_SCHEMA)
-    if counts is None:
-        return spark.createDataFrame([], VOLUME_SCHEMA).drop("received_to")
-    if closed_only:
-        seen = counts.agg(F.max("received_to")).first()[0]
-        wait = F.make_dt_interval(mins=F.lit(lateness_minutes + 1))
-        counts = counts.where(F.col("minute_ts") + wait < F.lit(seen))
-    return counts.groupBy("keyword", "minute_ts").agg(F.sum("msg_cnt").alias("msg_cnt"))
-
-
-def event_time_keyword_volume(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """On-time matched rows per keyword and event-time minute, once the input is consumed."""
-    out_dir = out_dir or run_dir(spark, "event_time_keyword_volume")
-    run_to_end(event_time_volume_job(spark, source_path(spark, tables_dir, "messages"), tables_dir, out_dir))
-    return minute_volumes(spark, out_dir)
-
-
-# ----------------------------------------------------- event-time sentiment
-
-def _minute_records(df: DataFrame) -> DataFrame:
-    """Rows of (keyword, window, message_id, text, copies) as scoring records
-    of their event-time minute batch."""
-    return df.select("keyword", epoch_bucket(F.col("window.start"), 60).alias("batch_id"),
-                     F.col("window.start").alias("batch_ts"), "message_id", "text", "copies")
-
-
-def event_time_sentiment_job(spark: SparkSession, source: str, tables_dir: str, out_dir: str, *,
-                             delay_minutes: int = 10, available_now: bool = True,
-                             max_files_per_trigger: int | None = None):
-    """Per keyword and event-time minute: positive and negative counts, each
-    minute scored once it is closed by the watermark.
-
-    Matched rows wait in the state store, one row per (keyword, minute,
-    message) with its copy count, until the watermark (the largest event time
-    seen minus ``delay_minutes``) passes the end of their minute.  Spark then
-    emits every record of the closed minutes in one micro-batch, where each
-    (keyword, minute) group gets its own IDF and is scored; rows for a minute
-    already closed are dropped as too late.  The state is keyed by message
-    too, so a keyword holding most rows is spread over all state partitions.
-    Each epoch writes its own partition, so a replayed epoch overwrites it.
-    """
-    model = saved_model(spark, tables_dir, f"{out_dir}/model")
-    stream = read_table_stream(spark, source, "messages", max_files_per_trigger)
-    keywords = tracked_keywords(read_table(spark, tables_dir, "watchlist"))
-    records = (match_keywords(stream, keywords).select("keyword", "message_id", "ts", "text")
-               .withWatermark("ts", f"{delay_minutes} minutes")
-               .groupBy("keyword", F.window("ts", "1 minute"), "message_id")
-               .agg(F.first("text").alias("text"), F.count("*").alias("copies")))
-    to_tallies = _epoch_writer(f"{out_dir}/sentiment")
-
-    def each_batch(closed: DataFrame, epoch_id: int) -> None:
-        to_tallies(tally_records(_minute_records(closed), model), epoch_id)
-
-    return start(records, f"{out_dir}/_checkpoints/sentiment", "event_time_sentiment",
-                 foreach_batch=each_batch, output_mode="append", available_now=available_now)
-
-
-def pending_minute_records(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Records of the minutes the watermark has not closed yet, read from the
-    query's state store."""
-    state = spark.read.format("statestore").load(checkpoint)
-    return _minute_records(state.select(
-        "key.keyword", "key.window", "key.message_id",
-        F.col("value.first").alias("text"), F.col("value.count").alias("copies")))
-
-
-def sentiment_stream_event_time(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Sentiment tallies per keyword and event-time minute from the stream.
-
-    Once the input is consumed, the minutes still open in the state are
-    scored too: with no more input to come, they can no longer change.
-    """
-    out_dir = out_dir or run_dir(spark, "sentiment_stream_event_time")
-    run_to_end(event_time_sentiment_job(spark, source_path(spark, tables_dir, "messages"), tables_dir, out_dir))
-    model = saved_model(spark, tables_dir, f"{out_dir}/model")
-    emitted = read_if_exists(spark, f"{out_dir}/sentiment")
-    pending = tally_records(pending_minute_records(spark, f"{out_dir}/_checkpoints/sentiment"), model)
-    if emitted is None:
-        return pending
-    return emitted.select(*TALLY_COLUMNS).unionByName(pending)

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from buzzlens.sources.tables import path_exists
+
 # Live jobs cut the stream into one micro-batch per minute of arrival time.
 LIVE_INTERVAL = "60 seconds"
 
@@ -43,3 +45,19 @@ def run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
+
+
+def epoch_writer(path: str):
+    """Write each micro-batch once, into its own ``_epoch=N`` partition.
+
+    A micro-batch replayed after a failure finds its partition complete
+    (the write's success marker is there) and writes nothing again, so a
+    downstream stream reading this folder never sees an epoch's rows twice.
+    A partition left without the marker by an interrupted write is
+    rewritten.
+    """
+    def write(df: DataFrame, epoch_id: int) -> None:
+        target = f"{path}/_epoch={epoch_id}"
+        if not path_exists(df.sparkSession, f"{target}/_SUCCESS"):
+            df.write.mode("overwrite").parquet(target)
+    return write

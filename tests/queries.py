@@ -1,9 +1,9 @@
 """Find a job function by its query name in the plan and streaming modules."""
 
-from buzzlens.plans import active, dashboard, matching, related, sentiment, store
-from buzzlens.streaming import jobs
+from buzzlens.plans import active, dashboard, insights, matching, related, sentiment, store
+from buzzlens.streaming import event_time, jobs, tracker
 
-MODULES = [store, dashboard, active, matching, related, sentiment, jobs]
+MODULES = [insights, store, dashboard, active, matching, related, sentiment, jobs, tracker, event_time]
 
 
 def job(name: str):

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 from buzzlens.functions.parse import (decode_dict_text, decode_dict_text_legacy, percent_point,
                                       positive_ratio, read_long, read_utc_datetime, render_dict_text)
 from buzzlens.functions.text import feature_of, keyword_tokens, line_pieces, normalize_word, word_tokens
+from buzzlens.operators.payloads import classify_payloads, decode_messages
+from buzzlens.operators.words import stop_word_set
+from buzzlens.sources.tables import SCHEMAS
 
 
 def one_col(spark, values, expr, dtype="string"):
@@ -91,3 +94,32 @@ def test_ratio_and_point(spark):
     rows = df.select(positive_ratio(F.col("p"), F.col("n")), percent_point(F.col("p"), F.col("n"))).collect()
     assert [r[1] for r in rows] == ["50.0%", "33.33333333333333%", "100%", "0.0%", "100%"]
     assert math.isclose(rows[1][0], 1 / 3) and rows[4][0] == 1.0
+
+
+def test_percent_text_of_any_counts(spark):
+    counts = [(-1, 2_999_999), (1_000_000, -999_999), (1, 3), (-1, 3), (123_456_789, -123_456_788), (5, 0)]
+    df = spark.createDataFrame(counts, "p long, n long").coalesce(1)
+    assert [r[0] for r in df.select(percent_point(F.col("p"), F.col("n"))).collect()] == [
+        "-0.00003333335555557037%", "100000000.0%", "25.0%", "-50.0%", "12345678900.0%", "100%"]
+
+
+def test_code_points_without_a_character_are_escaped(spark):
+    df = spark.createDataFrame([(k,) for k in ("\u0378", "\U0001fae0", "\ufffe", "\U000e0001", "ß")], "k string")
+    text = render_dict_text(F.array(F.struct(F.col("k").alias("word"), F.lit(1).alias("cnt"))))
+    assert [r[0] for r in df.coalesce(1).select(text).collect()] == [
+        "{'\\u0378': 1}", "{'\U0001fae0': 1}", "{'\\ufffe': 1}", "{'\\U000e0001': 1}", "{'ß': 1}"]
+
+
+def test_json_must_be_one_whole_value(spark):
+    doc = '{"text": "t", "user": {"name": "n"}}'
+    accepted = [doc, f" {doc}\n", '{"text": 1, "text": "t", "user": {"name": "m", "name": "n"}}']
+    broken = [doc + rest for rest in ("]", "] junk", "],[1", "}", "} junk", ',"w":2', ",null", " x", "//c")]
+    df = spark.createDataFrame([(i, None, v) for i, v in enumerate(accepted + broken)],
+                               SCHEMAS["payloads"])
+    classified = classify_payloads(df)
+    assert {r.payload_id: r.reason for r in classified.collect()} == {
+        i: None if i < len(accepted) else "invalid_json" for i in range(len(accepted + broken))}
+    assert {(r.text, r.user_name) for r in decode_messages(classified).collect()} == {("t", "n")}
+    lists = spark.createDataFrame([("a", '["x"]] junk'), ("b", '["x"]'), ("c", '["x"],["y"]')],
+                                  SCHEMAS["stop_lists"])
+    assert [[r.word for r in stop_word_set(lists, lang).collect()] for lang in "abc"] == [[], ["x"], []]

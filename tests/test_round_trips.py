@@ -9,7 +9,7 @@ from buzzlens.operators.payloads import rejection_counts
 from buzzlens.operators.util import global_row_number
 from buzzlens.operators.words import stop_word_set
 from buzzlens.plans import dashboard, related, sentiment, store
-from buzzlens.streaming import jobs
+from buzzlens.streaming import event_time, tracker
 from buzzlens.streaming.runner import run_to_end
 
 LABELLED = "text_id long, text string, label double, lang string"
@@ -72,7 +72,7 @@ def test_jobs_without_any_match_return_empty_tables(spark, scratch):
     _write_tables(spark, scratch, [(1, START, START, "en", "u", "nothing to see")])
     assert sentiment.sentiment_backfill(spark, scratch).count() == 0
     assert related.related_words_backfill(spark, scratch).count() == 0
-    assert jobs.sentiment_stream(spark, scratch).count() == 0
+    assert tracker.sentiment_stream(spark, scratch).count() == 0
     assert [tuple(r)[:2] for r in dashboard.dashboard_from_messages(spark, scratch).collect()] == [("zed", 0)]
 
 
@@ -88,9 +88,9 @@ def test_on_time_messages_count_whatever_the_order_of_files(spark, scratch):
     _write_tables(spark, scratch, rows)
     for part in (rows[45:], rows[:15], rows[30:45], rows[15:30]):
         spark.createDataFrame(part, MESSAGES).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
-        run_to_end(jobs.event_time_volume_job(spark, f"{scratch}/in", scratch, f"{scratch}/out",
+        run_to_end(event_time.event_time_volume_job(spark, f"{scratch}/in", scratch, f"{scratch}/out",
                                               max_files_per_trigger=1))
-    got = {r.minute_ts: r.msg_cnt for r in jobs.minute_volumes(spark, f"{scratch}/out").collect()}
+    got = {r.minute_ts: r.msg_cnt for r in event_time.minute_volumes(spark, f"{scratch}/out").collect()}
     assert got == {ts: 1 for i, ts, *_ in rows if i % 5}
     late = spark.read.parquet(f"{scratch}/out/late")
     assert late.count() == 12

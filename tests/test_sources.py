@@ -2,7 +2,7 @@
 
 from buzzlens.plans import dashboard, related
 from buzzlens.sources.tables import SCHEMAS, SOURCE_FORMAT_CONF, read_table
-from buzzlens.streaming import jobs
+from buzzlens.streaming import jobs, tracker
 from compare import diff
 
 
@@ -17,12 +17,12 @@ def test_json_tables_match_parquet(spark, data_dir, scratch):
         read_table(spark, tables, name).write.json(f"{json_tables}/{name}.json")
     want_words = _rows(related.related_words_direct(spark, tables))
     want_board = _rows(dashboard.keyword_dashboard(spark, tables))
-    want_stream = _rows(jobs.related_words_stream(spark, tables, f"{scratch}/parquet_out"))
+    want_stream = _rows(tracker.related_words_stream(spark, tables, f"{scratch}/parquet_out"))
     spark.conf.set(SOURCE_FORMAT_CONF, "json")
     try:
         got_words = _rows(related.related_words_direct(spark, json_tables))
         got_board = _rows(dashboard.keyword_dashboard(spark, json_tables))
-        got_stream = _rows(jobs.related_words_stream(spark, json_tables, f"{scratch}/json_out"))
+        got_stream = _rows(tracker.related_words_stream(spark, json_tables, f"{scratch}/json_out"))
     finally:
         spark.conf.unset(SOURCE_FORMAT_CONF)
     assert want_words and not diff(got_words, want_words)

@@ -1,14 +1,23 @@
 """Streams split over many micro-batches and restarts give the batch answer."""
 
+import datetime as dt
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
+from buzzlens.operators.payloads import classify_payloads, decode_messages
 from buzzlens.plans import related
 from buzzlens.plans import sql as reference_sql
-from buzzlens.sources.tables import read_table
-from buzzlens.streaming import jobs
-from buzzlens.streaming.runner import run_to_end
+from buzzlens.sources.tables import SCHEMAS, read_table
+from buzzlens.streaming import jobs, tracker
+from buzzlens.streaming.minutes import OpenMinutes
+from buzzlens.streaming.runner import epoch_writer, run_to_end
+from buzzlens.streaming.text_feed import number_lines, text_feed_job
 from compare import diff, duckdb_rows
 
+# The files of a test may be read in any order, so all minutes stay open.
+ANY_ORDER = 1 << 20
+
 
 def _drop_in(spark, tables_dir, source, part):
     """Append one half of the messages (by arrival time) as new files."""
@@ -23,8 +32,10 @@ def test_related_words_stream_survives_restart(spark, data_dir, scratch):
     source, out = f"{scratch}/src", f"{scratch}/out"
     for part in (0, 1):
         _drop_in(spark, tables, source, part)
-        run_to_end(jobs.related_words_job(spark, source, tables, out, max_files_per_trigger=1))
-    got = spark.read.parquet(f"{out}/words").select(*jobs.SNAPSHOT_COLUMNS)
+        run_to_end(tracker.track_messages_job(
+            spark, source, tables, out, analyses=("words",), keep_minutes=ANY_ORDER,
+            max_files_per_trigger=1))
+    got = tracker.snapshot_words(spark.read.parquet(f"{out}/snapshots"))
     want = related.snapshot_rows(spark, tables, "received_at")
     assert not diff([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
     snapshots = spark.read.parquet(f"{out}/snapshots")
@@ -40,8 +51,10 @@ def test_sentiment_stream_survives_restart(spark, data_dir, scratch):
     source, out = f"{scratch}/src", f"{scratch}/out"
     for part in (0, 1):
         _drop_in(spark, tables, source, part)
-        run_to_end(jobs.sentiment_job(spark, source, tables, out, max_files_per_trigger=2))
-    got = spark.read.parquet(f"{out}/sentiment").select(*jobs.TALLY_COLUMNS)
+        run_to_end(tracker.track_messages_job(
+            spark, source, tables, out, analyses=("sentiment",), keep_minutes=ANY_ORDER,
+            max_files_per_trigger=2))
+    got = spark.read.parquet(f"{out}/sentiment").select(*tracker.TALLY_COLUMNS)
     _, want = duckdb_rows(tables, reference_sql.load("sentiment_stream"))
     problem = diff([tuple(r) for r in got.collect()], want)
     assert not problem, problem
@@ -105,8 +118,8 @@ def test_live_jobs_chain_through_folders(spark, data_dir, scratch):
     tables = f"{data_dir}/sf0.001"
     out = f"{scratch}/live"
     run_to_end(jobs.ingest_payloads_job(spark, f"{tables}/payloads.parquet", f"{out}/ingest"))
-    run_to_end(jobs.sentiment_job(spark, f"{out}/ingest/messages", tables, f"{out}/sentiment"))
-    got = spark.read.parquet(f"{out}/sentiment/sentiment").select(*jobs.TALLY_COLUMNS)
+    run_to_end(tracker.track_messages_job(spark, f"{out}/ingest/messages", tables, f"{out}/tracker"))
+    got = spark.read.parquet(f"{out}/tracker/sentiment").select(*tracker.TALLY_COLUMNS)
     # The batch answer over the ingested messages, with the other tables as given.
     staged = f"{scratch}/tables"
     (spark.read.parquet(f"{out}/ingest/messages")
@@ -123,7 +136,7 @@ def test_epoch_writer_writes_each_epoch_once(spark, scratch):
     import os
 
     path = f"{scratch}/out"
-    write = jobs._epoch_writer(path)
+    write = epoch_writer(path)
     write(spark.createDataFrame([(1,)], "x int"), 0)
     # A replay of epoch 0 with other rows changes nothing; epoch 1 is new.
     write(spark.createDataFrame([(2,), (3,)], "x int"), 0)
@@ -135,3 +148,80 @@ def test_epoch_writer_writes_each_epoch_once(spark, scratch):
     write(spark.createDataFrame([(5,)], "x int"), 1)
     got = sorted(tuple(r) for r in spark.read.parquet(path).select("_epoch", "x").collect())
     assert got == [(0, 1), (1, 5)]
+
+
+def test_text_feed_keeps_each_line_once_with_its_id(spark, scratch):
+    # Made-up lines with every line end, blank lines, tabs and repeats.
+    files = ["one\ntwo\r\nthree\rone\n\n", "\ttab  \nlast line without an end", "one\r\r\n"]
+    lines = ["one", "two", "three", "one", "", "\ttab  ", "last line without an end", "one", ""]
+    out, seen = f"{scratch}/out", {}
+    for k, text in enumerate(files):
+        path = Path(scratch, "feed", f"{k}.txt")
+        path.parent.mkdir(exist_ok=True)
+        path.write_bytes(text.encode())
+        run_to_end(text_feed_job(spark, str(path.parent), out, max_files_per_trigger=1))
+        stored = {r.message_id: r.text for r in spark.read.parquet(f"{out}/messages").collect()}
+        assert seen.items() <= stored.items()
+        seen = stored
+    assert sorted(seen.values()) == sorted(lines)
+    run_to_end(text_feed_job(spark, f"{scratch}/feed", out))
+    assert spark.read.parquet(f"{out}/messages").count() == len(lines)
+
+
+def test_line_ids_differ_between_tasks_and_micro_batches(spark, scratch):
+    lines = spark.range(1000).selectExpr("'same' as value").repartition(7)
+    ids = [r.message_id for epoch in (0, 3)
+           for r in number_lines(lines, epoch, f"{scratch}/{epoch}").collect()]
+    assert sorted(ids) == [*range(1000), *range(3 << 40, (3 << 40) + 1000)]
+
+
+def test_open_minutes_stay_level_and_tell_late_rows(spark, scratch):
+    kept, seen = OpenMinutes(spark, scratch, 5), []
+    for epoch, minutes in enumerate([*([m, m + 1, m + 1] for m in range(0, 24, 2)), [3, 23, None]]):
+        rows = spark.createDataFrame([(m, m) for m in minutes], "batch_id long, clock long").coalesce(1)
+        first = kept.add(rows, epoch).rows.count()
+        found = kept.add(rows, epoch)  # replayed after a failure
+        seen.append(found.rows.count())
+        assert seen[-1] == first
+    assert max(seen[4:]) < 12
+    assert sorted(str(r.batch_id) for r in found.late.collect()) == ["3", "None"]
+    assert {r.batch_id for r in found.touched().collect()} == {23}
+    assert sorted({r.batch_id for r in kept.pending().collect()}) == [19, 20, 21, 22, 23]
+
+
+def test_tracker_sets_rows_of_closed_minutes_aside(spark, data_dir, scratch):
+    tables, source, out = f"{data_dir}/sf0.001", f"{scratch}/src", f"{scratch}/out"
+    begin = dt.datetime(2024, 3, 4)
+    for minutes in ([0, 1, 1, 8], [1, 8, 9]):  # minute 1 is closed by then, minute 8 is not
+        rows = [(i, None, begin + dt.timedelta(minutes=m), "en", "u", f"zentrix number {i}")
+                for i, m in enumerate(minutes)]
+        spark.createDataFrame(rows, SCHEMAS["messages"]).coalesce(1).write.mode("append").parquet(source)
+        run_to_end(tracker.track_messages_job(spark, source, tables, out, keep_minutes=5))
+    late = spark.read.parquet(f"{out}/late").collect()
+    assert [r.batch_ts for r in late] == [begin + dt.timedelta(minutes=1)]
+    tallies = {r.batch_ts: r.pos_cnt + r.neg_cnt for r in spark.read.parquet(f"{out}/sentiment").collect()}
+    assert tallies == {begin + dt.timedelta(minutes=m): n for m, n in {0: 1, 1: 2, 8: 2, 9: 1}.items()}
+    assert spark.read.parquet(f"{out}/snapshots").count() == 4
+
+
+def test_payload_tracker_equals_the_batch_answer_after_a_restart(spark, data_dir, scratch):
+    tables, source, out = f"{data_dir}/odd", f"{scratch}/src", f"{scratch}/out"
+    payloads = read_table(spark, tables, "payloads")
+    for part in (0, 1):
+        payloads.where(F.pmod("payload_id", F.lit(2)) == part).repartition(2).write.mode("append").parquet(source)
+        run_to_end(tracker.track_payloads_job(spark, source, tables, out, keep_minutes=ANY_ORDER,
+                                              max_files_per_trigger=1))
+    got = spark.read.parquet(f"{out}/sentiment").select(*tracker.TALLY_COLUMNS)
+    messages = decode_messages(classify_payloads(payloads)).withColumn("message_id", F.col("payload_id"))
+    staged = f"{scratch}/tables"
+    messages.select("message_id", "ts", "received_at", "lang", "user_name", "text").write.parquet(
+        f"{staged}/messages.parquet")
+    for name in ("watchlist", "labelled_texts", "stop_lists", "payloads", "tally_posts", "cloud_posts",
+                 "keyword_posts"):
+        read_table(spark, tables, name).write.parquet(f"{staged}/{name}.parquet")
+    _, want = duckdb_rows(staged, reference_sql.load("sentiment_stream"))
+    assert want and not diff([tuple(r) for r in got.collect()], want)
+    _, want = duckdb_rows(staged, reference_sql.load("related_words_stream"))
+    words = tracker.snapshot_words(spark.read.parquet(f"{out}/snapshots"))
+    assert not diff([tuple(r) for r in words.collect()], want)
+    assert spark.read.parquet(f"{out}/quarantine").count() + messages.count() == payloads.count()
