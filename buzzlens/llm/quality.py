@@ -90,8 +90,8 @@ def fit_quality(examples: DataFrame, text: str = "text", label: str = "label", *
 
     rows = (examples.where(F.col(label).isin(0, 1))
             .select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
-            .limit(max_rows)
-            .mapInPandas(bags, "label int, buckets binary, weights binary").collect())
+            # texts are reduced to their buckets before the limit brings them together
+            .mapInPandas(bags, "label int, buckets binary, weights binary").limit(max_rows).collect())
     data = sorted((r.label, bytes(r.buckets), bytes(r.weights)) for r in rows)
     data = [(y, np.frombuffer(b, np.int32), np.frombuffer(w, np.float32)) for y, b, w in data]
     return _descend(data, epochs, rate, seed)

@@ -63,7 +63,10 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    return fit_toxicity(docs, labelled(docs, labels, "toxic", 1500, each_class=True))
+    """A model of the documents not held out, expecting as many toxic ones as their labels show."""
+    share = labels.where(~held_out(F.col("doc_id"))).agg(F.avg("toxic")).first()[0]
+    return fit_toxicity(docs, labelled(docs, labels, "toxic", 1500, each_class=True),
+                        toxic_share=min(max(share or 0.1, 0.001), 0.999))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

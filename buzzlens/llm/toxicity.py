@@ -1,9 +1,10 @@
 """Toxicity from the nearest labelled examples.
 
-Terms are runs of five characters inside lower-cased words, so a slur's inflected
-forms share terms.  The terms that tell the classes of a bounded sample apart best are
-weighted by TF-IDF, with document frequencies counted over the whole corpus.  A text's
-exact nearest examples by cosine vote, each weighted by its cosine, and a logistic
+A text's terms are its lower-cased words and the first characters of longer ones, so that inflected forms share
+a term.  Every term of a bounded sample of labelled examples is indexed.  Terms are weighted by TF-IDF,
+with document frequencies counted over the whole corpus, and by how well they tell the examples' classes
+apart; those that do not keep a small weight, so an exact copy of any example has cosine 1 with it.
+A text's exact nearest examples vote, each weighted by its cosine, and a logistic
 curve fitted on the examples' own leave-one-out votes turns the vote into a probability.
 
 The examples lie in an inverted index whose posting lists are cut into blocks of examples.
@@ -25,38 +26,62 @@ from pyspark.sql import functions as F
 
 from buzzlens.llm import text as words
 
-GRAM = 5
-BUCKET_BITS = 20
+STEM = 5
 BLOCK = 64
-_LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
+# Weight of terms that say nothing about the class, and the evidence that gives half of the full weight.
+LEAST_WEIGHT, HALF_WEIGHT = 0.01, 50
+_SIGNS = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
+
+
+def term_counts(texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, term (a hash) and number of occurrences, sorted by text and term."""
+    plain = words.encoded([t.lower() if isinstance(t, str) else t for t in texts])
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+    for lo, hi in words.chunks(plain):
+        buf, offsets = words.joined([t.translate(_SIGNS) for t in plain[lo:hi]])
+        starts, ends = words.word_bounds(buf)
+        long = ends > starts + STEM
+        starts, ends = (np.concatenate([starts, starts[long]]),
+                        np.concatenate([ends, starts[long] + STEM]))
+        terms = words.word_hashes(buf, starts, ends, 1)
+        rows = np.searchsorted(offsets, starts, side="right") - 1 + lo
+        order = np.lexsort((terms, rows))
+        rows, terms = rows[order], terms[order]
+        first = np.flatnonzero(np.append(True, (rows[1:] != rows[:-1]) | (terms[1:] != terms[:-1]))
+                               [:len(rows)])
+        found.append((rows[first], terms[first], np.diff(first, append=len(rows))))
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
 @dataclass(frozen=True)
 class TermWeights:
-    """Which buckets are terms (-1: none), and each term's inverse document frequency."""
-
-    term_of: np.ndarray
-    idf: np.ndarray
-
-    def counts(self, texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Row, term and number of occurrences, sorted by row and term."""
-        texts, found = words.encoded(texts), [(np.zeros(0, np.int64),) * 2]
-        for lo, hi in words.chunks(texts):
-            buf, offsets = words.joined([t.translate(_LOWER) for t in texts[lo:hi]])
-            buckets, inside = words.gram_buckets(buf, GRAM, BUCKET_BITS)
-            terms = self.term_of[buckets]
-            at = np.flatnonzero((terms >= 0) & inside)
-            rows = np.searchsorted(offsets, at, side="right") - 1 + lo
-            found.append(np.unique(rows * len(self.idf) + terms[at], return_counts=True))
-        keys, counts = (np.concatenate(x) for x in zip(*found, strict=True))
-        return keys // max(1, len(self.idf)), keys % max(1, len(self.idf)), counts
-
-    def vectors(self, texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Row, term and weight of each text's TF-IDF vector of length one."""
-        rows, terms, counts = self.counts(texts)
-        weights = (1 + np.log(counts)) * self.idf[terms]
-        length = np.sqrt(np.bincount(rows, weights ** 2, len(texts)))
-        return rows, terms, weights / length[rows]
+    """The examples' terms in order, and the weight of each and of any other term."""
+
+    terms: np.ndarray
+    weights: np.ndarray
+    other: float
+
+    def find(self, terms: np.ndarray) -> np.ndarray:
+        """The place of each term, -1 for one that no example has."""
+        if not len(self.terms):
+            return np.full(len(terms), -1)
+        at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
+        return np.where(self.terms[at] == terms, at, -1)
+
+    def vectors(self, rows: np.ndarray, terms: np.ndarray, counts: np.ndarray,
+                size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Row, place and weight of the known terms; with the others a row's vector has length one."""
+        at = self.find(terms)
+        values = (1 + np.log(counts)) * np.where(at < 0, self.other, np.append(self.weights, 0)[at])
+        length = np.sqrt(np.bincount(rows, values ** 2, size))
+        known = at >= 0
+        return rows[known], at[known], values[known] / length[rows[known]]
+
+
+def _spread(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of the ranges, and the size of each range."""
+    sizes = ends - starts
+    return np.repeat(ends - np.cumsum(sizes), sizes) + np.arange(sizes.sum()), sizes
 
 
 class BlockMaxIndex:
@@ -66,24 +91,28 @@ class BlockMaxIndex:
                  n_terms: int) -> None:
         order = np.lexsort((rows, terms))
         self.size, self.n_blocks = size, max(1, -(-size // BLOCK))
-        self.rows, self.weights = rows[order], weights[order]
-        lists = terms[order] * self.n_blocks + self.rows // BLOCK
-        self.bounds = np.searchsorted(lists, np.arange(n_terms * self.n_blocks + 1))
-        self.highest = np.zeros(n_terms * self.n_blocks)
-        np.maximum.at(self.highest, lists, self.weights)
-        self.highest = self.highest.reshape(n_terms, self.n_blocks)
+        self.rows, self.weights = rows[order].astype(np.int32), weights[order].astype(np.float64)
+        lists = terms[order].astype(np.int64) * self.n_blocks + self.rows // BLOCK
+        # a list for each term and block that has it
+        starts = np.flatnonzero(np.diff(lists, prepend=-1))
+        self.starts, self.ends = starts, np.append(starts[1:], len(lists))
+        self.blocks = (lists[starts] % self.n_blocks).astype(np.int32)
+        self.highest = np.maximum.reduceat(self.weights, starts) if len(starts) else np.zeros(0)
+        self.of_term = np.searchsorted(lists[starts], np.arange(n_terms + 1) * self.n_blocks)
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int,
                 leave_out: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` examples with the largest cosines above 0, ties to the first."""
-        bound = weights @ self.highest[terms]
+        lists, sizes = _spread(self.of_term[terms], self.of_term[terms + 1])
+        share = np.repeat(weights, sizes)
+        bound = np.bincount(self.blocks[lists], share * self.highest[lists], self.n_blocks)
         order = np.argsort(-bound, kind="stable")
         first = max(1, 2 * k // BLOCK)
-        scores = self._score(terms, weights, order[:first])
+        scores = self._score(lists, share, order[:first])
         scores[leave_out:leave_out + 1 if leave_out >= 0 else 0] = 0
         least = np.partition(scores, -k)[-k] if self.size > k else 0
         rest = order[first:]
-        scores += self._score(terms, weights, rest[bound[rest] >= max(least - 1e-12, 1e-300)])
+        scores += self._score(lists, share, rest[bound[rest] >= max(least - 1e-12, 1e-300)])
         scores[leave_out:leave_out + 1 if leave_out >= 0 else 0] = 0
         best = np.flatnonzero(scores >= np.partition(scores, -k)[-k]) if self.size > k \
             else np.arange(self.size)
@@ -91,12 +120,12 @@ class BlockMaxIndex:
         best = best[scores[best] > 0]
         return best, scores[best]
 
-    def _score(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> np.ndarray:
-        lists = (terms[:, None] * self.n_blocks + blocks).ravel()
-        lo, sizes = self.bounds[lists], self.bounds[lists + 1] - self.bounds[lists]
-        at = np.repeat(lo - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        share = np.repeat(np.repeat(weights, len(blocks)), sizes)
-        return np.bincount(self.rows[at], share * self.weights[at], self.size)
+    def _score(self, lists: np.ndarray, share: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+        chosen = np.zeros(self.n_blocks, bool)
+        chosen[blocks] = True
+        chosen = chosen[self.blocks[lists]]
+        at, sizes = _spread(self.starts[lists[chosen]], self.ends[lists[chosen]])
+        return np.bincount(self.rows[at], np.repeat(share[chosen], sizes) * self.weights[at], self.size)
 
 
 @dataclass(frozen=True)
@@ -116,7 +145,7 @@ class ToxicityModel:
 
     def score(self, texts) -> pd.DataFrame:
         """Score, and the ids and cosines of the examples that it rests on."""
-        rows, terms, weights = self.weights.vectors(texts)
+        rows, terms, weights = self.weights.vectors(*term_counts(texts), len(texts))
         cuts = np.searchsorted(rows, np.arange(len(texts) + 1))
         votes, ids, near = np.zeros(len(texts)), [[]] * len(texts), [[]] * len(texts)
         for i in np.flatnonzero(np.diff(cuts)):
@@ -128,88 +157,82 @@ class ToxicityModel:
 
 
 def fit_toxicity(corpus: DataFrame, examples: DataFrame, text: str = "text", label: str = "label",
-                 id: str = "doc_id", *, max_rows: int = 1500, n_terms: int = 2048,
-                 neighbours: int = 15, toxic_share: float = 0.1) -> ToxicityModel:
-    """Choose terms and index examples, at most ``max_rows`` of either class (1: toxic).
+                 id: str = "doc_id", *, max_rows: int = 1500, neighbours: int = 15,
+                 toxic_share: float = 0.1) -> ToxicityModel:
+    """Index examples, at most ``max_rows`` of either class (1: toxic).
 
     ``toxic_share`` is the share of toxic texts to expect, for calibration, as the sample has
     equally many of both.  Document frequencies come from every row of ``corpus``.  Rows with a
     null label are left out; without examples of both classes every text scores the share of toxic ones.
     """
-    parts = [examples.where(F.col(label) == y).select(
-        F.col(id).cast("long").alias("id"), F.col(text).alias("text"), F.lit(y).alias("label"))
-        .limit(max_rows) for y in (0, 1)]
-
     def terms_in(batches):
-        every = TermWeights(np.arange(1 << BUCKET_BITS), np.ones(1 << BUCKET_BITS))
         for batch in batches:
-            rows, terms, counts = every.counts(batch["text"])
+            rows, terms, counts = term_counts(batch["text"])
             cuts = np.searchsorted(rows, np.arange(1, len(batch)))
             yield pd.DataFrame({"id": batch["id"], "label": batch["label"]} | {
-                name: [x.astype(np.int32).tobytes() for x in np.split(values, cuts)]
+                name: [x.tobytes() for x in np.split(values, cuts)]
                 for name, values in (("terms", terms), ("counts", counts))})
 
-    found = parts[0].unionAll(parts[1]).mapInPandas(
-        terms_in, "id long, label int, terms binary, counts binary").collect()
+    # texts are reduced to their terms before any limit brings them together
+    bags = examples.where(F.col(label).isin(0, 1)).select(
+        F.col(id).cast("long").alias("id"), F.col(text).alias("text"), F.col(label).cast("int")
+        .alias("label")).mapInPandas(terms_in, "id long, label int, terms binary, counts binary")
+    found = [row for y in (0, 1) for row in bags.where(F.col("label") == y).limit(max_rows).collect()]
     found.sort(key=lambda r: (r.id is None, r.id, r.label, bytes(r.terms)))
     labels = np.array([r.label for r in found], float)
-    bags = [(np.frombuffer(r.terms, np.int32), np.frombuffer(r.counts, np.int32)) for r in found]
-    chosen = _telling(bags, labels, n_terms)
-    term_of = np.full(1 << BUCKET_BITS, -1, np.int32)
-    term_of[chosen] = np.arange(len(chosen))
-    weights = TermWeights(term_of, _idf(corpus.select(F.col(text).alias("text")), term_of,
-                                        len(chosen)))
-
-    rows = np.repeat(np.arange(len(bags)), [len(t) for t, _ in bags])
-    terms, counts = (np.concatenate([b[i] for b in bags] or [np.zeros(0, np.int32)])
-                     for i in (0, 1))
-    known = term_of[terms] >= 0
-    rows, terms = rows[known], term_of[terms[known]]
-    values = (1 + np.log(counts[known])) * weights.idf[terms]
-    values /= np.sqrt(np.bincount(rows, values ** 2, len(bags)))[rows]
-    index = BlockMaxIndex(rows, terms, values, len(bags), len(chosen))
+    each = [np.frombuffer(r.terms, np.uint64) for r in found]
+    rows = np.repeat(np.arange(len(found)), [len(t) for t in each])
+    hashes = np.concatenate([np.zeros(0, np.uint64), *each])
+    counts = np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(r.counts, np.int64) for r in found)])
+    terms, places = np.unique(hashes, return_inverse=True)
+    idf, rarest = _idf(corpus.select(F.col(text).alias("text")), terms)
+    weights = TermWeights(terms, idf * _telling(places, labels[rows], labels, len(terms)),
+                          rarest * LEAST_WEIGHT)
+
+    rows, places, values = weights.vectors(rows, hashes, counts, len(found))
+    index = BlockMaxIndex(rows, places, values, len(found), len(terms))
     model = ToxicityModel(weights, index, labels, np.array([r.id or 0 for r in found], np.int64),
                           neighbours, 0, 0)
-    cuts = np.searchsorted(rows, np.arange(len(bags) + 1))
-    votes = np.array([model.vote(terms[a:b], values[a:b], i)[0] if b > a else 0.0
+    cuts = np.searchsorted(rows, np.arange(len(found) + 1))
+    votes = np.array([model.vote(places[a:b], values[a:b], i)[0] if b > a else 0.0
                       for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))])
     slope, offset = _logistic(votes, labels, toxic_share)
     return ToxicityModel(weights, index, labels, model.ids, neighbours, slope, offset)
 
 
-def _telling(bags, labels: np.ndarray, n_terms: int) -> np.ndarray:
-    """The buckets whose presence says most about the label, by information gained."""
-    size, n = 1 << BUCKET_BITS, np.array([(labels == 0).sum(), (labels == 1).sum()])
-    having = np.zeros((2, size))
-    for y, (terms, _) in zip(labels.astype(int), bags, strict=True):
-        having[y, terms] += 1
-    if not n.all():
-        return np.zeros(0, np.int64)
-    gain = np.zeros(size)
-    for part in (having, n[:, None] - having):
-        even = part.sum(0) * (n / n.sum())[:, None]
-        gain += np.where(part > 0, part * np.log(np.maximum(part, 1e-9) / np.maximum(even, 1e-9)),
-                         0).sum(0)
-    order = np.argsort(-gain, kind="stable")[:n_terms]
-    return order[having.sum(0)[order] >= 2]
+def _telling(places: np.ndarray, label_of: np.ndarray, labels: np.ndarray, size: int) -> np.ndarray:
+    """How well each term tells the classes apart, from ``LEAST_WEIGHT`` to little over 1.
+
+    The evidence is the log-likelihood ratio of the term's presence in both classes.
+    """
+    having = np.stack([np.bincount(places[label_of == y], minlength=size) for y in (0, 1)])
+    all_ = np.array([[(labels == 0).sum()], [(labels == 1).sum()]])
+    evidence = np.zeros(size)
+    for part in (having, all_ - having):
+        even = np.maximum(part.sum(0) * all_ / max(1, len(labels)), 1e-9)
+        evidence += 2 * np.where(part > 0, part * np.log(np.maximum(part, 1e-9) / even), 0).sum(0)
+    return LEAST_WEIGHT + evidence / (evidence + HALF_WEIGHT)
 
 
-def _idf(corpus: DataFrame, term_of: np.ndarray, n_terms: int) -> np.ndarray:
-    """Inverse document frequencies over every text; each task sends one row for a term."""
-    plain = TermWeights(term_of, np.ones(n_terms))
+def _idf(corpus: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, float]:
+    """Inverse document frequencies over every text, and that of a term found nowhere."""
+    known = TermWeights(terms, np.zeros(0), 0)
 
     def count(batches):
-        total = np.zeros(n_terms + 1, np.int64)
+        total, seen = np.zeros(len(terms), np.int64), 0
         for batch in batches:
-            total[:-1] += np.bincount(plain.counts(batch["text"])[1], minlength=n_terms)
-            total[-1] += len(batch)
-        yield pd.DataFrame({"term": np.arange(n_terms + 1), "n": total})
-
-    rows = corpus.mapInPandas(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
-    counts = np.zeros(n_terms + 1)
-    for row in rows.collect():
-        counts[row.term] = row.n
-    return np.log((1 + counts[-1]) / (1 + counts[:-1])) + 1
+            at = known.find(term_counts(batch["text"])[1])
+            total += np.bincount(at[at >= 0], minlength=len(terms))
+            seen += len(batch)
+        held = np.flatnonzero(total)
+        yield pd.DataFrame({"term": np.append(held, -1), "n": np.append(total[held], seen)})
+
+    found = corpus.mapInPandas(count, "term long, n long").groupBy("term").agg(
+        F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(len(terms) + 1)
+    counts[found["term"].to_numpy(np.int64)] = found["n"]
+    idf = np.log((1 + counts[-1]) / (1 + counts))
+    return idf[:-1], float(np.log(1 + counts[-1]))
 
 
 def _logistic(votes: np.ndarray, labels: np.ndarray, toxic_share: float) -> tuple[float, float]:
