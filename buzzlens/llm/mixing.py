@@ -20,8 +20,6 @@ from buzzlens.session import materialize, run_dir
 
 CHUNK_ROWS = 4096
 SLOT_CHUNK = 1 << 16
-# A prime above any number of blocks of one source, so multiplying by it permutes their numbers.
-STEP = 2147483647
 
 
 def source_targets(sizes: DataFrame, weights: list[int], share: float, most: float) -> DataFrame:
@@ -82,23 +80,42 @@ def plan_mix(docs: DataFrame, text: str = "text", id: str = "doc_id", source: st
         "id", "number", "size", "source_size", "target",
         (F.col("chunk_start") + F.coalesce(F.sum("size").over(in_chunk), F.lit(0))).alias("start"))
 
+    shards = F.ceil(F.lit(share) * _total(sources) / (block_words * shard_blocks))
+    return materialize(placed, f"{folder}/placed"), _slots(sources, block_words, seed).select(
+        "number", "block", "round",
+        F.pmod(F.xxhash64("number", "round", "slot", F.lit(seed)), shards).alias("shard"))
+
+
+def _slots(sources: DataFrame, block_words: int, seed: int) -> DataFrame:
+    """``number``, ``round``, ``slot`` and ``block``: which block of its source fills each slot of a round.
+
+    Every round puts a source's blocks in a new order, that of their hashes, and takes as many as the source
+    still needs.  The order is made in ranges of hashes, so that no task sorts a whole source.
+    """
     blocks = F.ceil(F.col("source_size") / block_words)
-    slots = F.round(blocks * F.col("target") / F.col("source_size")).cast("long")
-    slot = F.explode(F.sequence(F.col("first"), F.least("slots", F.col("first") + SLOT_CHUNK) - 1))
-    mix = (sources.where("source_size > 0")
-           .select("number", blocks.alias("blocks"), slots.alias("slots")).where("slots > 0")
-           .withColumn("first", F.explode(F.sequence(F.lit(0), F.col("slots") - 1,
-                                                     F.lit(SLOT_CHUNK))))
-           .repartition("number", "first")
-           .select("number", "blocks", slot.alias("slot")))
-    return materialize(placed, f"{folder}/placed"), mix.select(
-        "number",
-        F.pmod((F.col("slot") % F.col("blocks")) * STEP
-               + F.pmod(F.xxhash64("number", F.lit(seed)), "blocks"), "blocks").alias("block"),
-        F.floor(F.col("slot") / F.col("blocks")).cast("int").alias("round"),
-        F.pmod(F.xxhash64("number", "slot", F.lit(seed)),
-               F.ceil(F.lit(share) * _total(sources) / (block_words * shard_blocks)))
-        .alias("shard"))
+    needed = F.round(blocks * F.col("target") / F.col("source_size")).cast("long")
+    block = F.explode(F.sequence("first", F.least("blocks", F.col("first") + SLOT_CHUNK) - 1))
+    order = F.xxhash64("number", "round", "block", F.lit(seed))
+    drawn = (sources.where("source_size > 0")
+             .select("number", blocks.alias("blocks"), needed.alias("needed")).where("needed > 0")
+             .withColumn("round", F.explode(F.sequence(
+                 F.lit(0), F.ceil(F.col("needed") / F.col("blocks")).cast("int") - 1)))
+             .withColumn("first", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1,
+                                                       F.lit(SLOT_CHUNK).cast("long"))))
+             .repartition("number", "round", "first")
+             .select("number", "round", "blocks", "needed", block.alias("block"))
+             .withColumn("order", order)
+             .withColumn("range", F.shiftright(
+                 F.shiftrightunsigned("order", 33) * F.ceil(F.col("blocks") / SLOT_CHUNK), 31)))
+    turn = ["number", "round"]
+    before = Window.partitionBy(*turn).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = drawn.groupBy(*turn, "range").count().select(
+        *turn, "range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
+    within = F.row_number().over(Window.partitionBy(*turn, "range").orderBy("order", "block"))
+    return drawn.withColumn("place", within).join(starts, [*turn, "range"]).withColumn(
+        "slot", F.col("start") + F.col("place") - 1).where(
+        F.col("round") * F.col("blocks") + F.col("slot") < F.col("needed")).select(
+        *turn, "slot", "block")
 
 
 def _total(sources: DataFrame) -> int:

@@ -27,7 +27,8 @@ MARK = "▁"
 _OTHERS = rf"(?:[^\w{MARK}\n]|[\d_²³¹¼½¾])"
 _LETTERS = r"[^\W\d_²³¹¼½¾]"
 _WORDS = re.compile(rf"{MARK}*{_LETTERS}+|{MARK}*{_OTHERS}+{_LETTERS}*|{MARK}+|\n+")
-_MOST_WORDS = 250_000
+# Words, and pairs of pieces, that a process remembers.
+_MOST_WORDS, _MOST_PAIRS = 150_000, 200_000
 
 
 @dataclass
@@ -77,7 +78,7 @@ _ENCODERS: dict[int, PieceEncoder] = {}
 
 
 class PieceEncoder:
-    """Encodes words and remembers them, up to ``_MOST_WORDS`` at a time."""
+    """Encodes words and remembers them, and what it learned of their pieces, up to a fixed number."""
 
     def __init__(self, model: PieceModel) -> None:
         other = {*model.byte_ids, *model.controls}
@@ -85,11 +86,15 @@ class PieceEncoder:
         self.ids = {p: i for i, p in enumerate(model.pieces) if i not in other}
         if crossing := [p for p in self.ids if not _WORDS.fullmatch(p)]:
             raise ValueError(f"pieces that go beyond a word: {crossing[:5]}")
+        self.prefixes = {p[:k] for p in self.ids for k in range(1, len(p) + 1)}
+        self.forget()
+
+    def forget(self) -> None:
+        """Start anew, so that memory does not grow with the texts."""
         self.known: dict[str, bytes] = {}
         self.codes: dict[str, bytes] = {}
         self.shorter: dict[str, str] = {}
         self.follows: dict[tuple[str, str], bool] = {}
-        self.prefixes = {p[:k] for p in self.ids for k in range(1, len(p) + 1)}
         # the longest piece start that ends a prefix, as a state with a step for each next character
         self.states = {"": 0}
         self.starts, self.steps, self.ending = [""], [{}], [""]
@@ -100,8 +105,8 @@ class PieceEncoder:
             words = [None if t is None else _WORDS.findall(MARK + t.replace(" ", MARK)) if t else []
                      for t in texts[lo:lo + 500]]
             new = {w for ws in words if ws for w in ws if w not in self.known}
-            if len(self.known) + len(new) > _MOST_WORDS:
-                self.known.clear()
+            if len(self.known) + len(new) > _MOST_WORDS or len(self.follows) > _MOST_PAIRS:
+                self.forget()
                 new = {w for ws in words if ws for w in ws}
             self.add(sorted(new))
             found += [None if ws is None else np.frombuffer(

@@ -15,7 +15,7 @@ Two passes find these windows without sending them all over the network.
 
 The sketch is as wide as the corpus is long and is merged in segments; no task and no broadcast
 holds all of it.  Null and empty texts have no words and stay as they are.  Rows that repeat an id are
-taken in the order of their texts.
+taken in the order of their texts, and rows without one before all others.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ from buzzlens.llm import text as words
 
 SEGMENT_CELLS = 1 << 26
 CELLS_PER_BYTE = 4
+_NO_ID = -(1 << 63)
 
 
 def _packed(ordered: np.ndarray) -> bytes:
@@ -71,7 +72,8 @@ def _by_cell(hashes: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray, np
 
 def remove_repeats(docs: DataFrame, text: str = "text", id: str = "doc_id", *, length: int = 20,
                    block_bytes: int = 4 << 20) -> DataFrame:
-    """``id``, ``text`` without the repeated words, ``n_words`` before and ``n_removed``.
+    """``id``, ``text`` without the repeated words, ``n_words`` before, ``n_removed`` and ``version``,
+    the XXH64 hash of the text before.
 
     What is left of a text keeps its own white space.
     """
@@ -80,8 +82,10 @@ def remove_repeats(docs: DataFrame, text: str = "text", id: str = "doc_id", *, l
     segments = max(8, math.ceil(cells / SEGMENT_CELLS))
     width = math.ceil(cells / segments)
     block = F.pmod(F.xxhash64(id), F.lit(max(8, math.ceil(size / block_bytes)))).cast("int")
-    blocks = docs.select(F.col(id).cast("long").alias("id"), F.col(text).cast("binary")
-                         .alias("text"), block.alias("block")).groupBy("block")
+    # pandas would turn ids beside a null into floating-point numbers
+    blocks = docs.select(F.coalesce(F.col(id).cast("long"), F.lit(_NO_ID)).alias("id"),
+                         F.col(text).cast("binary").alias("text"), F.xxhash64(text).alias("version"),
+                         block.alias("block")).groupBy("block")
 
     def sketch(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         *_, hashes = _windows(words.encoded(_in_order(rows)["text"]), length, (1,))
@@ -166,9 +170,9 @@ def remove_repeats(docs: DataFrame, text: str = "text", id: str = "doc_id", *, l
               "ids binary, counts binary").groupBy("segment") \
         .applyInPandas(group, "block int, first binary")
     return (blocks.cogroup(repeats.groupBy("block"))
-            .applyInPandas(cut, "id long, text binary, n_words long, n_removed long")
-            .select(F.col("id").alias(id), F.col("text").cast("string").alias(text), "n_words",
-                    "n_removed"))
+            .applyInPandas(cut, "id long, text binary, version long, n_words long, n_removed long")
+            .select(F.nullif(F.col("id"), F.lit(_NO_ID)).alias(id),
+                    F.col("text").cast("string").alias(text), "n_words", "n_removed", "version"))
 
 
 def _without(rows: pd.DataFrame, texts: list[bytes], first: np.ndarray,
@@ -197,5 +201,5 @@ def _without(rows: pd.DataFrame, texts: list[bytes], first: np.ndarray,
             cuts = [0, *places[edges - a], None]
             kept[lo + i] = b"".join(texts[lo + i][x:y] for x, y in
                                     zip(cuts[::2], cuts[1::2], strict=True)).rstrip()
-    return pd.DataFrame({"id": rows["id"], "text": kept, "n_words": n_words,
-                         "n_removed": n_removed})
+    return pd.DataFrame({"id": rows["id"], "text": kept, "version": rows["version"],
+                         "n_words": n_words, "n_removed": n_removed})

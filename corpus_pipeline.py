@@ -25,16 +25,27 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each SimHash group."""
-    kept = near_duplicates(docs, shingle=3, max_bits=2).where("doc_id = component_id")
-    return docs.join(kept.select("doc_id").distinct(), "doc_id", "left_semi")
+    """Keep the document with the smallest id of each SimHash group, and documents without an id.
+
+    Rows that repeat an id go only if all of them are copies of other documents.
+    """
+    copies = near_duplicates(docs, shingle=3, max_bits=2).groupBy("doc_id").agg(
+        F.bool_and(F.col("doc_id") != F.col("component_id")).alias("copied")).where("copied")
+    return docs.join(copies, "doc_id", "left_anti")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 20 words and more that occur earlier; texts left without words go."""
-    cut = remove_repeats(docs, length=20).where("n_removed < n_words or n_words = 0").select(
-        "doc_id", "text")
-    return _with_text(docs, cut)
+    """Cut passages of 20 words and more that occur earlier; texts left without words go.
+
+    Rows with the same id and text get the same result, that of the first.
+    """
+    cut = remove_repeats(docs, length=20).groupBy(
+        F.col("doc_id").alias("cut_id"), F.col("version").alias("cut_version")).agg(
+        F.min_by(F.struct("text", "n_words", "n_removed"), "n_removed").alias("cut"))
+    same = F.col("doc_id").eqNullSafe(F.col("cut_id")) & (F.xxhash64("text") == F.col("cut_version"))
+    kept = docs.join(cut.where("cut.n_removed < cut.n_words or cut.n_words = 0"), same)
+    return kept.withColumn("text", F.col("cut.text")).withColumn(
+        "n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,12 +59,6 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return queries.encoded_documents(docs)
 
 
-def _with_text(docs: DataFrame, texts: DataFrame) -> DataFrame:
-    """``docs`` with the texts of ``texts``, by ``doc_id``."""
-    return docs.drop("text", "n_chars").join(texts, "doc_id").withColumn(
-        "n_chars", F.length("text").cast("long")).select(*docs.columns)
-
-
 STAGES = [
     ("toxicity", drop_toxic),
     ("near_duplicates", drop_near_duplicates),
