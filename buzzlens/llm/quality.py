@@ -125,6 +125,6 @@ def quality_score(model: QualityModel, text: Column) -> Column:
     """Probability that a text is good, as a column over whole texts."""
     @F.pandas_udf("double")
     def score(batches: pd.Series) -> pd.Series:
-        return pd.Series(model.scores(batches))
+        return pd.Series(np.concatenate([model.scores(texts) for texts in words.slices(batches)]))
 
     return score(text)

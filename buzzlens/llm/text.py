@@ -37,6 +37,12 @@ def chunks(texts: list[bytes], limit: int = CHUNK_BYTES) -> Iterator[tuple[int,
         yield start, len(texts)
 
 
+def slices(texts, rows: int = 500) -> Iterator:
+    """The texts of a batch in parts, so that what is made of them at once stays small."""
+    for lo in range(0, max(1, len(texts)), rows):
+        yield texts[lo:lo + rows]
+
+
 def joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """One byte array of the texts, with a line feed before each and at the end, and where
     each text's line feed is."""

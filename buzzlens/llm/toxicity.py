@@ -221,8 +221,9 @@ def _idf(corpus: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, float]:
     def count(batches):
         total, seen = np.zeros(len(terms), np.int64), 0
         for batch in batches:
-            at = known.find(term_counts(batch["text"])[1])
-            total += np.bincount(at[at >= 0], minlength=len(terms))
+            for texts in words.slices(batch["text"]):
+                at = known.find(term_counts(texts)[1])
+                total += np.bincount(at[at >= 0], minlength=len(terms))
             seen += len(batch)
         held = np.flatnonzero(total)
         yield pd.DataFrame({"term": np.append(held, -1), "n": np.append(total[held], seen)})
@@ -256,6 +257,6 @@ def toxicity_score(model: ToxicityModel, text: Column) -> Column:
     """Struct of score (0 to 1), and the ids and cosines of the nearest examples."""
     @F.pandas_udf("score double, examples array<long>, cosines array<double>")
     def score(batches: pd.Series) -> pd.DataFrame:
-        return model.score(batches)
+        return pd.concat([model.score(texts) for texts in words.slices(batches)], ignore_index=True)
 
     return score(text)
