@@ -46,9 +46,10 @@ def remove_repeated_lines(docs: DataFrame, text: str = "text", id: str = "doc_id
         .where(F.length("key") >= min_length)
         .select("id", "version", "at", F.xxhash64("key").alias("a"),
                 F.xxhash64(F.lit(1), "key").alias("b")), f"{folder}/lines")
-    repeated = lines.groupBy("a", "b").agg(
+    # written, so that Spark sees its size and can split a line that very many documents hold
+    repeated = materialize(lines.groupBy("a", "b").agg(
         F.count_distinct("id").alias("n"), F.min("id").alias("first")).where(
-        F.col("n") >= min_documents).drop("n")
+        F.col("n") >= min_documents).drop("n"), f"{folder}/repeated")
     gone = lines.join(repeated, ["a", "b"])
     if keep_first:
         gone = gone.where(~F.col("id").eqNullSafe(F.col("first")))
