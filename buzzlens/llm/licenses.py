@@ -121,9 +121,12 @@ def notices(files: DataFrame, path: str, text: str, known: list[tuple[str, str]]
     for notice, words in terms.items():
         length = math.hypot(*(n * idf[t] for t, n in words.items()))
         shares[notice] = {t: n * idf[t] / length for t, n in words.items()}
-    needed = _needed([shares[i] for i in range(n_short)], least_cosine)
-    near = (units.where(F.exists("words", lambda w: w.isin(needed)))
-            .withColumn("whole", F.lit(False)).unionAll(wholes.withColumn("whole", F.lit(True))))
+    short = [shares[i] for i in range(n_short)]
+    needed = _needed(short, least_cosine)
+    near = (_possible(units.where(F.exists("words", lambda w: w.isin(needed))), short, least_cosine)
+            .withColumn("whole", F.lit(False))
+            .unionAll(_possible(wholes, [shares[i] for i in range(n_short, len(known))], least_cosine)
+                      .withColumn("whole", F.lit(True))))
     shares = materialize(_table(
         spark, [(t, i, known[i][0], i >= n_short, x) for i, ts in shares.items()
                 for t, x in ts.items()],
@@ -140,7 +143,7 @@ def notices(files: DataFrame, path: str, text: str, known: list[tuple[str, str]]
             .agg(F.sum(F.col("weight") * F.col("share")).alias("dot"),
                  F.count("*").alias("shared")).where("shared > 1")
             .join(lengths, ["key", "whole", "line"])
-            .select("key", "license", (F.col("dot") / F.col("length")).alias("cosine"))
+            .select("key", "license", F.round(F.col("dot") / F.col("length"), 9).alias("cosine"))
             .where(F.col("cosine") >= least_cosine)
             .groupBy("key").agg(_best("cosine", "license")))
     return materialize(best.select("key", "best.license", (-F.col("best.far")).alias("cosine")),
@@ -163,6 +166,25 @@ def _needed(shares: Iterable[dict[str, float]], least_cosine: float) -> list[str
     return sorted(needed)
 
 
+def _possible(units: DataFrame, shares: list[dict[str, float]], least_cosine: float) -> DataFrame:
+    """The rows of ``units`` whose ``words`` leave that cosine to one of the notices possible.
+
+    However long a unit is, its cosine is at most the length of the part of the notice's vector
+    that lies on words they share.
+    """
+    notices = F.from_json(F.lit(json.dumps([
+        [{"term": t, "square": x * x} for t, x in words.items()] for words in shares])),
+        "array<array<struct<term: string, square: double>>>")
+    terms = F.from_json(F.lit(json.dumps(sorted(set().union(*shares)))), "array<string>")
+    return (units.withColumn("held", _once(F.array_intersect("words", terms)))
+            .where(F.size("held") > 1)
+            .where(F.exists(notices, lambda notice: F.aggregate(
+                notice, F.lit(0.0), lambda total, x: total + F.when(
+                    F.array_contains("held", x["term"]), x["square"]).otherwise(0.0))
+                >= least_cosine ** 2 - 1e-9))
+            .drop("held"))
+
+
 def _table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     """A small table from values, without Python on the executors."""
     names = [x.split()[0] for x in schema.split(", ")]

@@ -4,6 +4,7 @@ All texts are made up for the tests, the insulting words among them too.
 """
 
 import hashlib
+import math
 import os
 import random
 from collections import Counter
@@ -233,6 +234,46 @@ def test_common_words_around_a_notice_do_not_hide_it(spark):
     assert {r.path: r.license for r in got.collect() if r.license} == {"a.txt": "MIT"}
 
 
+def test_notices_equal_those_of_all_cosines(spark):
+    draw = random.Random(5)
+    words = ["".join(draw.choices("abcdefg", k=4)) for _ in range(60)]
+    known = [(f"K{i}", " ".join(draw.choices(words[:40], k=draw.randint(3, 9)))) for i in range(12)]
+    whole = [(f"W{i}", " ".join(draw.choices(words, k=50))) for i in range(3)]
+
+    def near(text):  # the text with some words changed
+        return " ".join(w if draw.random() < 0.85 else draw.choice(words) for w in text.split())
+
+    files = []
+    for i in range(150):
+        lines = [near(draw.choice(known)[1]) if draw.random() < 0.4 else " ".join(
+            draw.choices(words, k=draw.randint(0, 12))) for _ in range(draw.randint(1, 3))]
+        files.append((f"{i}/a.txt", "\n".join(x or "zz" for x in lines)))
+    files += [(f"{i}/LICENSE", near(draw.choice(whole)[1])) for i in range(150, 190)]
+
+    all_lines = [line.split() for _, text in files for line in text.split("\n")]
+    df = Counter(w for line in all_lines for w in set(line))
+
+    def vector(text):
+        found = {w: n * (1 + math.log((1 + len(all_lines)) / (1 + df[w])))
+                 for w, n in Counter(text.split()).items()}
+        length = math.hypot(*found.values())
+        return {w: x / length for w, x in found.items()}
+
+    want = {}
+    for path, text in files:
+        pairs = [(part, notice) for part in {*text.split("\n"), text} for notice in known]
+        pairs += [(text, notice) for notice in whole] if path.endswith("LICENSE") else []
+        for part, (name, notice) in pairs:
+            a, b = vector(part), vector(notice)
+            cosine = round(sum(x * b.get(w, 0) for w, x in a.items()), 9)
+            if cosine >= 0.8 and len(a.keys() & b.keys()) > 1:
+                want[path] = min(want.get(path, (0, "")), (-cosine, name))
+    got = licenses.file_licenses(spark.createDataFrame(files, "path string, text string"),
+                                 known=known, texts=whole)
+    assert {r.path: (-r.cosine, r.license) for r in got.collect() if r.license} == want
+    assert 50 < len(want) < len(files)
+
+
 def test_empty_tables_give_empty_results(spark, scratch):
     none = spark.createDataFrame([], DOCS)
     assert simhash.near_duplicates(none).count() == 0
