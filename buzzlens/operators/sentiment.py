@@ -264,6 +264,33 @@ def predict(weighted: DataFrame, classes: DataFrame, features: DataFrame, labels
                                           1 - best["place"]).alias("prediction"))
 
 
+def feature_leanings(records: DataFrame, classes: DataFrame, features: DataFrame,
+                     tokenizer: str = "words", num_features: int = NUM_FEATURES) -> DataFrame:
+    """(feature, lean): what one occurrence adds to a record's score for 1.0 above that for 0.0.
+
+    Inverse document frequencies take ``records``, one row each, as one batch.  A record's scores
+    then differ by the sum over its terms, so no term counts per record are needed.
+    """
+    def difference(column: str) -> Column:
+        return (F.max(F.when(F.col("label") == 1.0, F.col(column)))
+                - F.max(F.when(F.col("label") == 0.0, F.col(column))))
+
+    terms = F.array_distinct(F.transform(term_array(F.col("text"), tokenizer),
+                                         lambda t: feature_of(t, num_features)))
+    df = records.select(F.explode(terms).alias("feature")).groupBy("feature").agg(F.count("*").alias("_df"))
+    known = features.groupBy("feature").agg(difference("log_theta").alias("_known"))
+    unseen = classes.agg(difference("log_unseen")).scalar()
+    idf = F.log((F.lit(records.count()) + 1) / (F.col("_df") + 1))
+    return df.join(known, "feature", "left").select(
+        "feature", (idf * F.coalesce("_known", unseen)).alias("lean"))
+
+
+def class_odds(classes: DataFrame) -> Column:
+    """The log prior of class 1.0 above that of 0.0, as a scalar; null without both classes."""
+    return classes.agg(F.max(F.when(F.col("label") == 1.0, F.col("log_prior")))
+                       - F.max(F.when(F.col("label") == 0.0, F.col("log_prior")))).scalar()
+
+
 def tally(scored: DataFrame, group_cols: list[str]) -> DataFrame:
     """pos_cnt = records labelled 1.0, neg_cnt = all the others, copies counted."""
     pos = F.sum(F.when(F.col("prediction") == 1.0, F.col("copies")).otherwise(F.lit(0)))

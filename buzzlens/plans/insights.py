@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 from buzzlens.functions.parse import decode_dict_text, read_utc_datetime
 from buzzlens.functions.text import normalize_word, truncate_to, word_tokens
+from buzzlens.operators import sentiment as nb
 from buzzlens.operators.keyness import top_characteristic
 from buzzlens.operators.keywords import distinct_matches, match_keywords, tracked_keywords
 from buzzlens.operators.posts import valid_tallies
 from buzzlens.operators.reports import hourly_rollup
+from buzzlens.operators.util import broadcast_within
 from buzzlens.operators.words import drop_stop_words, rank_words
 from buzzlens.plans.common import distinct_messages, en_stop_words, keywords, matches, table
 from buzzlens.plans.matching import batch_volume
 from buzzlens.plans.sentiment import score_messages_words
+from buzzlens.session import materialize, run_dir
 
 HOUR, DAY = 3600, 24 * 3600
 
@@ -94,6 +97,31 @@ def related_word_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _drop_stop_words(counts, spark, tables_dir).select("keyword", "word", "pos_cnt", "neg_cnt")
 
 
+def keyword_quotes(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Per keyword, the ``k`` messages that speak most clearly for it (label 1.0) and against it (0.0).
+
+    ``strength`` is how far the word-term model's scores for the two lie apart, per word.  A text sent
+    several times is quoted once.  There are no quotes unless the labelled texts have both labels.
+    """
+    messages = materialize(distinct_messages(
+        table(spark, tables_dir, "messages").where("text is not null").select("message_id", "lang", "text")),
+        f"{run_dir(spark, 'keyword_quotes')}/messages")
+    classes, features, _ = nb.fit_model(table(spark, tables_dir, "labelled_texts"), "words")
+    leanings = broadcast_within(nb.feature_leanings(messages, classes, features), nb.NUM_FEATURES, nb.NUM_FEATURES)
+    found = match_keywords(messages, keywords(spark, tables_dir)).groupBy("keyword", "text").agg(
+        F.min("message_id").alias("message_id"))
+    terms = F.transform(nb.term_array(F.col("text"), "words"), lambda t: nb.feature_of(t))
+    score = nb.class_odds(classes) + F.sum("lean")
+    scored = (found.select("keyword", "message_id", F.explode(terms).alias("feature")).join(leanings, "feature")
+              .groupBy("keyword", "message_id").agg(F.round(score / F.count("*"), 6).alias("strength"))
+              .where("strength != 0")
+              .withColumn("label", F.when(F.col("strength") > 0, 1.0).otherwise(0.0)))
+    order = Window.partitionBy("keyword", "label").orderBy(F.desc(F.abs("strength")), "message_id")
+    quoted = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    # Only the ranked messages meet their texts again.
+    return quoted.join(messages, "message_id").select("keyword", "label", "rank", "message_id", "text", "strength")
+
+
 def keyword_burst_minutes(spark: SparkSession, tables_dir: str, factor: float = 3) -> DataFrame:
     """Minutes in which a keyword's matched messages exceed ``factor`` times its median minute."""
     minutes = batch_volume(spark, tables_dir)

@@ -12,8 +12,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from buzzlens.functions.text import keyword_tokens
 from buzzlens.operators import sentiment as nb
-from buzzlens.operators.batches import assign_batches
+from buzzlens.operators.batches import assign_batches, keyword_in_force
 from buzzlens.operators.keywords import match_keywords, tracked_keywords
 from buzzlens.operators.payloads import classify_payloads, decoded_payloads
 from buzzlens.operators.words import (blank_stop_words, pack_top_words, stop_word_set,
@@ -87,10 +88,19 @@ def snapshot_words(snapshots: DataFrame) -> DataFrame:
     return snapshots.select(*GROUP, F.inline("words")).select(*WORD_COLUMNS)
 
 
-def track_matches(spark: SparkSession, tables_dir: str, out_dir: str, analyses: tuple[str, ...],
-                  keep_minutes: int) -> Callable[[DataFrame, int], None]:
+def match_active_keyword(messages: DataFrame, keyword_posts: DataFrame, lang: str = "en") -> DataFrame:
+    """The messages that mention the keyword in force when they arrived, with that ``keyword``."""
+    found = keyword_in_force(messages.where((F.col("lang") == lang) & F.col("text").isNotNull()),
+                             "received_at", keyword_posts)
+    return found.withColumn("keyword", F.lower(F.trim("keyword"))).where(
+        F.array_contains(keyword_tokens(F.col("text")), F.col("keyword")))
+
+
+def track_matches(spark: SparkSession, tables_dir: str, out_dir: str, analyses: tuple[str, ...], keep_minutes: int,
+                  match: Callable[[DataFrame], DataFrame] | None = None) -> Callable[[DataFrame, int], None]:
     """What a job does with each micro-batch of messages (``message_id``, ``received_at``, ``lang``, ``text``).
 
+    ``match`` selects messages and gives each its ``keyword``; by default they are matched with the watchlist.
     Writes ``sentiment``, ``snapshots`` and ``late``, the matches that came after their minute was closed.
     """
     # Keywords and stop words are loaded once per run and read back from the run's folder.
@@ -103,7 +113,8 @@ def track_matches(spark: SparkSession, tables_dir: str, out_dir: str, analyses:
     to_late = epoch_writer(f"{out_dir}/late")
 
     def each_batch(messages: DataFrame, epoch_id: int) -> None:
-        matched = assign_batches(match_keywords(messages, keywords), "received_at").select(
+        mentions = match(messages) if match else match_keywords(messages, keywords)
+        matched = assign_batches(mentions, "received_at").select(
             *GROUP, "message_id", "text", F.col("batch_id").alias("clock"))
         found = minutes.add(matched, epoch_id)
         to_late(found.late, epoch_id)
@@ -151,11 +162,36 @@ def track_payloads_job(spark: SparkSession, source: str, tables_dir: str, out_di
                  foreach_batch=each_batch, available_now=available_now)
 
 
+def follow_keyword_job(spark: SparkSession, source: str, tables_dir: str, out_dir: str, *,
+                       keep_minutes: int = KEEP_MINUTES, available_now: bool = True,
+                       max_files_per_trigger: int | None = None):
+    """Track one keyword at a time: the one in force when a message arrives.
+
+    The requests that set it are read anew for each micro-batch, so a new keyword needs no restart.
+    """
+    def match(messages: DataFrame) -> DataFrame:
+        return match_active_keyword(messages, read_table(spark, tables_dir, "keyword_posts"))
+
+    stream = read_table_stream(spark, source, "messages", max_files_per_trigger)
+    return start(stream.select("message_id", "received_at", "lang", "text"),
+                 f"{out_dir}/_checkpoints/tracker", "follow_keyword",
+                 foreach_batch=track_matches(spark, tables_dir, out_dir, ANALYSES, keep_minutes, match),
+                 available_now=available_now)
+
+
 def _result(spark: SparkSession, path: str, schema: str) -> DataFrame:
     found = read_if_exists(spark, path)
     return spark.createDataFrame([], schema) if found is None else found
 
 
+def both_results(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The tally and the related words of each keyword and minute that a tracker wrote."""
+    tallies = _result(spark, f"{out_dir}/sentiment", TALLY_SCHEMA)
+    snapshots = _result(spark, f"{out_dir}/snapshots", SNAPSHOT_SCHEMA)
+    return tallies.join(snapshots, ["keyword", "batch_id"]).select(
+        "keyword", tallies["batch_ts"], "pos_cnt", "neg_cnt", "related_keywords")
+
+
 def sentiment_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sentiment tallies per keyword and arrival minute, from a stream."""
     out_dir = out_dir or run_dir(spark, "sentiment_stream")
@@ -176,7 +212,11 @@ def track_payload_stream(spark: SparkSession, tables_dir: str, out_dir: str | No
     """Tallies and word snapshots of every keyword and arrival minute, from raw payloads."""
     out_dir = out_dir or run_dir(spark, "track_payload_stream")
     run_to_end(track_payloads_job(spark, source_path(spark, tables_dir, "payloads"), tables_dir, out_dir))
-    tallies = _result(spark, f"{out_dir}/sentiment", TALLY_SCHEMA)
-    snapshots = _result(spark, f"{out_dir}/snapshots", SNAPSHOT_SCHEMA)
-    return tallies.join(snapshots, ["keyword", "batch_id"]).select(
-        "keyword", tallies["batch_ts"], "pos_cnt", "neg_cnt", "related_keywords")
+    return both_results(spark, out_dir)
+
+
+def follow_active_keyword(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Tallies and word snapshots of the keyword in force, per arrival minute, from a stream."""
+    out_dir = out_dir or run_dir(spark, "follow_active_keyword")
+    run_to_end(follow_keyword_job(spark, source_path(spark, tables_dir, "messages"), tables_dir, out_dir))
+    return both_results(spark, out_dir)

@@ -111,6 +111,22 @@ def test_related_word_sentiment_counts_messages_not_words(spark, tables):
     assert rows(found) == [("zed", "bad", 0, 1), ("zed", "day", 1, 1), ("zed", "good", 1, 0)]
 
 
+def test_quotes_are_the_clearest_messages_for_and_against(spark, tables):
+    labelled = [(1, "good fine", 1.0, "en"), (2, "bad", 0.0, "en")]
+    texts = ["zed good", "zed good", "zed good day out", "zed bad", "good bad", "zed", "zed", None]
+    found = insights.keyword_quotes(spark, tables(
+        messages=[(i, T0, T0, "en", "u", t) for i, t in enumerate(texts)] + [(3, T0, T0, "en", "u", "zed bad")],
+        labelled_texts=labelled, watchlist=[("zed", "en", T0)]))
+    # 7 messages; a labelled word weighs ln(3/2), and all features together V = 2^20
+    weight, v = math.log(3 / 2), 1 << 20
+    rest = math.log((weight + v) / (2 * weight + v))  # an unseen word, for 1.0 against 0.0
+    good, bad = (math.log(8 / (n + 1)) * (sign * math.log(1 + weight) + rest) for n, sign in ((4, 1), (2, -1)))
+    zed, once = math.log(8 / 7) * rest, math.log(8 / 2) * rest
+    want = {(1.0, 1, 0): (zed + good) / 2, (1.0, 2, 2): (zed + good + 2 * once) / 4, (0.0, 1, 3): (zed + bad) / 2}
+    assert {(r.label, r.rank, r.message_id): r.strength for r in found.collect()} == {
+        k: round(x, 6) for k, x in want.items()}
+
+
 def test_substrings_are_found_without_comparing_every_keyword(spark):
     texts = ["Zedone", "a zEd", "storm  deals", "storm deals", "ab", "a", "", None, "x😀y", "x" * 20000 + "ed"]
     words = ["zed", "storm deals", "b", "a", "😀", "ed", "xyz"]

@@ -225,3 +225,46 @@ def test_payload_tracker_equals_the_batch_answer_after_a_restart(spark, data_dir
     words = tracker.snapshot_words(spark.read.parquet(f"{out}/snapshots"))
     assert not diff([tuple(r) for r in words.collect()], want)
     assert spark.read.parquet(f"{out}/quarantine").count() + messages.count() == payloads.count()
+
+
+def test_new_keyword_applies_without_a_restart_and_restarts_lose_nothing(spark, data_dir, scratch):
+    source, out = f"{scratch}/src", f"{scratch}/out"
+    begin = dt.datetime(2024, 3, 4)
+    texts = ["OMG a car", "zed car", "omg zed", "zed zed fast", "red omg", "@red car", "red zed", None]
+    messages = [(i, None, begin + dt.timedelta(seconds=40 * i), "en", "u", t) for i, t in enumerate(texts)]
+    messages += [messages[3], (9, None, begin + dt.timedelta(seconds=130), "de", "u", "zed")]
+    posts = [(1, begin + dt.timedelta(seconds=30), " Zed "), (2, begin + dt.timedelta(seconds=100), None),
+             (3, begin + dt.timedelta(seconds=170), "blue"), (4, begin + dt.timedelta(seconds=170), "Red")]
+    tables = {"messages": messages, "keyword_posts": [(i, t, k) for i, t, k in posts]}
+    for name, schema in SCHEMAS.items():
+        if name in tables:
+            rows = spark.createDataFrame(tables[name], schema)
+        else:
+            rows = read_table(spark, f"{data_dir}/sf0.001", name)
+        rows.write.parquet(f"{scratch}/{name}.parquet")
+    for part in (0, 1):
+        spark.createDataFrame(messages[part::2], SCHEMAS["messages"]).repartition(2).write.mode(
+            "append").parquet(source)
+        run_to_end(tracker.follow_keyword_job(spark, source, scratch, out, keep_minutes=ANY_ORDER,
+                                              max_files_per_trigger=1))
+    got = {(r.keyword, r.batch_ts.minute): (r.pos_cnt + r.neg_cnt, r.related_keywords)
+           for r in tracker.both_results(spark, out).collect()}
+    assert got == {("omg", 0): (1, {"car": 1}), ("zed", 0): (1, {"car": 1}),
+                   ("zed", 1): (1, {"omg": 1}), ("zed", 2): (2, {"fast": 2}),
+                   ("red", 3): (1, {"car": 1}), ("red", 4): (1, {"zed": 1})}
+
+
+def test_followed_keywords_are_analysed_like_tracked_ones(spark, data_dir, scratch):
+    tables, out = f"{data_dir}/sf0.001", f"{scratch}/out"
+    tracker.follow_active_keyword(spark, tables, out)
+    in_force = """(SELECT * FROM (
+        SELECT *, coalesce((SELECT lower(trim(k.keyword)) FROM keyword_posts k
+                            WHERE k.keyword IS NOT NULL AND k.posted_at <= m.received_at
+                            ORDER BY k.posted_at DESC, k.post_id DESC LIMIT 1), 'omg') AS keyword
+        FROM messages m WHERE lang = 'en' AND text IS NOT NULL) a
+        WHERE keyword <> '' AND list_contains(regexp_split_to_array(lower(text), '[^\\p{L}\\p{N}_]+'), keyword))"""
+    tracked = reference_sql._expand("/*MATCHED*/")
+    for query, got in (("sentiment_stream", spark.read.parquet(f"{out}/sentiment").select(*tracker.TALLY_COLUMNS)),
+                       ("related_words_stream", tracker.snapshot_words(spark.read.parquet(f"{out}/snapshots")))):
+        _, want = duckdb_rows(tables, reference_sql.load(query).replace(tracked, in_force))
+        assert want and not diff([tuple(r) for r in got.collect()], want)
