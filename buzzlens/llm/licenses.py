@@ -16,6 +16,7 @@ import json
 import math
 from collections import Counter
 from collections.abc import Iterable
+from itertools import accumulate
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -176,8 +177,11 @@ def _possible(units: DataFrame, shares: list[dict[str, float]], least_cosine: fl
         [{"term": t, "square": x * x} for t, x in words.items()] for words in shares])),
         "array<array<struct<term: string, square: double>>>")
     terms = F.from_json(F.lit(json.dumps(sorted(set().union(*shares)))), "array<string>")
+    # so many of its heaviest words a notice needs, at least two
+    heaviest = [accumulate(sorted((x * x for x in words.values()), reverse=True)) for words in shares]
+    fewest = max(2, min((1 + sum(x < least_cosine ** 2 - 1e-9 for x in sums) for sums in heaviest), default=2))
     return (units.withColumn("held", _once(F.array_intersect("words", terms)))
-            .where(F.size("held") > 1)
+            .where(F.size("held") >= fewest)
             .where(F.exists(notices, lambda notice: F.aggregate(
                 notice, F.lit(0.0), lambda total, x: total + F.when(
                     F.array_contains("held", x["term"]), x["square"]).otherwise(0.0))
