@@ -157,7 +157,9 @@ def top_sentiment_terms(spark: SparkSession, tables_dir: str, k: int = 20) -> Da
     n = len(labels)
     per_feature = features.groupBy("feature").agg(F.sum("log_theta").alias("_all"))
     scored = (features.join(per_feature, "feature")
-              .withColumn("score", F.col("log_theta") - (F.col("_all") - F.col("log_theta")) / F.lit(max(n - 1, 1)))
+              # rounded, as the last digits of a sum follow the order of its rows and would break ties
+              .withColumn("score", F.round(F.col("log_theta") - (F.col("_all") - F.col("log_theta"))
+                                           / F.lit(max(n - 1, 1)), nb.SCORE_DECIMALS))
               .select("label", "feature", "score"))
     records = nb.training_records(labelled)
     words = (records.select(F.explode(nb.term_array(F.col("text"), "words_nonempty")).alias("word"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buzzlens.operators.payloads import (classify_payloads, decoded_payloads,
@@ -18,9 +18,21 @@ from buzzlens.sources.sinks import merge_into, read_result, replace_table
 DEFAULT_KEYWORD = "zentrix"
 TALLY_HISTORY_COLUMNS = ["post_id", "posted_at", "keyword", "pos_cnt", "neg_cnt", "datetime", "batch_ts"]
 SNAPSHOT_HISTORY_COLUMNS = ["post_id", "posted_at", "keyword", "datetime", "related", "decoded"]
+# Post ids rise with time, so each part of an imported history holds a stretch of 2^20 of them.
+PART_BITS = 20
 MESSAGE_COLUMNS = ["payload_id", "received_at", "message_id", "ts", "lang", "user_name", "text"]
 
 
+def _id_range() -> Column:
+    """The part of a history that a post belongs to; posts without an id share one."""
+    return F.coalesce(F.shiftright("post_id", PART_BITS), F.lit(-1))
+
+
+def _batch_day() -> Column:
+    """Days since 1970 of a tally's batch; times that cannot be read share one number."""
+    return F.coalesce(F.unix_date(F.substring("datetime", 1, 10).try_cast("date")), F.lit(-1))
+
+
 def validate_tally_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each posted tally checked against the store's field rules."""
     return check_tally_posts(table(spark, tables_dir, "tally_posts")).select("post_id", "valid", "reason")
@@ -62,7 +74,7 @@ def dedupe_tally_posts(spark: SparkSession, tables_dir: str, out_dir: str | None
     tallies = valid_tallies(table(spark, tables_dir, "tally_posts")).select(
         "post_id", "keyword", "pos_cnt", "neg_cnt", "datetime")
     merge_into(spark, tallies, f"{out_dir}/sentiment_history",
-               ["keyword", "datetime", "pos_cnt", "neg_cnt"], prefer=[F.col("post_id")])
+               ["keyword", "datetime", "pos_cnt", "neg_cnt"], prefer=[F.col("post_id")], part=_batch_day())
     return read_result(tallies, f"{out_dir}/sentiment_history")
 
 
@@ -74,7 +86,7 @@ def import_tally_posts(spark: SparkSession, tables_dir: str, out_dir: str | None
     checked = check_tally_posts(posts)
     replace_table(checked.where(~F.col("valid")).select(*posts.columns, "reason"), f"{out_dir}/quarantine")
     tallies = typed_tallies(posts).select(*TALLY_HISTORY_COLUMNS)
-    merge_into(spark, tallies, f"{out_dir}/sentiment_history", ["post_id"])
+    merge_into(spark, tallies, f"{out_dir}/sentiment_history", ["post_id"], part=_id_range())
     return read_result(tallies, f"{out_dir}/sentiment_history")
 
 
@@ -86,7 +98,7 @@ def import_cloud_posts(spark: SparkSession, tables_dir: str, out_dir: str | None
     checked = check_cloud_posts(posts)
     replace_table(checked.where(~F.col("valid")).select(*posts.columns, "reason"), f"{out_dir}/quarantine")
     snapshots = decoded_snapshots(posts).select(*SNAPSHOT_HISTORY_COLUMNS)
-    merge_into(spark, snapshots, f"{out_dir}/snapshot_history", ["post_id"])
+    merge_into(spark, snapshots, f"{out_dir}/snapshot_history", ["post_id"], part=_id_range())
     return read_result(snapshots, f"{out_dir}/snapshot_history")
 
 

@@ -3,9 +3,8 @@
 * ``replace_table`` overwrites a whole table (small state tables, reports).
 * ``replace_partitions`` overwrites only the partitions present in the new
   rows (dynamic partition overwrite), so rerunning a batch replaces its rows.
-* ``merge_into`` upserts rows by key into a table partitioned by a hash
-  bucket of the key: only the buckets the new rows touch are read, merged
-  and rewritten.
+* ``merge_into`` upserts rows by key into a table split into parts by its key:
+  only the parts that the new rows touch are read, merged and rewritten.
 
 Writes go through Spark's committer, so a task lost with its executor is
 re-run without leaving partial files behind.
@@ -14,13 +13,13 @@ re-run without leaving partial files behind.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buzzlens.session import shared_dir
 
 MERGE_BUCKETS = 64
-# Files that a partition of results is split into, by keyword.
+# Files that a partition of results is split into, by keyword or key.
 RESULT_FILES = 4
 
 
@@ -63,35 +62,41 @@ def read_result(rows: DataFrame, path: str) -> DataFrame:
 
 
 def merge_into(spark: SparkSession, incoming: DataFrame, path: str, key_cols: list[str],
-               prefer: list | None = None, buckets: int = MERGE_BUCKETS) -> None:
+               prefer: list | None = None, part: Column | None = None) -> None:
     """Upsert ``incoming`` into the table at ``path`` by ``key_cols``.
 
     Among rows sharing a key (old and new), the first in ``prefer`` order
     (ascending columns) is kept; by default a new row replaces the stored
-    one.  The merged buckets are checkpointed to the shared folder before
-    they overwrite the table, which cuts the read of the old files out of
-    the plan.
+    one.  ``part`` numbers the part of the table that a row belongs to.  It
+    may use key columns only, so that all versions of a row share a part.  By
+    default rows are dealt by a hash of the key; a number that rises with
+    time lets an import of recent rows leave the older history alone.  The
+    merged parts are checkpointed to the shared folder before they overwrite
+    the table, which cuts the read of the old files out of the plan.
     """
     data_cols = incoming.columns
-    new = (incoming.withColumn("_bucket", F.pmod(F.xxhash64(*key_cols), F.lit(buckets)))
-           .withColumn("_src", F.lit(0)))
+    if part is None:
+        part = F.pmod(F.xxhash64(*key_cols), F.lit(MERGE_BUCKETS))
+    new = incoming.withColumn("_part", part.cast("long")).withColumn("_src", F.lit(0))
     existing = read_if_exists(spark, path)
     if existing is None:
         combined = new
     else:
-        touched = new.select("_bucket").distinct()
-        old = (existing.join(F.broadcast(touched), "_bucket", "left_semi")
-               .select(*data_cols, "_bucket").withColumn("_src", F.lit(1)))
+        # As plain numbers, the touched parts are the only folders that the scan lists and reads.
+        touched = [row["_part"] for row in new.select("_part").distinct().collect()]
+        old = (existing.where(F.col("_part").isin(touched))
+               .select(*data_cols, "_part").withColumn("_src", F.lit(1)))
         combined = new.unionByName(old)
     # The first row per key in (prefer..., new before old) order, as one
     # aggregate: it combines map-side, so a key repeated by a third of all
     # rows still reaches the shuffle as one row per task.
     order = [c.alias(f"_p{i}") for i, c in enumerate(prefer or [])] + [F.col("_src")]
-    values = [c for c in data_cols + ["_bucket"] if c not in key_cols]
+    values = [c for c in data_cols + ["_part"] if c not in key_cols]
     first = F.min_by(F.struct(*[F.col(c) for c in values]), F.struct(*order)).alias("_first")
     merged = (combined.groupBy(*key_cols).agg(first)
-              .select(*key_cols, *[F.col(f"_first.{c}").alias(c) for c in values]))
+              .select(*key_cols, *[F.col(f"_first.{c}").alias(c) for c in values])
+              .repartition("_part", F.pmod(F.xxhash64(*key_cols), F.lit(RESULT_FILES))))
     if existing is not None:
         shared_dir(spark)
         merged = merged.checkpoint(eager=True)
-    replace_partitions(merged, path, ["_bucket"])
+    replace_partitions(merged, path, ["_part"])

@@ -34,3 +34,16 @@ def spark():
 @pytest.fixture()
 def scratch(tmp_path) -> str:
     return str(tmp_path)
+
+
+@pytest.fixture()
+def tables(spark, scratch):
+    """Write the given tables, and the others empty."""
+    from buzzlens.sources.tables import SCHEMAS
+
+    def write(**rows):
+        for name, schema in SCHEMAS.items():
+            spark.createDataFrame(rows.get(name, []), schema).coalesce(1).write.parquet(
+                f"{scratch}/{name}.parquet")
+        return scratch
+    return write

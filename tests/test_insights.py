@@ -7,7 +7,6 @@ import pytest
 
 from buzzlens.operators.keywords import match_substrings
 from buzzlens.plans import insights
-from buzzlens.sources.tables import SCHEMAS
 
 T0 = dt.datetime(2024, 3, 4, 10, 0, 30)
 
@@ -16,17 +15,6 @@ def later(hours=0.0):
     return T0 + dt.timedelta(hours=hours)
 
 
-@pytest.fixture()
-def tables(spark, scratch):
-    """Write the given tables, and the others empty."""
-    def write(**rows):
-        for name, schema in SCHEMAS.items():
-            spark.createDataFrame(rows.get(name, []), schema).coalesce(1).write.parquet(
-                f"{scratch}/{name}.parquet")
-        return scratch
-    return write
-
-
 def rows(df):
     return sorted(map(tuple, df.collect()))
 

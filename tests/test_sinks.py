@@ -77,3 +77,25 @@ def test_ingest_splits_every_payload_once(spark, data_dir, scratch):
     want = {r["reason"]: r["cnt"] for r in store.payload_rejections(spark, tables).collect()}
     assert got == want
     assert quarantine.where("value IS NULL").count() == payloads.where("value IS NULL").count()
+
+
+def test_importing_recent_posts_leaves_older_parts_alone(spark, tables, scratch):
+    import datetime as dt
+    from pathlib import Path
+
+    def history(name):
+        return {p for p in Path(f"{scratch}/out/{name}").rglob("*.parquet")}
+
+    def post(i, day):  # made-up tallies
+        return (i, dt.datetime(2024, 3, day), "zed", "1", "2", f"2024-03-{day:02} 10:00:00")
+
+    folder = tables(tally_posts=[post(1, 4), post(2, 4), post(5 << 20, 5)])
+    assert store.import_tally_posts(spark, folder, f"{scratch}/out").count() == 3
+    before = history("sentiment_history")
+    recent = spark.createDataFrame([post(5 << 20, 5), post((5 << 20) + 1, 6)], spark.read.parquet(
+        f"{folder}/tally_posts.parquet").schema)
+    recent.write.parquet(f"{scratch}/recent/tally_posts.parquet")
+    merged = store.import_tally_posts(spark, f"{scratch}/recent", f"{scratch}/out")
+    assert sorted(r.post_id for r in merged.collect()) == [1, 2, 5 << 20, (5 << 20) + 1]
+    kept = before & history("sentiment_history")
+    assert kept == {p for p in before if "_part=0" in str(p)} != set()
