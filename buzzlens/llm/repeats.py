@@ -21,6 +21,7 @@ taken in the order of their texts, and rows without one before all others.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -71,11 +72,14 @@ def _by_cell(hashes: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray, np
 
 
 def remove_repeats(docs: DataFrame, text: str = "text", id: str = "doc_id", *, length: int = 20,
-                   block_bytes: int = 4 << 20) -> DataFrame:
+                   block_bytes: int = 4 << 20, others: Sequence[str] = (),
+                   copies_alike: bool = False) -> DataFrame:
     """``id``, ``text`` without the repeated words, ``n_words`` before, ``n_removed`` and ``version``,
     the XXH64 hash of the text before.
 
-    What is left of a text keeps its own white space.
+    What is left of a text keeps its own white space.  The string columns ``others`` go along with
+    their rows, which saves joining the texts again.  With ``copies_alike``, rows with the same id
+    and text all get what the first of them keeps.
     """
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     cells = max(1 << 16, CELLS_PER_BYTE * size)
@@ -85,6 +89,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", id: str = "doc_id", *, l
     # pandas would turn ids beside a null into floating-point numbers
     blocks = docs.select(F.coalesce(F.col(id).cast("long"), F.lit(_NO_ID)).alias("id"),
                          F.col(text).cast("binary").alias("text"), F.xxhash64(text).alias("version"),
+                         *(F.col(c).cast("string").alias(f"other{i}") for i, c in enumerate(others)),
                          block.alias("block")).groupBy("block")
 
     def sketch(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
@@ -160,8 +165,16 @@ def remove_repeats(docs: DataFrame, text: str = "text", id: str = "doc_id", *, l
         rows = _in_order(rows)
         texts = words.encoded(rows["text"])
         first = np.concatenate([np.zeros(0, np.int64), *map(_unpacked, repeats["first"])])
-        return _without(rows, texts, np.sort(first), length)
-
+        found = _without(rows, texts, np.sort(first), length)
+        if copies_alike and len(rows):
+            same = (rows[["id", "version"]] == rows[["id", "version"]].shift()).all(axis=1)
+            firsts = np.maximum.accumulate(np.where(same, 0, np.arange(len(rows))))
+            found = found.iloc[firsts]
+        for name in carried:
+            found[name] = rows[name].to_numpy()
+        return found
+
+    carried = [f"other{i}" for i in range(len(others))]
     estimates = blocks.applyInPandas(
         sketch, "segment int, block int, cells binary, twice binary").groupBy("segment") \
         .applyInPandas(merge, "block int, segment int, repeated binary")
@@ -170,9 +183,11 @@ def remove_repeats(docs: DataFrame, text: str = "text", id: str = "doc_id", *, l
               "ids binary, counts binary").groupBy("segment") \
         .applyInPandas(group, "block int, first binary")
     return (blocks.cogroup(repeats.groupBy("block"))
-            .applyInPandas(cut, "id long, text binary, version long, n_words long, n_removed long")
+            .applyInPandas(cut, ", ".join(["id long, text binary, version long, n_words long, n_removed long",
+                                           *(f"{name} string" for name in carried)]))
             .select(F.nullif(F.col("id"), F.lit(_NO_ID)).alias(id),
-                    F.col("text").cast("string").alias(text), "n_words", "n_removed", "version"))
+                    F.col("text").cast("string").alias(text), "n_words", "n_removed", "version",
+                    *(F.col(name).alias(c) for name, c in zip(carried, others, strict=True))))
 
 
 def _without(rows: pd.DataFrame, texts: list[bytes], first: np.ndarray,

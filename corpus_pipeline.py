@@ -39,12 +39,9 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Rows with the same id and text get the same result, that of the first.
     """
-    cut = remove_repeats(docs, length=20).groupBy(
-        F.col("doc_id").alias("cut_id"), F.col("version").alias("cut_version")).agg(
-        F.min_by(F.struct("text", "n_words", "n_removed"), "n_removed").alias("cut"))
-    same = F.col("doc_id").eqNullSafe(F.col("cut_id")) & (F.xxhash64("text") == F.col("cut_version"))
-    kept = docs.join(cut.where("cut.n_removed < cut.n_words or cut.n_words = 0"), same)
-    return kept.withColumn("text", F.col("cut.text")).withColumn(
+    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
+    cut = remove_repeats(docs, length=20, others=others, copies_alike=True)
+    return cut.where("n_removed < n_words or n_words = 0").withColumn(
         "n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

@@ -40,6 +40,13 @@ def test_repeats_are_cut_once(spark, texts):
     assert len(found) == 7 and all(r.n_chars == (None if r.text is None else len(r.text)) for r in found)
 
 
+def test_cut_texts_are_not_joined_with_the_documents_again(spark, texts):
+    docs = spark.createDataFrame([(1, texts[0], None, "a", 5), (2, texts[0], "en", None, None)], DOCS)
+    found = pipeline.cut_repeats(spark, docs, "")
+    assert found.schema == docs.schema and "Join" not in found._jdf.queryExecution().toString()
+    assert [tuple(r) for r in found.collect()] == [(1, texts[0], None, "a", len(texts[0]))]
+
+
 def test_all_stages_run_in_turn(spark, texts, scratch):
     insults = ["grumbleface", "nincompoop"]  # stand-ins for real ones
     rows = [(i, t + (f" {insults[i % 2]}" * 3 if i % 3 == 0 else "")) for i, t in enumerate(texts)]
