@@ -13,6 +13,7 @@ Null texts give null, empty texts no ids.
 
 from __future__ import annotations
 
+import math
 import re
 from dataclasses import dataclass
 from functools import cached_property
@@ -87,6 +88,9 @@ class PieceEncoder:
         if crossing := [p for p in self.ids if not _WORDS.fullmatch(p)]:
             raise ValueError(f"pieces that go beyond a word: {crossing[:5]}")
         self.prefixes = {p[:k] for p in self.ids for k in range(1, len(p) + 1)}
+        # by piece: how late it is merged, and the two pieces that it is merged from
+        self.ranks = {p: -model.scores[i] for p, i in self.ids.items()}
+        self.halves: dict[str, tuple[float, str, str] | None] = {}
         self.forget()
 
     def forget(self) -> None:
@@ -133,7 +137,7 @@ class PieceEncoder:
                     pair = last[start], piece
                     fits = follows.get(pair)
                     if fits is None:
-                        fits = follows[pair] = not pair[0] or self._merged(*pair)
+                        fits = follows[pair] = not pair[0] or self._fits(*pair)
                     if fits:
                         break
                     piece = shorter.get(piece) or self._shorten(piece)
@@ -172,6 +176,52 @@ class PieceEncoder:
         self.codes[piece] = np.array(ids, np.int32).tobytes()
         return self.codes[piece]
 
+    def _halves(self, piece: str) -> tuple[float, str, str] | None:
+        """The rank of a piece and the two last merged into it; a single character has none.
+
+        None if merging does not make the piece, or makes a part of it after the whole's rank.
+        """
+        if piece not in self.halves:
+            found = None
+            if len(piece) == 1:
+                found = -math.inf, "", ""
+            elif piece in self.ranks:
+                rank = self.ranks[piece]
+                for cut in range(1, len(piece)):
+                    left, right = self._halves(piece[:cut]), self._halves(piece[cut:])
+                    if (left and right and max(left[0], right[0]) < rank
+                            and self._apart(piece[:cut], piece[cut:], rank)):
+                        found = rank, piece[:cut], piece[cut:]
+                        break
+            self.halves[piece] = found
+        return self.halves[piece]
+
+    def _apart(self, left: str, right: str, until: float) -> bool:
+        """Whether no merge joins the border of two pieces before the rank ``until``.
+
+        Goes back through the merges of both, the latest first, and looks at each pair that lay
+        at the border.  Of equal ranks the merge further left comes first.
+        """
+        ranks, halves, equal = self.ranks, self.halves, False
+        while True:
+            joint = ranks.get(left + right)
+            if joint is not None and (joint < until or equal and joint == until):
+                return False
+            a, b = halves[left], halves[right]
+            equal = a[0] <= b[0]
+            if equal:
+                until, right = b[0], b[1]
+            else:
+                until, left = a[0], a[2]
+            if until == -math.inf:
+                return True
+
+    def _fits(self, left: str, right: str) -> bool:
+        """Whether merging the characters of both ends with these two."""
+        if self._halves(left) and self._halves(right):
+            return self._apart(left, right, math.inf)
+        return self._merged(left, right)
+
     def _merged(self, left: str, right: str) -> bool:
         """Whether merging the characters of both, best pieces first, ends with these two."""
         parts, scores = list(left + right), self.model.scores

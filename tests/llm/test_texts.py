@@ -129,6 +129,16 @@ def test_pieces_equal_the_model_librarys(docs, rows):
     assert {r.doc_id for r in got if r.ids is None} == {i for i, t, *_ in rows if t is None}
 
 
+def test_pairs_of_pieces_are_judged_without_merging_their_characters(rows, monkeypatch):
+    model = pieces.PieceModel.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encoder = pieces.PieceEncoder(model)
+    merged, calls = encoder._merged, []
+    monkeypatch.setattr(encoder, "_merged", lambda *pair: calls.append(pair) or merged(*pair))
+    encoder.encode([r[1] for r in rows])
+    assert len(encoder.follows) > 100 and not calls
+    assert all(fits == merged(*pair) for pair, fits in encoder.follows.items() if pair[0])
+
+
 def test_permutation_is_a_keyed_bijection():
     for size in (1, 2, 3, 1000, 4097):
         order = ordering.permuted(np.arange(size), size, b"k")
