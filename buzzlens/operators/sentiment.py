@@ -18,7 +18,10 @@ what makes broadcasting it to the scoring tasks safe.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from buzzlens.functions.text import (NUM_FEATURES, feature_of, mention_terms,
@@ -222,6 +225,30 @@ def model_table(classes: DataFrame, features: DataFrame, labels: list[float],
         *keys, "label", "feature", "log_theta", "log_prior", "log_unseen")
 
 
+def _by_class(labels: list[float], column: str, name: str) -> list[Column]:
+    """``column`` of each class side by side, in the order of ``labels``."""
+    return [F.max(F.when(F.col("label") == label, F.col(column))).alias(f"{name}{i}")
+            for i, label in enumerate(labels)]
+
+
+def _by_feature(features: DataFrame, labels: list[float], keys: list[str] | None = None) -> DataFrame:
+    """One row per feature with every class, so a term row meets its model once."""
+    return features.groupBy(*_keys(keys), "feature").agg(*_by_class(labels, "log_theta", "_theta"))
+
+
+def _class_constants(classes: DataFrame, labels: list[float], keys: list[str] | None = None) -> DataFrame:
+    """The priors and unseen-feature weights of all classes as one struct ``_class``."""
+    return classes.groupBy(*_keys(keys)).agg(F.struct(
+        *_by_class(labels, "log_prior", "_prior"), *_by_class(labels, "log_unseen", "_rest")).alias("_class"))
+
+
+def _best_label(scores: list[Column], labels: list[float]) -> Column:
+    """The label with the best rounded score, and of equal scores the lowest label."""
+    best = F.array_max(F.array(*[F.struct(F.round(score, SCORE_DECIMALS).alias("score"), F.lit(-i).alias("place"))
+                                 for i, score in enumerate(scores)]))
+    return F.element_at(F.array(*[F.lit(float(x)) for x in labels]), 1 - best["place"])
+
+
 def predict(weighted: DataFrame, classes: DataFrame, features: DataFrame, labels: list[float],
             group_cols: list[str], id_col: str, model_keys: list[str] | None = None,
             n_models: int = 1, num_features: int = NUM_FEATURES) -> DataFrame:
@@ -237,31 +264,20 @@ def predict(weighted: DataFrame, classes: DataFrame, features: DataFrame, labels
     if not labels:
         return weighted.select(*rec, F.lit(None).cast("double").alias("prediction")).limit(0)
 
-    def by_class(column: str, name: str) -> list[Column]:
-        """``column`` of each class side by side, in the order of ``labels``."""
-        return [F.max(F.when(F.col("label") == label, F.col(column))).alias(f"{name}{i}")
-                for i, label in enumerate(labels)]
-
-    # One row per feature holds every class, so a term row meets its model once.
-    model = (features.groupBy(*keys, "feature").agg(*by_class("log_theta", "_theta"))
-             .withColumn("_known", F.lit(True)))
+    model = _by_feature(features, labels, keys).withColumn("_known", F.lit(True))
     model = broadcast_within(model, n_models * len(labels) * num_features, MAX_BROADCAST_WEIGHTS)
     sums = (weighted.join(model, keys + ["feature"], "left").groupBy(*rec)
             .agg(F.sum(F.when(F.col("_known").isNull(), F.col("weight")).otherwise(0.0)).alias("_unseen"),
                  *[F.sum(F.col("weight") * F.coalesce(f"_theta{i}", F.lit(0.0))).alias(f"_sum{i}")
                    for i in range(len(labels))]))
-    constants = F.struct(*by_class("log_prior", "_prior"), *by_class("log_unseen", "_rest")).alias("_class")
+    constants = _class_constants(classes, labels, keys)
     if keys:
-        sums = sums.join(broadcast_within(classes.groupBy(*keys).agg(constants), n_models), keys)
+        sums = sums.join(broadcast_within(constants, n_models), keys)
     else:
-        sums = sums.withColumn("_class", classes.agg(constants).scalar())
-    # The best score wins, and of equal scores the lowest label.
-    best = F.array_max(F.array(*[F.struct(
-        F.round(F.col(f"_class._prior{i}") + F.col(f"_sum{i}")
-                + F.col("_unseen") * F.col(f"_class._rest{i}"), SCORE_DECIMALS).alias("score"),
-        F.lit(-i).alias("place")) for i in range(len(labels))]))
-    return sums.select(*rec, F.element_at(F.array(*[F.lit(float(x)) for x in labels]),
-                                          1 - best["place"]).alias("prediction"))
+        sums = sums.withColumn("_class", constants.scalar())
+    scores = [F.col(f"_class._prior{i}") + F.col(f"_sum{i}") + F.col("_unseen") * F.col(f"_class._rest{i}")
+              for i in range(len(labels))]
+    return sums.select(*rec, _best_label(scores, labels).alias("prediction"))
 
 
 def feature_leanings(records: DataFrame, classes: DataFrame, features: DataFrame,
@@ -323,10 +339,70 @@ def fit_model(labelled: DataFrame, tokenizer: str = "mention", num_features: int
     return classes, features, labels
 
 
+def _add_up_terms(n_labels: int):
+    """A function over Arrow batches that sums what each record's terms add to the score of each class.
+
+    Rows with ``_weights`` hold what one term adds; they come before all records that have the term.
+    """
+    def add_up(batches):
+        terms, weights, table = [], [], None
+        for batch in batches:
+            is_term = batch.column("_weights").is_valid()
+            found = batch.filter(is_term)
+            if found.num_rows:
+                terms.append(found.column("_terms").flatten().to_numpy())
+                weights.append(found.column("_weights").flatten().to_numpy().reshape(-1, n_labels))
+            records = batch.filter(pc.invert(is_term))
+            if not records.num_rows:
+                continue
+            if table is None:
+                terms, weights = np.concatenate(terms), np.concatenate(weights)
+                order = np.argsort(terms)
+                table = terms[order], weights[order]
+            lists = records.column("_terms")
+            sizes = pc.list_value_length(lists).to_numpy()
+            sums = np.add.reduceat(table[1][np.searchsorted(table[0], lists.flatten().to_numpy())],
+                                   np.cumsum(sizes) - sizes)
+            names = [name for name in batch.schema.names if name not in ("_terms", "_weights")]
+            ends = pa.array(np.arange(len(sums) + 1) * n_labels, pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [*(records.column(name) for name in names), pa.ListArray.from_arrays(ends, pa.array(sums.ravel()))],
+                [*names, "_sums"])
+
+    return add_up
+
+
 def score_records(records: DataFrame, group_cols: list[str], id_col: str,
                   classes: DataFrame, features: DataFrame, labels: list[float],
                   tokenizer: str = "mention", num_features: int = NUM_FEATURES) -> DataFrame:
-    """Score records whose IDF is refitted within each group."""
-    tf = term_frequencies(records, group_cols, id_col, tokenizer, num_features, mark_records=True)
-    weighted = weigh_terms(tf, group_cols)
-    return predict(weighted, classes, features, labels, group_cols, id_col, num_features=num_features)
+    """Score records, one row per group and id, whose IDF is refitted within each group.
+
+    A record stays one row with the features of its terms, and the weights of a group's features
+    come to the task that has its records.  So no terms are shuffled or sorted one by one, and a
+    task holds at most ``num_features`` weights for each of its groups while the records pass by.
+    """
+    keys = _keys(group_cols)
+    if not labels:
+        return records.select(*keys, id_col, "copies", F.lit(None).cast("double").alias("prediction")).limit(0)
+    terms = F.transform(term_array(F.col("text"), tokenizer), lambda t: feature_of(t, num_features).cast("int"))
+    packed = records.select(*keys, id_col, "copies", F.array_append(terms, F.lit(RECORD_MARKER)).alias("_features")
+                            ).where(F.col("_features").isNotNull())
+    # Grouped records share most of their words, so few counts leave the first step.
+    df = (packed.repartition(*keys).select(*keys, "copies", F.explode(F.array_distinct("_features")).alias("_feature"))
+          .groupBy(*keys, "_feature").agg(F.sum("copies").alias("_df")))
+    m = F.max(F.when(F.col("_feature") == RECORD_MARKER, F.col("_df"))).over(Window.partitionBy(*keys))
+    rows = (df.withColumn("_m", m).unionByName(packed, allowMissingColumns=True)
+            .repartition(*keys).sortWithinPartitions(F.col("_features").isNotNull()))
+
+    model = broadcast_within(_by_feature(features, labels).withColumnRenamed("feature", "_feature"),
+                             len(labels) * num_features, MAX_BROADCAST_WEIGHTS)
+    constants = _class_constants(classes, labels).scalar()
+    idf = F.log((F.col("_m") + 1) / (F.col("_df") + 1))
+    weights = F.array(*[idf * F.coalesce(f"_theta{i}", constants[f"_rest{i}"]) for i in range(len(labels))])
+    hashed = F.transform(F.coalesce("_features", F.array("_feature")), lambda f: F.xxhash64(*keys, f))
+    rows = rows.join(model, "_feature", "left").select(
+        *keys, id_col, "copies", hashed.alias("_terms"), F.when(F.col("_df").isNotNull(), weights).alias("_weights"))
+    schema = rows.select(*keys, id_col, "copies", F.col("_weights").alias("_sums")).schema
+    summed = rows.mapInArrow(_add_up_terms(len(labels)), schema)
+    scores = [constants[f"_prior{i}"] + F.col("_sums")[i] for i in range(len(labels))]
+    return summed.select(*keys, id_col, "copies", _best_label(scores, labels).alias("prediction"))

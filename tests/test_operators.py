@@ -114,6 +114,28 @@ def test_naive_bayes_scores(spark):
     assert labels == {1: 1.0, 2: 0.0, 3: 1.0}
 
 
+def test_scoring_labels_records_as_their_weighed_terms_do(spark):
+    # made-up texts
+    texts = ["good day", "good good  day", "bad day", "bad news @x", "", "unknown"]
+    train = spark.createDataFrame([(i, t, float(t.startswith("good"))) for i, t in enumerate(texts)],
+                                  "text_id long, text string, label double")
+    classes, features, labels = nb.fit_model(train, "words")
+    group, columns = ["keyword", "batch_ts"], "keyword string, batch_ts timestamp, message_id long, text string, copies long"
+    records = spark.createDataFrame(
+        [("ab"[i % 2], T0 + dt.timedelta(minutes=i % 3), i, texts[i % 6] + " " + texts[i % 5], 1 + i % 2)
+         for i in range(90)], columns)
+    terms = nb.weigh_terms(nb.term_frequencies(records, group, "message_id", "words", mark_records=True), group)
+    expected = nb.predict(terms, classes, features, labels, group, "message_id")
+    scored = nb.score_records(records, group, "message_id", classes, features, labels, "words")
+    assert scored.columns == expected.columns
+    assert sorted(map(tuple, scored.collect())) == sorted(map(tuple, expected.collect()))
+    assert {r.prediction for r in scored.collect()} == {0.0, 1.0}
+    # Records are shuffled whole: no shuffle is keyed by a record and so has a row for each of its terms.
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("message_id" in line for line in shuffles)
+
+
 def test_keyword_in_force_as_of(spark):
     posts = spark.createDataFrame(
         [(1, T0 + dt.timedelta(minutes=1), "a"), (2, T0 + dt.timedelta(minutes=5), "b"),
