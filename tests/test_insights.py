@@ -52,6 +52,17 @@ def test_bursts_exceed_a_multiple_of_the_median(spark, tables, counts, bursts):
     assert [(r.tweet_cnt, r.median_cnt) for r in found.collect()] == bursts
 
 
+def test_words_meet_their_messages_label_in_one_shuffle(spark, tables):
+    messages = [(i, T0, T0, "en", "u", t) for i, t in enumerate(["zed good  good", "zed bad", "zed"])] * 2
+    found = insights.related_word_sentiment(spark, tables(
+        messages=messages, watchlist=[("zed", "en", T0)], stop_lists=STOPS,
+        labelled_texts=[(1, "good", 1.0, "en"), (2, "bad", 0.0, "en")]))
+    assert rows(found) == [("zed", "bad", 0, 1), ("zed", "good", 1, 0)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(message_id" in plan
+    assert not any("words#" in line for line in plan.splitlines() if "Exchange hashpartitioning" in line)
+
+
 def test_drift_compares_days_that_have_words(spark, tables):
     posts = [(0, "{'a': 1, 'b': 3}"), (24, "{}"), (48, "broken"), (72, "{'b': 1, \"c\": 2}"), (73, "{'b': 9}")]
     found = insights.related_word_drift(spark, tables(cloud_posts=[
