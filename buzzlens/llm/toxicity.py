@@ -28,6 +28,8 @@ from buzzlens.llm import text as words
 
 STEM = 5
 BLOCK = 64
+# Share of the examples from which on a term's weights are kept for all of them, not as a list.
+COMMON = 0.2
 # Weight of terms that say nothing about the class, and the evidence that gives half of the full weight.
 LEAST_WEIGHT, HALF_WEIGHT = 0.01, 50
 _SIGNS = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
@@ -81,38 +83,55 @@ class TermWeights:
 def _spread(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All numbers of the ranges, and the size of each range."""
     sizes = ends - starts
-    return np.repeat(ends - np.cumsum(sizes), sizes) + np.arange(sizes.sum()), sizes
+    places = np.repeat(ends - np.cumsum(sizes), sizes)
+    places += np.arange(len(places))
+    return places, sizes
 
 
 class BlockMaxIndex:
-    """Posting lists over sparse vectors, with the largest weight of each term in each block."""
+    """Posting lists over sparse vectors, with the largest weight of each term in each block.
+
+    The few terms that many vectors have are rows of a table instead, and add exactly to the bounds.
+    """
 
     def __init__(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, size: int,
                  n_terms: int) -> None:
-        order = np.lexsort((rows, terms))
         self.size, self.n_blocks = size, max(1, -(-size // BLOCK))
-        self.rows, self.weights = rows[order].astype(np.int32), weights[order].astype(np.float64)
+        held = np.bincount(terms, minlength=n_terms)
+        common = np.flatnonzero(held >= max(BLOCK, COMMON * size))
+        self.place = np.full(n_terms, -1)
+        self.place[common] = np.arange(len(common))
+        at = self.place[terms]
+        self.common = np.zeros((len(common), self.n_blocks * BLOCK))
+        self.common[at[at >= 0], rows[at >= 0]] = weights[at >= 0]
+        rows, terms, weights = rows[at < 0], terms[at < 0], weights[at < 0]
+        order = np.lexsort((rows, terms))
+        self.rows, self.weights = rows[order].astype(np.intp), weights[order].astype(np.float64)
         lists = terms[order].astype(np.int64) * self.n_blocks + self.rows // BLOCK
         # a list for each term and block that has it
         starts = np.flatnonzero(np.diff(lists, prepend=-1))
         self.starts, self.ends = starts, np.append(starts[1:], len(lists))
-        self.blocks = (lists[starts] % self.n_blocks).astype(np.int32)
+        self.blocks = (lists[starts] % self.n_blocks).astype(np.intp)
         self.highest = np.maximum.reduceat(self.weights, starts) if len(starts) else np.zeros(0)
         self.of_term = np.searchsorted(lists[starts], np.arange(n_terms + 1) * self.n_blocks)
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int,
                 leave_out: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` examples with the largest cosines above 0, ties to the first."""
+        place = self.place[terms]
+        known = self.common.take(place[place >= 0], 0)
+        known *= weights[place >= 0, None]
+        known = known.sum(0).reshape(-1, BLOCK)
         lists, sizes = _spread(self.of_term[terms], self.of_term[terms + 1])
         share = np.repeat(weights, sizes)
-        bound = np.bincount(self.blocks[lists], share * self.highest[lists], self.n_blocks)
+        bound = known.max(1) + np.bincount(self.blocks.take(lists), share * self.highest.take(lists), self.n_blocks)
         order = np.argsort(-bound, kind="stable")
         first = max(1, 2 * k // BLOCK)
-        scores = self._score(lists, share, order[:first])
+        scores = self._score(lists, share, order[:first], known)
         scores[leave_out:leave_out + 1 if leave_out >= 0 else 0] = 0
         least = np.partition(scores, -k)[-k] if self.size > k else 0
         rest = order[first:]
-        scores += self._score(lists, share, rest[bound[rest] >= max(least - 1e-12, 1e-300)])
+        scores += self._score(lists, share, rest[bound[rest] >= max(least - 1e-12, 1e-300)], known)
         scores[leave_out:leave_out + 1 if leave_out >= 0 else 0] = 0
         best = np.flatnonzero(scores >= np.partition(scores, -k)[-k]) if self.size > k \
             else np.arange(self.size)
@@ -120,12 +139,22 @@ class BlockMaxIndex:
         best = best[scores[best] > 0]
         return best, scores[best]
 
-    def _score(self, lists: np.ndarray, share: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+    def _score(self, lists: np.ndarray, share: np.ndarray, blocks: np.ndarray, known: np.ndarray) -> np.ndarray:
+        """Cosines of the examples in ``blocks``, 0 for all others."""
         chosen = np.zeros(self.n_blocks, bool)
         chosen[blocks] = True
-        chosen = chosen[self.blocks[lists]]
-        at, sizes = _spread(self.starts[lists[chosen]], self.ends[lists[chosen]])
-        return np.bincount(self.rows[at], np.repeat(share[chosen], sizes) * self.weights[at], self.size)
+        scores = np.where(chosen[:, None], known, 0).ravel()[:self.size]
+        chosen = np.flatnonzero(chosen.take(self.blocks.take(lists)))
+        lists, share = lists.take(chosen), share.take(chosen)
+        # neighbouring lists with one share, as a term's blocks mostly are, are read as one
+        edges = np.ones(len(lists) + 1, bool)
+        edges[1:-1] = (lists[1:] != lists[:-1] + 1) | (share[1:] != share[:-1])
+        edges = np.flatnonzero(edges if len(lists) else edges[:0])
+        first, last = edges[:-1], edges[1:] - 1
+        at, sizes = _spread(self.starts[lists[first]], self.ends[lists[last]])
+        weights = self.weights.take(at)
+        weights *= np.repeat(share[first], sizes)
+        return scores + np.bincount(self.rows.take(at), weights, self.size)
 
 
 @dataclass(frozen=True)
