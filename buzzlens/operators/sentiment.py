@@ -5,10 +5,9 @@ rows, so instead of inventing a row id for each copy, a record stands for all
 copies of one message in one group and counts ``copies`` times in every
 statistic (batch size, document frequency, class counts, tallies).
 
-Per-batch IDF is refitted inside every group (keyword and batch): the group
-size and document frequencies are aggregated with a partial step before the
-shuffle and joined back to the term rows; adaptive execution splits a skewed
-(group, feature) partition if one batch or one term dominates.
+Per-batch IDF is refitted inside every group (keyword and batch).  Scoring
+sends whole records to the task of their group and weighs their terms there;
+``weigh_terms`` finds the same weights by joins, for a few large groups.
 
 A model is two tables: classes (label, log_prior, log_unseen) and features
 (label, feature, log_theta), one row per class and per feature seen in
@@ -18,9 +17,6 @@ what makes broadcasting it to the scoring tasks safe.
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -339,70 +335,23 @@ def fit_model(labelled: DataFrame, tokenizer: str = "mention", num_features: int
     return classes, features, labels
 
 
-def _add_up_terms(n_labels: int):
-    """A function over Arrow batches that sums what each record's terms add to the score of each class.
-
-    Rows with ``_weights`` hold what one term adds; they come before all records that have the term.
-    """
-    def add_up(batches):
-        terms, weights, table = [], [], None
-        for batch in batches:
-            is_term = batch.column("_weights").is_valid()
-            found = batch.filter(is_term)
-            if found.num_rows:
-                terms.append(found.column("_terms").flatten().to_numpy())
-                weights.append(found.column("_weights").flatten().to_numpy().reshape(-1, n_labels))
-            records = batch.filter(pc.invert(is_term))
-            if not records.num_rows:
-                continue
-            if table is None:
-                terms, weights = np.concatenate(terms), np.concatenate(weights)
-                order = np.argsort(terms)
-                table = terms[order], weights[order]
-            lists = records.column("_terms")
-            sizes = pc.list_value_length(lists).to_numpy()
-            sums = np.add.reduceat(table[1][np.searchsorted(table[0], lists.flatten().to_numpy())],
-                                   np.cumsum(sizes) - sizes)
-            names = [name for name in batch.schema.names if name not in ("_terms", "_weights")]
-            ends = pa.array(np.arange(len(sums) + 1) * n_labels, pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [*(records.column(name) for name in names), pa.ListArray.from_arrays(ends, pa.array(sums.ravel()))],
-                [*names, "_sums"])
-
-    return add_up
-
-
 def score_records(records: DataFrame, group_cols: list[str], id_col: str,
                   classes: DataFrame, features: DataFrame, labels: list[float],
                   tokenizer: str = "mention", num_features: int = NUM_FEATURES) -> DataFrame:
     """Score records, one row per group and id, whose IDF is refitted within each group.
 
-    A record stays one row with the features of its terms, and the weights of a group's features
-    come to the task that has its records.  So no terms are shuffled or sorted one by one, and a
-    task holds at most ``num_features`` weights for each of its groups while the records pass by.
+    A record is shuffled once, as one row with the features of its terms, to the task of its group.
+    Document frequencies, weights and scores are all found there, so no row of a single term is shuffled.
     """
     keys = _keys(group_cols)
-    if not labels:
-        return records.select(*keys, id_col, "copies", F.lit(None).cast("double").alias("prediction")).limit(0)
     terms = F.transform(term_array(F.col("text"), tokenizer), lambda t: feature_of(t, num_features).cast("int"))
-    packed = records.select(*keys, id_col, "copies", F.array_append(terms, F.lit(RECORD_MARKER)).alias("_features")
-                            ).where(F.col("_features").isNotNull())
-    # Grouped records share most of their words, so few counts leave the first step.
-    df = (packed.repartition(*keys).select(*keys, "copies", F.explode(F.array_distinct("_features")).alias("_feature"))
-          .groupBy(*keys, "_feature").agg(F.sum("copies").alias("_df")))
-    m = F.max(F.when(F.col("_feature") == RECORD_MARKER, F.col("_df"))).over(Window.partitionBy(*keys))
-    rows = (df.withColumn("_m", m).unionByName(packed, allowMissingColumns=True)
-            .repartition(*keys).sortWithinPartitions(F.col("_features").isNotNull()))
-
-    model = broadcast_within(_by_feature(features, labels).withColumnRenamed("feature", "_feature"),
-                             len(labels) * num_features, MAX_BROADCAST_WEIGHTS)
-    constants = _class_constants(classes, labels).scalar()
-    idf = F.log((F.col("_m") + 1) / (F.col("_df") + 1))
-    weights = F.array(*[idf * F.coalesce(f"_theta{i}", constants[f"_rest{i}"]) for i in range(len(labels))])
-    hashed = F.transform(F.coalesce("_features", F.array("_feature")), lambda f: F.xxhash64(*keys, f))
-    rows = rows.join(model, "_feature", "left").select(
-        *keys, id_col, "copies", hashed.alias("_terms"), F.when(F.col("_df").isNotNull(), weights).alias("_weights"))
-    schema = rows.select(*keys, id_col, "copies", F.col("_weights").alias("_sums")).schema
-    summed = rows.mapInArrow(_add_up_terms(len(labels)), schema)
-    scores = [constants[f"_prior{i}"] + F.col("_sums")[i] for i in range(len(labels))]
-    return summed.select(*keys, id_col, "copies", _best_label(scores, labels).alias("prediction"))
+    packed = (records.select(*keys, id_col, "copies", F.array_sort(terms).alias("_features"))
+              .where(F.col("_features").isNotNull()).repartition(*keys)
+              .withColumn("_m", F.sum("copies").over(Window.partitionBy(*keys))))
+    # A term that occurs several times adds its weight as often, but its record counts once.
+    counted = F.transform("_features", lambda f, i: F.struct(f.cast("long").alias("feature"), F.when(
+        (i == 0) | (f != F.get("_features", i - 1)), F.col("copies")).otherwise(0).alias("_holds")))
+    df = F.sum("_holds").over(Window.partitionBy(*keys, "feature"))
+    weighted = packed.select(*keys, id_col, "copies", "_m", F.inline(counted)).select(
+        *keys, id_col, "copies", "feature", F.log((F.col("_m") + 1) / (df + 1)).alias("weight"))
+    return predict(weighted, classes, features, labels, group_cols, id_col, num_features=num_features)
