@@ -17,6 +17,8 @@ what makes broadcasting it to the scoring tasks safe.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,6 +36,8 @@ SCORE_DECIMALS = 9
 _MAX_CLASSES = 1000
 # Weights of a model that is broadcast (some 100 MB); a larger one is joined by a shuffle.
 MAX_BROADCAST_WEIGHTS = 4 * NUM_FEATURES
+# Records whose terms one task sorts: some 100 MB of memory for short messages.
+RECORDS_PER_TASK = 50_000
 
 
 def term_array(text, tokenizer: str = "mention"):
@@ -337,16 +341,23 @@ def fit_model(labelled: DataFrame, tokenizer: str = "mention", num_features: int
 
 def score_records(records: DataFrame, group_cols: list[str], id_col: str,
                   classes: DataFrame, features: DataFrame, labels: list[float],
-                  tokenizer: str = "mention", num_features: int = NUM_FEATURES) -> DataFrame:
+                  tokenizer: str = "mention", num_features: int = NUM_FEATURES,
+                  size: int | None = None) -> DataFrame:
     """Score records, one row per group and id, whose IDF is refitted within each group.
 
     A record is shuffled once, as one row with the features of its terms, to the task of its group.
     Document frequencies, weights and scores are all found there, so no row of a single term is shuffled.
+
+    Terms take many times the memory of the packed records, which adaptive execution cannot know when it
+    merges partitions.  With ``size``, the number of records or a bound on it, groups are dealt to so many
+    tasks that each sorts its terms in memory.
     """
     keys = _keys(group_cols)
+    tasks = [] if size is None else [
+        max(records.sparkSession.sparkContext.defaultParallelism, math.ceil(size / RECORDS_PER_TASK))]
     terms = F.transform(term_array(F.col("text"), tokenizer), lambda t: feature_of(t, num_features).cast("int"))
-    packed = (records.select(*keys, id_col, "copies", F.array_sort(terms).alias("_features"))
-              .where(F.col("_features").isNotNull()).repartition(*keys)
+    packed = (records.where(F.col("text").isNotNull())
+              .select(*keys, id_col, "copies", F.array_sort(terms).alias("_features")).repartition(*tasks, *keys)
               .withColumn("_m", F.sum("copies").over(Window.partitionBy(*keys))))
     # A term that occurs several times adds its weight as often, but its record counts once.
     counted = F.transform("_features", lambda f, i: F.struct(f.cast("long").alias("feature"), F.when(

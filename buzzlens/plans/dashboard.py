@@ -85,7 +85,7 @@ def dashboard_from_messages(spark: SparkSession, tables_dir: str, out_dir: str |
 
     classes, features, labels = nb.fit_model(table(spark, tables_dir, "labelled_texts"))
     records = materialize(keyword_records(matched), f"{out_dir}/_records")
-    tallies = keyword_tallies(records, classes, features, labels, group)
+    tallies = keyword_tallies(records, classes, features, labels, group, size=records.count())
     tallies = tallies.select(*TALLY_COLUMNS)
     write_tallies(tallies, f"{out_dir}/sentiment")
 

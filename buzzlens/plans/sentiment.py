@@ -88,7 +88,8 @@ def fit_sentiment_model_words(spark: SparkSession, tables_dir: str, out_dir: str
 def _score_messages(spark: SparkSession, tables_dir: str, tokenizer: str) -> DataFrame:
     classes, features, labels = nb.fit_model(table(spark, tables_dir, "labelled_texts"), tokenizer)
     records = _arrival_records(spark, tables_dir)
-    scored = nb.score_records(records, ["batch_id"], "message_id", classes, features, labels, tokenizer)
+    scored = nb.score_records(records, ["batch_id"], "message_id", classes, features, labels, tokenizer,
+                              size=table(spark, tables_dir, "messages").count())
     return scored.select("message_id", "batch_id", "prediction")
 
 
@@ -179,8 +180,8 @@ def keyword_records(matched: DataFrame) -> DataFrame:
 
 
 def keyword_tallies(records: DataFrame, classes: DataFrame, features: DataFrame, labels: list[float],
-                    group_cols: list[str], tokenizer: str = "mention") -> DataFrame:
-    scored = nb.score_records(records, group_cols, "message_id", classes, features, labels, tokenizer)
+                    group_cols: list[str], tokenizer: str = "mention", size: int | None = None) -> DataFrame:
+    scored = nb.score_records(records, group_cols, "message_id", classes, features, labels, tokenizer, size=size)
     return nb.tally(scored, group_cols)
 
 
@@ -199,7 +200,8 @@ def sentiment_backfill(spark: SparkSession, tables_dir: str, out_dir: str | None
     # Term counts, document frequencies and batch sizes all start from the
     # records; writing them once keeps the scan, match and shuffle single.
     records = materialize(keyword_records(matched), f"{out_dir}/_records")
-    tallies = keyword_tallies(records, classes, features, labels, ["keyword", "batch_id", "batch_ts"])
+    tallies = keyword_tallies(records, classes, features, labels, ["keyword", "batch_id", "batch_ts"],
+                              size=records.count())
     tallies = tallies.select(*TALLY_COLUMNS)
     write_tallies(tallies, f"{out_dir}/sentiment")
     return read_result(tallies, f"{out_dir}/sentiment")
@@ -214,7 +216,7 @@ def active_keyword_sentiment(spark: SparkSession, tables_dir: str, out_dir: str
     batched = assign_batches(msgs.where(F.col("text").isNotNull()), "received_at")
     records = (batched.groupBy("batch_id", "batch_ts", "message_id", "text")
                .agg(F.count("*").alias("copies")))
-    tallies = keyword_tallies(records, classes, features, labels, ["batch_id", "batch_ts"])
+    tallies = keyword_tallies(records, classes, features, labels, ["batch_id", "batch_ts"], size=msgs.count())
     closes = tallies.withColumn("_close", F.col("batch_ts") + F.expr("INTERVAL 60 SECONDS"))
     tagged = keyword_in_force(closes, "_close", table(spark, tables_dir, "keyword_posts"))
     cols = ["batch_id", "batch_ts", "keyword", "pos_cnt", "neg_cnt"]

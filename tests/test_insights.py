@@ -2,9 +2,11 @@
 
 import datetime as dt
 import math
+import re
 
 import pytest
 
+from buzzlens.operators import sentiment as nb
 from buzzlens.operators.keywords import match_substrings
 from buzzlens.plans import insights
 
@@ -63,6 +65,18 @@ def test_words_meet_their_messages_label_in_one_shuffle(spark, tables):
     assert not any("words#" in line for line in plan.splitlines() if "Exchange hashpartitioning" in line)
 
 
+def test_messages_are_scored_by_as_many_tasks_as_their_number_needs(spark, tables, monkeypatch):
+    monkeypatch.setattr(nb, "RECORDS_PER_TASK", 2)
+    texts = ["zed good", "zed bad", None] * 5
+    found = insights.related_word_sentiment(spark, tables(
+        messages=[(i, T0, later(i), "en", "u", t) for i, t in enumerate(texts)],
+        watchlist=[("zed", "en", T0)], labelled_texts=[(1, "good", 1.0, "en"), (2, "bad", 0.0, "en")]))
+    # alone in its minute, a message has only terms of weight 0, and equal scores give 0.0
+    assert rows(found) == [("zed", "bad", 0, 5), ("zed", "good", 0, 5)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(batch_id#\d+L?, 8\)", plan)
+
+
 def test_drift_compares_days_that_have_words(spark, tables):
     posts = [(0, "{'a': 1, 'b': 3}"), (24, "{}"), (48, "broken"), (72, "{'b': 1, \"c\": 2}"), (73, "{'b': 9}")]
     found = insights.related_word_drift(spark, tables(cloud_posts=[
