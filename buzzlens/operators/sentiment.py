@@ -36,8 +36,8 @@ SCORE_DECIMALS = 9
 _MAX_CLASSES = 1000
 # Weights of a model that is broadcast (some 100 MB); a larger one is joined by a shuffle.
 MAX_BROADCAST_WEIGHTS = 4 * NUM_FEATURES
-# Records whose terms one task sorts: some 100 MB of memory for short messages.
-RECORDS_PER_TASK = 50_000
+# Records whose terms one task sorts: some 100 MB of memory for short messages, 200 MB with their texts.
+RECORDS_PER_TASK = 25_000
 
 
 def term_array(text, tokenizer: str = "mention"):
@@ -251,25 +251,28 @@ def _best_label(scores: list[Column], labels: list[float]) -> Column:
 
 def predict(weighted: DataFrame, classes: DataFrame, features: DataFrame, labels: list[float],
             group_cols: list[str], id_col: str, model_keys: list[str] | None = None,
-            n_models: int = 1, num_features: int = NUM_FEATURES) -> DataFrame:
+            n_models: int = 1, num_features: int = NUM_FEATURES, keep: list[str] | None = None) -> DataFrame:
     """Label each record with the class maximising log_prior + Σ weight·log_theta.
 
     Features never seen in training use the class's log_unseen.  Scores are
     rounded to 9 decimals and ties go to the lower label.  Returns group
-    columns, id, copies and prediction.
+    columns, id, copies, the columns ``keep`` and prediction.  A record has
+    its ``keep`` columns on one of its term rows, and nulls on the others.
     """
+    keep = keep or []
     keys = _keys(model_keys)
     rec = _keys(group_cols) + [id_col, "copies"]
     rec = rec + [k for k in keys if k not in rec]
     if not labels:
-        return weighted.select(*rec, F.lit(None).cast("double").alias("prediction")).limit(0)
+        return weighted.select(*rec, *keep, F.lit(None).cast("double").alias("prediction")).limit(0)
 
     model = _by_feature(features, labels, keys).withColumn("_known", F.lit(True))
     model = broadcast_within(model, n_models * len(labels) * num_features, MAX_BROADCAST_WEIGHTS)
     sums = (weighted.join(model, keys + ["feature"], "left").groupBy(*rec)
             .agg(F.sum(F.when(F.col("_known").isNull(), F.col("weight")).otherwise(0.0)).alias("_unseen"),
                  *[F.sum(F.col("weight") * F.coalesce(f"_theta{i}", F.lit(0.0))).alias(f"_sum{i}")
-                   for i in range(len(labels))]))
+                   for i in range(len(labels))],
+                 *[F.first(c, ignorenulls=True).alias(c) for c in keep]))
     constants = _class_constants(classes, labels, keys)
     if keys:
         sums = sums.join(broadcast_within(constants, n_models), keys)
@@ -277,7 +280,7 @@ def predict(weighted: DataFrame, classes: DataFrame, features: DataFrame, labels
         sums = sums.withColumn("_class", constants.scalar())
     scores = [F.col(f"_class._prior{i}") + F.col(f"_sum{i}") + F.col("_unseen") * F.col(f"_class._rest{i}")
               for i in range(len(labels))]
-    return sums.select(*rec, _best_label(scores, labels).alias("prediction"))
+    return sums.select(*rec, *keep, _best_label(scores, labels).alias("prediction"))
 
 
 def feature_leanings(records: DataFrame, classes: DataFrame, features: DataFrame,
@@ -342,27 +345,39 @@ def fit_model(labelled: DataFrame, tokenizer: str = "mention", num_features: int
 def score_records(records: DataFrame, group_cols: list[str], id_col: str,
                   classes: DataFrame, features: DataFrame, labels: list[float],
                   tokenizer: str = "mention", num_features: int = NUM_FEATURES,
-                  size: int | None = None) -> DataFrame:
+                  size: int | None = None, repeated: bool = False, keep: list[str] | None = None) -> DataFrame:
     """Score records, one row per group and id, whose IDF is refitted within each group.
 
     A record is shuffled once, as one row with the features of its terms, to the task of its group.
     Document frequencies, weights and scores are all found there, so no row of a single term is shuffled.
+    ``repeated`` records may come several times and count once; their copies are collapsed there too.
+    The columns ``keep`` are returned with each score.  If the text is one, it travels instead of the
+    features, so that what else is read from it needs no join.
 
     Terms take many times the memory of the packed records, which adaptive execution cannot know when it
     merges partitions.  With ``size``, the number of records or a bound on it, groups are dealt to so many
     tasks that each sorts its terms in memory.
     """
     keys = _keys(group_cols)
+    keep = keep or []
     tasks = [] if size is None else [
         max(records.sparkSession.sparkContext.defaultParallelism, math.ceil(size / RECORDS_PER_TASK))]
     terms = F.transform(term_array(F.col("text"), tokenizer), lambda t: feature_of(t, num_features).cast("int"))
+    terms = F.array_sort(terms).alias("_features")
     packed = (records.where(F.col("text").isNotNull())
-              .select(*keys, id_col, "copies", F.array_sort(terms).alias("_features")).repartition(*tasks, *keys)
-              .withColumn("_m", F.sum("copies").over(Window.partitionBy(*keys))))
+              .select(*keys, id_col, "copies", *keep, *([] if "text" in keep else [terms]))
+              .repartition(*tasks, *keys))
+    if repeated:
+        packed = packed.distinct()
+    if "text" in keep:
+        packed = packed.select("*", terms)
+    packed = packed.withColumn("_m", F.sum("copies").over(Window.partitionBy(*keys)))
     # A term that occurs several times adds its weight as often, but its record counts once.
-    counted = F.transform("_features", lambda f, i: F.struct(f.cast("long").alias("feature"), F.when(
-        (i == 0) | (f != F.get("_features", i - 1)), F.col("copies")).otherwise(0).alias("_holds")))
+    counted = F.transform("_features", lambda f, i: F.struct(
+        f.cast("long").alias("feature"),
+        F.when((i == 0) | (f != F.get("_features", i - 1)), F.col("copies")).otherwise(0).alias("_holds"),
+        *[F.when(i == 0, F.col(c)).alias(c) for c in keep]))
     df = F.sum("_holds").over(Window.partitionBy(*keys, "feature"))
     weighted = packed.select(*keys, id_col, "copies", "_m", F.inline(counted)).select(
-        *keys, id_col, "copies", "feature", F.log((F.col("_m") + 1) / (df + 1)).alias("weight"))
-    return predict(weighted, classes, features, labels, group_cols, id_col, num_features=num_features)
+        *keys, id_col, "copies", "feature", F.log((F.col("_m") + 1) / (df + 1)).alias("weight"), *keep)
+    return predict(weighted, classes, features, labels, group_cols, id_col, num_features=num_features, keep=keep)

@@ -84,15 +84,13 @@ def emerging_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 def related_word_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per keyword and related word, the positive and negative messages that hold both.
 
-    Only a message's distinct words meet its label, not its text.  They travel once, as lines of one
-    text: copies are collapsed where the labels arrive.
+    Messages are scored with their texts at hand, and their keywords and words are found there: a text is
+    shuffled once, and labels are not joined.
     """
-    words = F.array_join(_words_once(F.col("text")), "\n")
-    matched = matches(spark, tables_dir, ["message_id"]).select("keyword", "message_id", words.alias("words"))
-    labelled = distinct_matches(matched.repartition("message_id")).join(
-        score_messages_words(spark, tables_dir).select("message_id", "prediction"), "message_id")
+    scored = score_messages_words(spark, tables_dir, keep=["lang", "text"])
+    labelled = distinct_matches(match_keywords(scored, keywords(spark, tables_dir)))
     positive = F.count_if(F.col("prediction") == 1.0)
-    counts = labelled.select("keyword", "prediction", F.explode(F.split("words", "\n")).alias("word")).where(
+    counts = labelled.select("keyword", "prediction", F.explode(_words_once(F.col("text"))).alias("word")).where(
         "word != '' and word != keyword").groupBy("keyword", "word").agg(
         positive.alias("pos_cnt"), (F.count("*") - positive).alias("neg_cnt"))
     return _drop_stop_words(counts, spark, tables_dir).select("keyword", "word", "pos_cnt", "neg_cnt")

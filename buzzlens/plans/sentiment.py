@@ -45,17 +45,16 @@ def hashed_term_counts(spark: SparkSession, tables_dir: str, num_features: int =
     return nb.term_frequencies(texts, [], "text_id", "mention", num_features).select("text_id", "feature", "tf")
 
 
-def _arrival_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct messages with text as records of their arrival-minute batch."""
-    msgs = table(spark, tables_dir, "messages").select("message_id", "received_at", "text")
-    msgs = distinct_messages(msgs.where(F.col("text").isNotNull()))
-    return assign_batches(msgs, "received_at").select(
-        "batch_id", "message_id", "text", F.lit(1).cast("long").alias("copies"))
+def _arrival_records(messages: DataFrame) -> DataFrame:
+    """Messages with text as records of their arrival-minute batch."""
+    return assign_batches(messages.where(F.col("text").isNotNull()), "received_at").withColumn(
+        "copies", F.lit(1).cast("long"))
 
 
 def batch_tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Term weights of each message with IDF refitted per arrival minute."""
-    records = _arrival_records(spark, tables_dir)
+    records = _arrival_records(distinct_messages(
+        table(spark, tables_dir, "messages").select("message_id", "received_at", "text")))
     tf = nb.term_frequencies(records, ["batch_id"], "message_id", "mention", mark_records=True)
     return (nb.weigh_terms(tf, ["batch_id"]).where(F.col("feature") != nb.RECORD_MARKER)
             .select("batch_id", "message_id", "feature", "tf", "weight"))
@@ -85,12 +84,16 @@ def fit_sentiment_model_words(spark: SparkSession, tables_dir: str, out_dir: str
 
 # ------------------------------------------------------------------- scoring
 
-def _score_messages(spark: SparkSession, tables_dir: str, tokenizer: str) -> DataFrame:
+def _score_messages(spark: SparkSession, tables_dir: str, tokenizer: str,
+                    keep: list[str] | None = None) -> DataFrame:
+    keep = keep or []
     classes, features, labels = nb.fit_model(table(spark, tables_dir, "labelled_texts"), tokenizer)
-    records = _arrival_records(spark, tables_dir)
-    scored = nb.score_records(records, ["batch_id"], "message_id", classes, features, labels, tokenizer,
-                              size=table(spark, tables_dir, "messages").count())
-    return scored.select("message_id", "batch_id", "prediction")
+    # Whole texts go to their minute's task first; else they are split into terms where they are read.
+    messages = table(spark, tables_dir, "messages", spread="text" not in keep)
+    # Copies of a message share its minute, so they are collapsed where the minute is scored.
+    scored = nb.score_records(_arrival_records(messages), ["batch_id"], "message_id", classes, features, labels,
+                              tokenizer, size=messages.count(), repeated=True, keep=keep)
+    return scored.select("message_id", "batch_id", "prediction", *keep)
 
 
 def score_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,9 +102,9 @@ def score_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _score_messages(spark, tables_dir, "mention")
 
 
-def score_messages_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every distinct message labelled with the word-term model."""
-    return _score_messages(spark, tables_dir, "words")
+def score_messages_words(spark: SparkSession, tables_dir: str, keep: list[str] | None = None) -> DataFrame:
+    """Every distinct message labelled with the word-term model, with the message's columns ``keep``."""
+    return _score_messages(spark, tables_dir, "words", keep)
 
 
 # ---------------------------------------------------------------- evaluation

@@ -61,10 +61,25 @@ def test_words_meet_their_messages_label_in_one_shuffle(spark, tables):
         labelled_texts=[(1, "good", 1.0, "en"), (2, "bad", 0.0, "en")]))
     assert rows(found) == [("zed", "bad", 0, 1), ("zed", "good", 1, 0)]
     plan = found._jdf.queryExecution().executedPlan().toString()
-    assert "hashpartitioning(message_id" in plan
+    assert "hashpartitioning(message_id" not in plan
+    assert "hashpartitioning(batch_id" in plan
     assert not any("words#" in line for line in plan.splitlines() if "Exchange hashpartitioning" in line)
 
 
+def test_a_message_goes_straight_to_the_task_that_scores_it_and_counts_its_words(spark, tables):
+    texts = [("en", "zed good day"), ("en", "zed bad day"), ("de", "zed good"), (None, "zed good"), ("en", None)]
+    messages = [(i, T0, T0, lang, "u", t) for i, (lang, t) in enumerate(texts)]
+    found = insights.related_word_sentiment(spark, tables(
+        messages=messages + messages[:2] * 3, watchlist=[("zed", "en", T0)],
+        labelled_texts=[(1, "good", 1.0, "en"), (2, "bad", 0.0, "en")]))
+    plan = found._jdf.queryExecution().executedPlan().toString().splitlines()
+    reads = [i for i, line in enumerate(plan) if "FileScan" in line and "message_id#" in line]
+    assert len(reads) == 1
+    shuffle = next(line for line in reversed(plan[:reads[0]]) if "Exchange" in line)
+    assert "hashpartitioning(batch_id#" in shuffle
+    assert rows(found) == [("zed", "bad", 0, 1), ("zed", "day", 1, 1), ("zed", "good", 1, 0)]
+
+
 def test_messages_are_scored_by_as_many_tasks_as_their_number_needs(spark, tables, monkeypatch):
     monkeypatch.setattr(nb, "RECORDS_PER_TASK", 2)
     texts = ["zed good", "zed bad", None] * 5
